@@ -120,3 +120,132 @@ def retry_amplification_plan(spark: SparkSession, tables_dir: str, max_attempts:
     """Attempts each run spent beyond one per request."""
     attempts = load_attempts(spark, tables_dir, "batch_id", "company_number", "attempt_no", "http_status")
     return ingest.retry_amplification(attempts, max_attempts)
+
+
+def snapshot_dedup_plan(spark: SparkSession, tables_dir: str, max_attempts: int = 5) -> DataFrame:
+    """New distinct versions of this load against the whole stored log."""
+    from snapshot_ledger.operators.snapshots import snapshot_dedup
+
+    projected = ingest.snapshot_project(*outcome_inputs(spark, tables_dir), max_attempts)
+    stored = read_table(spark, tables_dir, "profile_snapshots")
+    return snapshot_dedup(projected, stored)
+
+
+def load_version_counts_plan(spark: SparkSession, tables_dir: str, max_attempts: int = 5) -> DataFrame:
+    """Distinct versions each company would hold after this load: its stored rows plus
+    the load's new distinct versions (``company_number, stored, added, versions``)."""
+    from pyspark.sql import functions as F
+
+    added = snapshot_dedup_plan(spark, tables_dir, max_attempts).groupBy("company_number").agg(
+        F.count(F.lit(1)).alias("added")
+    )
+    stored = read_table(spark, tables_dir, "profile_snapshots").groupBy("company_number").agg(
+        F.count(F.lit(1)).alias("stored")
+    )
+    both = stored.join(added, "company_number", "full_outer").fillna(0, ["stored", "added"])
+    return both.select("company_number", "stored", "added", (F.col("stored") + F.col("added")).alias("versions"))
+
+
+# --- reference SQL (DuckDB dialect) over the landed tables, for tests ---------------
+
+# Unicode White_Space characters, as a regular-expression class.
+WHITE_SPACE_CLASS = r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+KEY_LIST_SCAN_SQL = f"""
+SELECT batch_id, source_file, line_no, company_number FROM (
+  SELECT batch_id, source_file, line_no,
+         regexp_replace(line, '^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$', '', 'g') AS company_number
+  FROM key_lines)
+WHERE length(company_number) > 0
+"""
+
+DISTINCT_ATTEMPTS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY attempt_id ORDER BY landed_at) AS rn FROM fetch_attempts)
+WHERE rn = 1
+"""
+
+STATUS_CLASSIFY_SQL = f"""
+WITH a AS ({DISTINCT_ATTEMPTS_SQL})
+SELECT attempt_id, batch_id, company_number, attempt_no, http_status,
+  CASE WHEN http_status IS NULL THEN 'transport' WHEN http_status = 404 THEN 'not_found'
+       WHEN http_status = 401 THEN 'auth_error' WHEN http_status = 429 OR http_status >= 500 THEN 'retriable'
+       WHEN http_status >= 400 THEN 'api_error' ELSE 'pass' END AS status_class,
+  (http_status IS NULL OR http_status = 429 OR http_status >= 500) AS is_retriable
+FROM a
+"""
+
+RETRY_RESOLVE_SQL = f"""
+WITH c AS (SELECT * FROM ({STATUS_CLASSIFY_SQL}) WHERE attempt_no <= 5),
+d AS (
+  SELECT batch_id, company_number,
+    coalesce(min(CASE WHEN NOT is_retriable THEN attempt_no END), max(attempt_no)) AS dno,
+    bool_or(NOT is_retriable) AS has_final
+  FROM c GROUP BY batch_id, company_number),
+pick AS (
+  SELECT c.*, d.dno, row_number() OVER (PARTITION BY c.batch_id, c.company_number ORDER BY c.attempt_id) AS rn
+  FROM c JOIN d USING (batch_id, company_number)
+  WHERE c.attempt_no = d.dno AND (NOT d.has_final OR NOT c.is_retriable)),
+n AS (
+  SELECT c.batch_id, c.company_number, count(*) AS attempts
+  FROM c JOIN d USING (batch_id, company_number) WHERE c.attempt_no <= d.dno GROUP BY ALL)
+SELECT p.batch_id, p.company_number, p.attempt_id, p.attempt_no, p.http_status, p.status_class,
+  n.attempts::BIGINT AS attempts, NOT (p.is_retriable AND p.attempt_no < 5) AS final
+FROM pick p JOIN n USING (batch_id, company_number) WHERE rn = 1
+"""
+
+RETRY_DELAY_SQL = f"""
+WITH c AS (
+  SELECT a.*, s.is_retriable FROM ({DISTINCT_ATTEMPTS_SQL}) a JOIN ({STATUS_CLASSIFY_SQL}) s USING (attempt_id)),
+r AS (
+  SELECT attempt_id, attempt_no, http_status,
+    regexp_replace(list_filter(headers, lambda h: lower(h.name) = 'retry-after')[1].value,
+                   '^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$', '', 'g') AS ra
+  FROM c WHERE is_retriable AND attempt_no < 5),
+v AS (
+  SELECT *, CASE WHEN (http_status = 429 OR http_status >= 500)
+                  AND regexp_full_match(ra, '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?')
+                  AND isfinite(TRY_CAST(ra AS DOUBLE)) THEN TRY_CAST(ra AS DOUBLE) END AS retry_after
+  FROM r)
+SELECT attempt_id, attempt_no, http_status, retry_after,
+  CASE WHEN retry_after IS NOT NULL THEN greatest(retry_after, 0.0) ELSE least(pow(2.0, attempt_no - 1), 30.0) END AS delay_low,
+  CASE WHEN retry_after IS NOT NULL THEN greatest(retry_after, 0.0) ELSE least(pow(2.0, attempt_no - 1) + 1, 30.0) END AS delay_high
+FROM v
+"""
+
+KEY_FILE_HYGIENE_SQL = f"""
+WITH l AS (
+  SELECT batch_id, source_file, line,
+    regexp_replace(line, '^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$', '', 'g') AS k FROM key_lines),
+f AS (SELECT DISTINCT batch_id, company_number AS k FROM fetch_attempts),
+u AS (
+  SELECT batch_id, count(*) AS n FROM (SELECT DISTINCT batch_id, k FROM l WHERE length(k) > 0) x
+  WHERE NOT EXISTS (SELECT 1 FROM f WHERE f.batch_id = x.batch_id AND f.k = x.k) GROUP BY batch_id)
+SELECT l.batch_id, min(source_file) AS source_file, count(*)::BIGINT AS lines,
+  count(*) FILTER (WHERE length(k) = 0)::BIGINT AS blank_lines,
+  count(*) FILTER (WHERE length(k) > 0 AND k <> line)::BIGINT AS padded_lines,
+  (count(*) FILTER (WHERE length(k) > 0) - count(DISTINCT k) FILTER (WHERE length(k) > 0))::BIGINT AS repeated_keys,
+  coalesce(any_value(u.n), 0)::BIGINT AS unfetched_keys
+FROM l LEFT JOIN u USING (batch_id) GROUP BY l.batch_id
+"""
+
+TOP_FETCHED_COMPANIES_SQL = f"""
+WITH a AS ({DISTINCT_ATTEMPTS_SQL}),
+c AS (SELECT company_number, count(*) AS attempts, count(DISTINCT batch_id) AS requests,
+             count(*) FILTER (WHERE http_status = 200) AS ok_attempts FROM a GROUP BY company_number)
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY attempts DESC, company_number ASC)::INTEGER AS rank,
+         company_number, attempts::BIGINT AS attempts, requests::BIGINT AS requests, ok_attempts::BIGINT AS ok_attempts
+  FROM c) WHERE rank <= 10
+"""
+
+RETRY_AMPLIFICATION_SQL = f"""
+WITH r AS ({RETRY_RESOLVE_SQL}),
+a AS (SELECT batch_id, count(*) AS total FROM ({DISTINCT_ATTEMPTS_SQL}) GROUP BY batch_id),
+p AS (SELECT batch_id, count(*) AS requests, sum(attempts) AS considered FROM r GROUP BY batch_id)
+SELECT a.batch_id, coalesce(requests, 0)::BIGINT AS requests, coalesce(considered, 0)::BIGINT AS considered,
+  (coalesce(considered, 0) - coalesce(requests, 0))::BIGINT AS extra_attempts,
+  (total - coalesce(considered, 0))::BIGINT AS ignored,
+  CASE WHEN coalesce(requests, 0) > 0 THEN considered / requests END AS amplification
+FROM a LEFT JOIN p USING (batch_id)
+"""
