@@ -116,3 +116,22 @@ def load_status_changes_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Status changes over history plus the load's accepted fetches."""
     projected = ingest.snapshot_project(*outcome_inputs(spark, tables_dir))
     return history.load_status_changes(snapshots(spark, tables_dir), projected)
+
+
+# --- reference SQL (DuckDB dialect) over the landed tables, for tests ---------------
+
+SNAPSHOT_COUNT_SQL = """
+SELECT company_number, count(*)::BIGINT AS versions FROM profile_snapshots GROUP BY company_number
+"""
+
+LATEST_SNAPSHOT_SQL = """
+SELECT id, company_number, fetched_at, payload, payload_hash FROM (
+  SELECT *, row_number() OVER (PARTITION BY company_number ORDER BY fetched_at DESC, id DESC) AS rn
+  FROM profile_snapshots) WHERE rn = 1
+"""
+
+SNAPSHOT_HISTORY_SQL = """
+SELECT id, company_number, fetched_at, payload, payload_hash,
+  row_number() OVER (PARTITION BY company_number ORDER BY fetched_at DESC, id DESC)::INTEGER AS version_rank
+FROM profile_snapshots
+"""

@@ -56,3 +56,39 @@ def psc_verification_monthly_plan(spark: SparkSession, tables_dir: str) -> DataF
     recs = records(spark, tables_dir)
     first, last = recs.agg(F.min(F.trunc("fetched_at", "month")), F.max(F.trunc("fetched_at", "month"))).first()
     return ownership.psc_verification_monthly(recs, first, last)
+
+
+# --- reference SQL (DuckDB dialect) over the landed tables, for tests ---------------
+
+_WS = r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+
+def _strip(col: str) -> str:
+    return f"regexp_replace({col}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+PSC_CURRENT_SQL = f"""
+SELECT psc_id, company_number, kind, name, owner_company_number,
+  lower({_strip('verification_status')}) AS verification, notified_on, ceased_on, fetched_at, ceased_on IS NULL AS active
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY psc_id ORDER BY fetched_at DESC, ceased_on IS NOT NULL DESC,
+    ceased_on DESC NULLS LAST, coalesce(lower({_strip('verification_status')}) = 'verified', false) DESC) AS rn
+  FROM psc_records) WHERE rn = 1
+"""
+
+PSC_UNVERIFIED_DIRECT_SQL = f"""
+SELECT company_number, count(*)::BIGINT AS active_pscs,
+  count(*) FILTER (WHERE NOT coalesce(verification = 'verified', false))::BIGINT AS unverified,
+  count(*) FILTER (WHERE NOT coalesce(verification = 'verified', false)) = 0 AS all_verified
+FROM ({PSC_CURRENT_SQL}) WHERE active GROUP BY company_number
+"""
+
+OWNERSHIP_EDGES_SQL = f"""
+WITH e AS (
+  SELECT company_number, upper({_strip('owner_company_number')}) AS owner_key
+  FROM ({PSC_CURRENT_SQL})
+  WHERE active AND kind = 'corporate-entity-person-with-significant-control' AND owner_company_number IS NOT NULL)
+SELECT company_number, owner_key, count(*)::BIGINT AS psc_count,
+  owner_key IN (SELECT company_number FROM psc_records) AS known_owner
+FROM e GROUP BY company_number, owner_key
+"""

@@ -72,3 +72,12 @@ def search_unfetched_companies_plan(spark: SparkSession, tables_dir: str) -> Dat
 def top_searched_companies_plan(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> DataFrame:
     """The companies most often found by searches."""
     return search.top_searched_companies(search.harvest(kept_pages(spark, tables_dir)), k)
+
+
+# --- reference SQL (DuckDB dialect) over the landed tables, for tests ---------------
+
+SEARCH_RELANDED_PAGES_SQL = """
+SELECT search_id, start_index, count(*)::BIGINT AS copies, min(fetched_at) AS first_fetched_at,
+  max(fetched_at) AS last_fetched_at, count(DISTINCT body) = 1 AS same_body
+FROM search_pages GROUP BY search_id, start_index HAVING count(*) > 1
+"""
