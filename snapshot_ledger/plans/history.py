@@ -135,3 +135,15 @@ SELECT id, company_number, fetched_at, payload, payload_hash,
   row_number() OVER (PARTITION BY company_number ORDER BY fetched_at DESC, id DESC)::INTEGER AS version_rank
 FROM profile_snapshots
 """
+
+
+def approx_versions_per_company_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct content digests per company over stored and accepted payloads."""
+    from snapshot_ledger.functions.json_text import inspect_json
+    from snapshot_ledger.operators.sketches import approx_versions_per_company
+
+    stored = snapshots(spark, tables_dir).select(
+        "company_number", inspect_json(F.col("payload"))["digest"].alias("payload_hash")
+    )
+    projected = ingest.snapshot_project(*outcome_inputs(spark, tables_dir)).select("company_number", "payload_hash")
+    return approx_versions_per_company(stored.unionByName(projected))
