@@ -94,12 +94,23 @@ def inspect_text(text: str | None) -> tuple:
     """(parsed, json_type, top_keys, digest, doc) for one body, as the loader would read it."""
     if text is None:
         return (False, None, None, None, None)
+    floats = []
+
+    def seen_float(literal: str) -> float:
+        floats.append(literal)
+        return float(literal)
+
     try:
-        value = json.loads(text)
+        value = json.loads(text, parse_float=seen_float, parse_constant=seen_float)
     except (ValueError, RecursionError):
         return (False, None, None, None, None)
     digest = hashlib.sha256(canonical_text(value).encode("utf-8")).hexdigest()
-    doc = json.dumps(_navigable(value), sort_keys=True, separators=(",", ":"), allow_nan=False)
+    # Only documents holding non-integer number literals need the by-value rewrite.
+    navigable = _navigable(value) if floats else value
+    try:
+        doc = json.dumps(navigable, separators=(",", ":"), allow_nan=False)
+    except ValueError:
+        doc = json.dumps(_navigable(value), separators=(",", ":"), allow_nan=False)
     top_keys = len(value) if isinstance(value, dict) else None
     return (True, _json_type(value), top_keys, digest, doc)
 
@@ -113,6 +124,12 @@ def _inspect_batch(bodies: pd.Series) -> pd.DataFrame:
     return frame
 
 
+# Marked non-deterministic so that Catalyst never duplicates the call (for example by
+# pushing a filter on its result below the projection that computes it): each body is
+# decoded exactly once per plan.
+_INSPECT = _inspect_batch.asNondeterministic()
+
+
 def inspect_json(body: Column) -> Column:
     """Struct ``(parsed, json_type, top_keys, digest, doc)`` for a body column.
 
@@ -120,7 +137,7 @@ def inspect_json(body: Column) -> Column:
     lowercase SHA-256 of the canonical text; ``doc`` is the parsed value as strict,
     key-sorted JSON for ``parse_json``.
     """
-    return _inspect_batch(body)
+    return _INSPECT(body)
 
 
 def variant_of(doc: Column) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapshot_ledger.operators.documents import with_decoded, with_profile_contract
+from snapshot_ledger.sources.tables import distinct_attempts
 from snapshot_ledger.operators.responses import (
     DEFAULT_MAX_ATTEMPTS,
     REQUEST,
@@ -51,7 +52,7 @@ def request_outcomes(
 ) -> DataFrame:
     """Outcome of every request that some key line lists.
 
-    ``attempts`` are distinct attempts with the request columns, ``attempt_no``,
+    ``attempts`` are attempt-log rows (repeated lines allowed) with the request columns, ``attempt_no``,
     ``http_status``, ``url``, ``requested_at``, ``responded_at`` and ``body``. The retry
     rule runs on narrow rows; bodies are joined back by ``attempt_id`` and only bodies of
     deciding attempts that passed the status checks are decoded. Columns: the request,
@@ -59,18 +60,15 @@ def request_outcomes(
     final, outcome, ok, error, payload_company_number, payload_hash`` and, with
     ``keep_body``, ``body``.
     """
-    narrow = attempts.select(
-        *REQUEST, "attempt_id", "attempt_no", "http_status", "url", "requested_at", "responded_at"
+    narrow = distinct_attempts(
+        attempts.select(*REQUEST, "attempt_id", "attempt_no", "http_status", "url", "requested_at", "responded_at")
     )
     decided = resolve_requests(narrow, max_attempts)
     listed = keys.select(*REQUEST).distinct()
     decided = decided.join(listed, REQUEST, "left_semi")
-    bodies = attempts.select("attempt_id", "body")
-    with_body = decided.join(bodies, "attempt_id", "left").withColumn(
-        "_pass_body", F.when(F.col("status_class") == "pass", F.col("body"))
-    )
-    checked = with_profile_contract(with_decoded(with_body, body="_pass_body"), prefix="payload_")
-    outcome = _outcome(F.col("status_class"), F.col("final"), F.col("json.parsed"), F.col("valid"))
+    decoded = decoded_bodies(attempts, keep_body)
+    checked = decided.join(decoded, "attempt_id", "left")
+    outcome = _outcome(F.col("status_class"), F.col("final"), F.col("parsed"), F.col("valid"))
     result = checked.withColumn("outcome", outcome).select(
         *REQUEST,
         "attempt_id",
@@ -86,12 +84,35 @@ def request_outcomes(
         _error(F.col("outcome"), F.col("http_status"), F.col("url")).alias("error"),
         "payload_company_number",
         "payload_company_status",
-        F.col("json.digest").alias("payload_hash"),
+        "payload_hash",
         *(["body"] if keep_body else []),
     )
     return result
 
 
+def decoded_bodies(attempts: DataFrame, keep_body: bool = False) -> DataFrame:
+    """Decode and contract-check the bodies of attempts that passed the status checks.
+
+    ``attempts`` may still hold repeated log lines. Decoding runs in the scan's own tasks
+    (copies decode alike), and copies are removed afterwards on the narrow result, so
+    bodies cross the network only when ``keep_body`` asks for them. Columns:
+    ``attempt_id, parsed, valid, payload_company_number, payload_company_status,
+    payload_hash`` (and ``body``).
+    """
+    status = F.col("http_status")
+    passed = attempts.select("attempt_id", "http_status", "body").filter(status.isNotNull() & (status < 400))
+    checked = with_profile_contract(with_decoded(passed), prefix="payload_")
+    return distinct_attempts(checked.select(
+        "attempt_id",
+        F.col("json.parsed").alias("parsed"),
+        "valid",
+        "payload_company_number",
+        "payload_company_status",
+        F.col("json.digest").alias("payload_hash"),
+        *(["body"] if keep_body else []),
+    ))
+
+
 def ingest_outcomes_full(keys: DataFrame, attempts: DataFrame, max_attempts: int = DEFAULT_MAX_ATTEMPTS) -> DataFrame:
     """Every key line with its request's outcome and deciding-attempt columns."""
     outcomes = request_outcomes(keys, attempts, max_attempts)

@@ -65,7 +65,10 @@ def profile_lookup_plan(spark: SparkSession, tables_dir: str, max_attempts: int
 
 
 def outcome_inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    return keys(spark, tables_dir), load_attempts(spark, tables_dir, *OUTCOME_COLUMNS)
+    """Key lines and the attempt-log rows the outcome operators need; copies of repeated
+    log lines are removed inside the operators, after the bodies are decoded."""
+    raw = read_table(spark, tables_dir, "fetch_attempts").select("attempt_id", *OUTCOME_COLUMNS)
+    return keys(spark, tables_dir), raw
 
 
 def ingest_outcomes_plan(spark: SparkSession, tables_dir: str, max_attempts: int = 5) -> DataFrame:
