@@ -18,6 +18,11 @@ from snapshot_ledger.operators.responses import (
     resolve_requests,
 )
 
+# When a snapshot was fetched: the response time, or the request time for the rare
+# logged response without one (the snapshot log requires a fetch time).
+def fetched_at() -> Column:
+    return F.coalesce(F.col("responded_at"), F.col("requested_at"))
+
 # Outcomes that settle a key for good; the rest are worth fetching again.
 DEFINITE_OUTCOMES = ["ok", "not_found", "auth_error", "api_error", "malformed_json", "contract_violation"]
 
@@ -144,14 +149,15 @@ def snapshot_project(keys: DataFrame, attempts: DataFrame, max_attempts: int = D
     """The row to store for each request that ended ``ok``.
 
     The stored key is the requested number, never the payload's own; ``fetched_at`` is
-    the response time, so a replay of the same log projects the same rows. Columns:
+    the response time (the request time when none was logged), so a replay of the same
+    log projects the same rows. Columns:
     ``batch_id, company_number, attempt_id, fetched_at, http_status, payload, payload_hash``.
     """
     outcomes = request_outcomes(keys, attempts, max_attempts, keep_body=True)
     return outcomes.filter(F.col("ok")).select(
         *REQUEST,
         "attempt_id",
-        F.col("responded_at").alias("fetched_at"),
+        fetched_at().alias("fetched_at"),
         F.lit(200).alias("http_status"),
         F.col("body").alias("payload"),
         "payload_hash",

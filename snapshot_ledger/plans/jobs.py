@@ -28,7 +28,7 @@ def _projection(outcomes: DataFrame) -> DataFrame:
     return outcomes.filter(F.col("ok")).select(
         *REQUEST,
         "attempt_id",
-        F.col("responded_at").alias("fetched_at"),
+        ingest.fetched_at().alias("fetched_at"),
         F.lit(200).alias("http_status"),
         F.col("body").alias("payload"),
         "payload_hash",

@@ -116,7 +116,7 @@ class ProfileVersions:
             "attempt_id",
             "ok",
             "payload_hash",
-            F.col("responded_at").alias("fetched_at"),
+            ingest.fetched_at().alias("fetched_at"),
             "landed_at",
             F.when(F.col("ok"), F.col("body")).alias("payload"),
         )

@@ -1,0 +1,221 @@
+"""A plain-Python model of the load and read rules, used as a brute-force check.
+
+It reads the Parquet tables with pyarrow and applies each rule row by row with the
+standard json and hashlib modules: slow, obviously sequential, and independent of the
+Spark plans it checks.
+"""
+
+from __future__ import annotations
+
+import hashlib
+import json
+import re
+from collections import defaultdict
+from pathlib import Path
+
+import pyarrow.parquet as pq
+
+WS = re.compile(r"^\s+|\s+$")
+ISO = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
+
+
+def table(folder: str, name: str) -> list[dict]:
+    return pq.read_table(Path(folder) / f"{name}.parquet").to_pylist()
+
+
+def strip(text: str) -> str:
+    return WS.sub("", text)
+
+
+def distinct_attempts(folder: str) -> dict[int, dict]:
+    out = {}
+    for row in table(folder, "fetch_attempts"):
+        out.setdefault(row["attempt_id"], row)
+    return out
+
+
+def status_class(status):
+    if status is None:
+        return "transport"
+    if status == 404:
+        return "not_found"
+    if status == 401:
+        return "auth_error"
+    if status == 429 or status >= 500:
+        return "retriable"
+    if status >= 400:
+        return "api_error"
+    return "pass"
+
+
+def retriable(status) -> bool:
+    return status_class(status) in ("transport", "retriable")
+
+
+def loads(text):
+    try:
+        return True, json.loads(text)
+    except (ValueError, TypeError, RecursionError):
+        return False, None
+
+
+def digest(value) -> str:
+    return hashlib.sha256(json.dumps(value, sort_keys=True).encode("utf-8")).hexdigest()
+
+
+def _is_date(text: str) -> bool:
+    import datetime as dt
+
+    if not ISO.match(text):
+        return False
+    try:
+        dt.date.fromisoformat(text)
+        return True
+    except ValueError:
+        return False
+
+
+def violations(doc) -> list[str]:
+    if not isinstance(doc, dict):
+        return ["not_object"]
+    found = []
+    for name in ("company_number", "company_name"):
+        if not isinstance(doc.get(name), str):
+            found.append(name)
+    for name in ("company_status", "type"):
+        if name in doc and doc[name] is not None and not isinstance(doc[name], str):
+            found.append(name)
+    if "date_of_creation" in doc:
+        value = doc["date_of_creation"]
+        if value is not None and not (isinstance(value, str) and _is_date(value)):
+            found.append("date_of_creation")
+    return found
+
+
+def deciding(attempts: dict[int, dict], max_attempts: int = 5) -> dict[tuple, dict]:
+    by_request = defaultdict(list)
+    for a in attempts.values():
+        if a["attempt_no"] <= max_attempts:
+            by_request[(a["batch_id"], a["company_number"])].append(a)
+    out = {}
+    for request, rows in by_request.items():
+        finals = sorted((r for r in rows if not retriable(r["http_status"])), key=lambda r: (r["attempt_no"], r["attempt_id"]))
+        if finals:
+            pick = finals[0]
+        else:
+            top = max(r["attempt_no"] for r in rows)
+            pick = min((r for r in rows if r["attempt_no"] == top), key=lambda r: r["attempt_id"])
+        out[request] = pick
+    return out
+
+
+def request_outcome(pick: dict | None, max_attempts: int = 5) -> tuple[str, object]:
+    """(outcome, parsed document or None)."""
+    if pick is None:
+        return "not_fetched", None
+    cls = status_class(pick["http_status"])
+    if cls in ("not_found", "auth_error", "api_error"):
+        return cls, None
+    if cls in ("retriable", "transport"):
+        if pick["attempt_no"] < max_attempts:
+            return "incomplete", None
+        return ("transport_error" if cls == "transport" else "retries_exhausted"), None
+    ok, doc = loads(pick["body"])
+    if not ok:
+        return "malformed_json", None
+    if violations(doc):
+        return "contract_violation", None
+    return "ok", doc
+
+
+def key_lines(folder: str) -> list[dict]:
+    rows = []
+    for row in table(folder, "key_lines"):
+        key = strip(row["line"])
+        if key:
+            rows.append({"batch_id": row["batch_id"], "line_no": row["line_no"], "company_number": key})
+    return rows
+
+
+def ingest_outcomes(folder: str) -> list[tuple]:
+    picks = deciding(distinct_attempts(folder))
+    out = []
+    for k in key_lines(folder):
+        outcome, _ = request_outcome(picks.get((k["batch_id"], k["company_number"])))
+        out.append((k["batch_id"], k["line_no"], k["company_number"], outcome, outcome == "ok"))
+    return out
+
+
+def snapshot_project(folder: str) -> list[dict]:
+    picks = deciding(distinct_attempts(folder))
+    listed = {(k["batch_id"], k["company_number"]) for k in key_lines(folder)}
+    rows = []
+    for request in sorted(listed):
+        pick = picks.get(request)
+        outcome, doc = request_outcome(pick)
+        if outcome == "ok":
+            rows.append(
+                {
+                    "batch_id": request[0],
+                    "company_number": request[1],
+                    "attempt_id": pick["attempt_id"],
+                    "fetched_at": pick["responded_at"] or pick["requested_at"],
+                    "payload_hash": digest(doc),
+                }
+            )
+    return rows
+
+
+def snapshot_dedup(folder: str) -> list[tuple]:
+    stored = {(r["company_number"], r["payload_hash"]) for r in table(folder, "profile_snapshots") if r["payload_hash"]}
+    first = {}
+    for row in snapshot_project(folder):
+        key = (row["company_number"], row["payload_hash"])
+        if key not in first or (row["fetched_at"], row["attempt_id"]) < (first[key]["fetched_at"], first[key]["attempt_id"]):
+            first[key] = row
+    return sorted((k[0], k[1], v["attempt_id"]) for k, v in first.items() if k not in stored)
+
+
+def status_changes(folder: str) -> list[tuple]:
+    by_company = defaultdict(list)
+    for row in table(folder, "profile_snapshots"):
+        ok, doc = loads(row["payload"])
+        status = doc.get("company_status") if ok and isinstance(doc, dict) else None
+        by_company[row["company_number"]].append((row["fetched_at"], row["id"], status if isinstance(status, str) else None))
+    out = []
+    for company, rows in by_company.items():
+        rows.sort()
+        previous = object()
+        for i, (_, ident, status) in enumerate(rows):
+            if i == 0 or status != previous:
+                out.append((company, ident, None if i == 0 else previous, status, i == 0))
+            previous = status
+    return out
+
+
+def page_cutoff(folder: str) -> list[tuple]:
+    pages = {}
+    for row in table(folder, "search_pages"):
+        key = (row["search_id"], row["start_index"])
+        if key not in pages or (row["fetched_at"], row["body"]) < (pages[key]["fetched_at"], pages[key]["body"]):
+            pages[key] = row
+    by_search = defaultdict(dict)
+    for (search, start), row in pages.items():
+        ok, doc = loads(row["body"])
+        items = doc.get("items") if ok and isinstance(doc, dict) else None
+        count = len(items) if isinstance(items, list) else 0
+        total = doc.get("total_results") if ok and isinstance(doc, dict) else None
+        total = total if isinstance(total, int) and not isinstance(total, bool) else None
+        by_search[search][start] = (count, total, row["page_size"])
+    kept = []
+    for search, starts in by_search.items():
+        expected, page_no = 0, 1
+        while expected in starts:
+            count, total, size = starts[expected]
+            last = count == 0 or count < size or (total is not None and expected + count >= total)
+            kept.append((search, expected, page_no, count, total, last))
+            if last:
+                break
+            expected += count
+            page_no += 1
+    return kept

@@ -1,0 +1,51 @@
+"""Spark plans against the plain-Python model of the same rules (brute force)."""
+
+from __future__ import annotations
+
+from collections import Counter
+
+import pytest
+
+import reference_model as model
+from conftest import data_dir
+from snapshot_ledger.plans import history, loads, search
+
+SCALES = ["sf0.01", "odd"]
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_ingest_outcomes(spark, scale):
+    folder = data_dir(scale)
+    got = loads.ingest_outcomes_plan(spark, folder).select("batch_id", "line_no", "company_number", "outcome", "ok")
+    assert Counter(map(tuple, got.collect())) == Counter(model.ingest_outcomes(folder))
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_snapshot_project_digests(spark, scale):
+    folder = data_dir(scale)
+    got = loads.snapshot_project_plan(spark, folder).select("batch_id", "company_number", "attempt_id", "payload_hash")
+    want = [(r["batch_id"], r["company_number"], r["attempt_id"], r["payload_hash"]) for r in model.snapshot_project(folder)]
+    assert Counter(map(tuple, got.collect())) == Counter(want)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_snapshot_dedup(spark, scale):
+    folder = data_dir(scale)
+    got = loads.snapshot_dedup_plan(spark, folder).select("company_number", "payload_hash", "attempt_id")
+    assert sorted(map(tuple, got.collect())) == model.snapshot_dedup(folder)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_status_changes(spark, scale):
+    folder = data_dir(scale)
+    got = history.status_changes_plan(spark, folder).select("company_number", "id", "previous_status", "status", "is_first")
+    assert Counter(map(tuple, got.collect())) == Counter(model.status_changes(folder))
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_page_cutoff(spark, scale):
+    folder = data_dir(scale)
+    got = search.page_cutoff_plan(spark, folder).select(
+        "search_id", "start_index", "page_no", "item_count", "total_results", "is_last"
+    )
+    assert Counter(map(tuple, got.collect())) == Counter(model.page_cutoff(folder))
