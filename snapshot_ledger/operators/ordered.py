@@ -124,3 +124,36 @@ def runs(
     order = [F.col(c) for c in order_cols]
     tagged = carry(df, keys, order, bucket, breaker, "_run", how="max", before=True, include_current=True)
     return tagged.filter(F.col(flag))
+
+
+def running_sum(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    bucket: Column,
+    weight: Column,
+    out: str,
+) -> DataFrame:
+    """Add ``out``: the sum of ``weight`` over the key's rows up to and including each row
+    in ``order``, with ``bucket`` non-decreasing in that order."""
+    staged = df.withColumn("_bkt", bucket).withColumn("_w", weight)
+    local = Window.partitionBy(*keys, "_bkt").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    staged = staged.withColumn("_local", F.sum("_w").over(local))
+    per_bucket = staged.groupBy(*keys, "_bkt").agg(F.sum("_w").alias("_n"))
+    across = Window.partitionBy(*keys).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.withColumn("_offset", F.coalesce(F.sum("_n").over(across), F.lit(0))).drop("_n")
+    joined = staged.join(offsets, [*keys, "_bkt"], "left")
+    return joined.withColumn(out, (F.col("_local") + F.col("_offset")).cast("long")).drop("_bkt", "_w", "_local", "_offset")
+
+
+def rank_lookup(points: DataFrame, probes: DataFrame, value: str, strict: bool, bucket_seconds: int = DAY_SECONDS) -> DataFrame:
+    """For each probe ``(probe_id, value)``, the number of points with ``value`` below it
+    (``strict``) or at most it. Points and probes are merged into one time-bucketed
+    running sum, so no task sees more than one bucket of rows."""
+    tagged = points.select(F.col(value).alias("_v"), F.lit(1).alias("_pt"), F.lit(None).cast("long").alias("probe_id"))
+    asks = probes.select(F.col(value).alias("_v"), F.lit(0).alias("_pt"), "probe_id")
+    both = tagged.unionByName(asks).withColumn("_all", F.lit(0))
+    # At equal values a strict probe sorts before the points, an inclusive one after them.
+    tie = F.col("_pt") if strict else -F.col("_pt")
+    summed = running_sum(both, ["_all"], [F.col("_v"), tie], time_bucket(F.col("_v"), bucket_seconds), F.col("_pt"), "_n")
+    return summed.filter(F.col("_pt") == 0).select("probe_id", F.col("_n").alias("rank"))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapshot_ledger.functions.columns import decimal_integer, finite_decimal, header_value
-from snapshot_ledger.operators.ordered import DAY_SECONDS, carry, runs, time_bucket
+from snapshot_ledger.operators.ordered import DAY_SECONDS, carry, rank_lookup, running_count, runs, time_bucket
 from snapshot_ledger.operators.responses import REQUEST, resolve_requests, retry_delay, with_status_class
 
 DEFAULT_MAX_REQUESTS = 600
@@ -277,22 +277,84 @@ def response_latency_daily(attempts: DataFrame) -> DataFrame:
     )
 
 
-def late_landings(attempts: DataFrame, max_lag: str) -> DataFrame:
-    """Attempts whose log line landed more than ``max_lag`` after the response, with how
-    many later-requested attempts landed before them (``behind``).
+def late_landings(attempts: DataFrame, max_lag: str, bucket_seconds: int = DAY_SECONDS) -> DataFrame:
+    """Attempts whose log line landed more than ``max_lag`` after the response (or the
+    request, when no response came), with ``behind``: distinct attempts requested later
+    that landed earlier.
 
-    ``behind`` counts pairs without forming them: each late attempt needs the number of
-    attempts with a greater ``requested_at`` and a smaller ``landed_at``. That is
-    ``later_requested - later_requested_and_landed_later``; both terms come from ranks in
-    a single sort, computed with a running count of the other attempts ordered by
-    ``landed_at``, restricted to the late ones through a sort of the combined stream.
+    ``behind`` is a two-dimensional count computed without forming pairs. With ``r`` the
+    request time and ``l`` the landing time of the late attempt ``i``:
+
+        behind_i = #{l_j < l_i} - #{r_j <= r_i} + #{r_j <= r_i and l_j >= l_i}
+
+    (inclusion-exclusion). The first two terms are rank lookups in one sorted pass each.
+    The last counts attempts whose whole span encloses ``i``'s; such an attempt is at
+    least as late as ``i``, so only the few attempts with ``l - r`` at least the smallest
+    late span take part, and their count is a Fenwick-style decomposition: each enclosing
+    candidate is placed in one block per level of the request-order ranks, each query
+    asks the ``O(log n)`` blocks covering its prefix, and each block answers by a running
+    count ordered by landing time.
     """
     base = attempts.select("attempt_id", "batch_id", "company_number", "requested_at", "responded_at", "landed_at")
     ref = F.coalesce("responded_at", "requested_at")
-    lag_us = F.unix_micros("landed_at") - F.unix_micros(ref)
-    limit_us = F.expr(f"INTERVAL {max_lag}")
-    late = base.filter(F.col("landed_at") - ref > limit_us).withColumn("lag_seconds", lag_us / 1_000_000)
-    return late.select("attempt_id", "batch_id", "company_number", "requested_at", "landed_at", "lag_seconds")
+    late = base.filter(F.col("landed_at") - ref > F.expr(f"INTERVAL {max_lag}")).withColumn(
+        "lag_seconds", (F.unix_micros("landed_at") - F.unix_micros(ref)) / 1_000_000
+    )
+    late = late.checkpoint(eager=True)
+    result = late.select("attempt_id", "batch_id", "company_number", "requested_at", "landed_at", "lag_seconds")
+    if late.limit(1).count() == 0:
+        return result.withColumn("behind", F.lit(0).cast("long"))
+    probes = late.select(F.col("attempt_id").alias("probe_id"), "requested_at", "landed_at")
+    landed_before = rank_lookup(base, probes, "landed_at", strict=True, bucket_seconds=bucket_seconds)
+    requested_by = rank_lookup(base, probes, "requested_at", strict=False, bucket_seconds=bucket_seconds)
+    enclosing = _enclosing_counts(base, late, bucket_seconds)
+    counts = (
+        landed_before.withColumnRenamed("rank", "_lb")
+        .join(requested_by.withColumnRenamed("rank", "_rb"), "probe_id")
+        .join(enclosing, "probe_id", "left")
+        .select(
+            F.col("probe_id").alias("attempt_id"),
+            (F.col("_lb") - F.col("_rb") + F.coalesce("_enc", F.lit(0))).cast("long").alias("behind"),
+        )
+    )
+    return result.join(counts, "attempt_id")
+
+
+def _enclosing_counts(base: DataFrame, late: DataFrame, bucket_seconds: int) -> DataFrame:
+    """``#{j: r_j <= r_i and l_j >= l_i}`` for every late attempt ``i``."""
+    span = F.unix_micros("landed_at") - F.unix_micros("requested_at")
+    shortest = late.agg(F.min(span)).first()[0]
+    cand = base.filter(span >= shortest).select("attempt_id", "requested_at", "landed_at").withColumn("_all", F.lit(0))
+    cand = running_count(cand, ["_all"], [F.col("requested_at"), F.col("attempt_id")], time_bucket(F.col("requested_at"), bucket_seconds), "rank")
+    # Ties on request time: a query's prefix reaches the last candidate at its request time.
+    upto = cand.groupBy("requested_at").agg(F.max("rank").alias("upto"))
+    cand = cand.checkpoint(eager=True)
+    size = cand.count()
+    levels = max(1, size.bit_length())
+    queries = cand.join(late.select("attempt_id"), "attempt_id", "left_semi").join(upto, "requested_at")
+    level_list = F.array(*[F.lit(lv) for lv in range(levels + 1)])
+    point_rows = cand.select(
+        F.explode(level_list).alias("level"), "rank", "landed_at"
+    ).select(
+        "level",
+        (F.expr("shiftright(rank - 1, level)") + 1).alias("block"),
+        "landed_at",
+        F.lit(1).alias("_pt"),
+        F.lit(None).cast("long").alias("probe_id"),
+    )
+    query_rows = queries.select(
+        F.col("attempt_id").alias("probe_id"), "landed_at", "upto", F.explode(level_list).alias("level")
+    ).filter(F.expr("shiftright(upto, level) % 2 = 1")).select(
+        "level", F.expr("shiftright(upto, level)").alias("block"), "landed_at", F.lit(0).alias("_pt"), "probe_id"
+    )
+    both = point_rows.unionByName(query_rows)
+    # Points at or after the query's landing time: order by landing time descending, points
+    # before probes at equal times, and count the points seen so far.
+    order = Window.partitionBy("level", "block").orderBy(F.desc("landed_at"), F.desc("_pt")).rowsBetween(
+        Window.unboundedPreceding, 0
+    )
+    counted = both.withColumn("_seen", F.sum("_pt").over(order)).filter(F.col("_pt") == 0)
+    return counted.groupBy("probe_id").agg(F.sum("_seen").alias("_enc"))
 
 
 def duplicate_log_lines(raw_attempts: DataFrame) -> DataFrame:

@@ -225,3 +225,13 @@ SELECT api_key_id, day, any_value(n)::BIGINT AS responses, avg(ms) AS mean_ms,
   max(ms) AS max_ms
 FROM r GROUP BY api_key_id, day
 """
+
+LATE_LANDINGS_SQL = f"""
+WITH a AS ({_DISTINCT}),
+l AS (
+  SELECT attempt_id, batch_id, company_number, requested_at, landed_at,
+    (epoch_us(landed_at) - epoch_us(coalesce(responded_at, requested_at))) / 1000000.0 AS lag_seconds
+  FROM a WHERE landed_at - coalesce(responded_at, requested_at) > INTERVAL 1 HOUR)
+SELECT l.*, (SELECT count(*) FROM a WHERE a.requested_at > l.requested_at AND a.landed_at < l.landed_at)::BIGINT AS behind
+FROM l
+"""

@@ -18,6 +18,7 @@ CASES = [
     ("api_key_lifecycle_violations", audits.api_key_lifecycle_violations_plan, audits.API_KEY_LIFECYCLE_VIOLATIONS_SQL),
     ("duplicate_log_lines", audits.duplicate_log_lines_plan, audits.DUPLICATE_LOG_LINES_SQL),
     ("response_latency_daily", audits.response_latency_daily_plan, audits.RESPONSE_LATENCY_DAILY_SQL),
+    ("late_landings", audits.late_landings_plan, audits.LATE_LANDINGS_SQL),
 ]
 
 
