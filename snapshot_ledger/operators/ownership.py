@@ -271,3 +271,60 @@ def psc_verification_monthly(records: DataFrame, first_month, last_month, bucket
         (F.col("active") - F.col("verified")).cast("bigint").alias("unverified"),
         F.when(F.col("active") > 0, F.col("verified") / F.col("active")).alias("verified_share"),
     )
+
+
+def identity_compliance_mart(
+    profiles: DataFrame, current: DataFrame, direct: DataFrame, exposure: DataFrame, cycles: DataFrame, owners: DataFrame
+) -> DataFrame:
+    """Identity-verification compliance per company of the register.
+
+    One row per company found in the newest stored profiles or in the PSC statements:
+    its name and status as last stored, its active PSC statements and how many are
+    verified, whether an unverified PSC sits on the company itself or up its ownership
+    chain (and the nearest such company), whether it is on an ownership loop, how many
+    ultimate owners it has, and a ``compliance`` label:
+
+    * ``no_active_psc``: no current statement to verify;
+    * ``unverified_psc``: a current statement of the company itself is not verified;
+    * ``unverified_owner``: its own statements are verified but an owner up the chain's are not;
+    * ``verified``: every current statement on the company and its chain is verified.
+    """
+    psc_companies = current.select("company_number").distinct()
+    companies = profiles.select("company_number").unionByName(psc_companies).distinct()
+    totals = current.filter(F.col("active")).groupBy("company_number").agg(
+        F.count_if(F.col("kind") == CORPORATE).alias("corporate_pscs"),
+        F.count_if(F.coalesce(F.col("verification") == "verified", F.lit(False))).alias("verified_pscs"),
+    )
+    owner_counts = owners.groupBy("company_number").agg(F.count(F.lit(1)).alias("ultimate_owners"))
+    joined = (
+        companies.join(profiles, "company_number", "left")
+        .join(direct, "company_number", "left")
+        .join(totals, "company_number", "left")
+        .join(exposure, "company_number", "left")
+        .join(cycles.select("company_number", F.lit(True).alias("_loop")), "company_number", "left")
+        .join(owner_counts, "company_number", "left")
+    )
+    active = F.coalesce("active_pscs", F.lit(0))
+    unverified = F.coalesce("unverified", F.lit(0))
+    exposed = F.coalesce("exposed", F.lit(False))
+    label = (
+        F.when(active == 0, "no_active_psc")
+        .when(unverified > 0, "unverified_psc")
+        .when(exposed, "unverified_owner")
+        .otherwise("verified")
+    )
+    return joined.select(
+        "company_number",
+        "company_name",
+        "company_status",
+        active.cast("bigint").alias("active_pscs"),
+        F.coalesce("verified_pscs", F.lit(0)).cast("bigint").alias("verified_pscs"),
+        unverified.cast("bigint").alias("unverified_pscs"),
+        F.coalesce("corporate_pscs", F.lit(0)).cast("bigint").alias("corporate_pscs"),
+        exposed.alias("chain_exposed"),
+        F.col("distance").alias("exposure_distance"),
+        "exposed_via",
+        F.coalesce("_loop", F.lit(False)).alias("in_ownership_loop"),
+        F.coalesce("ultimate_owners", F.lit(0)).cast("bigint").alias("ultimate_owners"),
+        label.alias("compliance"),
+    )

@@ -92,3 +92,18 @@ SELECT company_number, owner_key, count(*)::BIGINT AS psc_count,
   owner_key IN (SELECT company_number FROM psc_records) AS known_owner
 FROM e GROUP BY company_number, owner_key
 """
+
+
+def identity_compliance_mart_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Identity-verification compliance per company of the register."""
+    from snapshot_ledger.operators.history import profile_staging
+
+    recs, current, edges = _graph(spark, tables_dir)
+    direct = ownership.psc_unverified_direct(current)
+    exposure = ownership.ownership_chain_exposure(recs, edges, direct)
+    cycles = ownership.ownership_cycles(edges)
+    owners = ownership.ultimate_owners(edges)
+    profiles = profile_staging(read_table(spark, tables_dir, "profile_snapshots")).select(
+        "company_number", "company_name", "company_status"
+    )
+    return ownership.identity_compliance_mart(profiles, current, direct, exposure, cycles, owners)

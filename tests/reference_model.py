@@ -219,3 +219,112 @@ def page_cutoff(folder: str) -> list[tuple]:
             expected += count
             page_no += 1
     return kept
+
+
+def psc_graph(folder: str):
+    """(edges, directly exposed companies, all companies) from the PSC statements."""
+    latest = {}
+    companies = set()
+    for row in table(folder, "psc_records"):
+        companies.add(row["company_number"])
+        verified = row["verification_status"] is not None and strip(row["verification_status"]).lower() == "verified"
+        rank = (row["fetched_at"], row["ceased_on"] is not None, row["ceased_on"] or dt_min(), verified)
+        if row["psc_id"] not in latest or rank > latest[row["psc_id"]][0]:
+            latest[row["psc_id"]] = (rank, row, verified)
+    edges = defaultdict(set)
+    unverified = set()
+    for _, row, verified in latest.values():
+        if row["ceased_on"] is not None:
+            continue
+        if not verified:
+            unverified.add(row["company_number"])
+        if row["kind"] == "corporate-entity-person-with-significant-control" and row["owner_company_number"] is not None:
+            owner = strip(row["owner_company_number"])
+            owner = "".join(c.upper() if "a" <= c <= "z" else c for c in owner)
+            edges[row["company_number"]].add(owner)
+    return edges, unverified, companies
+
+
+def dt_min():
+    import datetime as dt
+
+    return dt.date.min
+
+
+def exposure(folder: str) -> set[tuple]:
+    edges, unverified, companies = psc_graph(folder)
+    out = set()
+    for start in companies:
+        seen, frontier, dist, found = {start}, [start], 0, None
+        while frontier and found is None:
+            hits = sorted(c for c in frontier if c in unverified)
+            if hits:
+                found = hits[0]
+                break
+            nxt = []
+            for c in frontier:
+                for o in edges.get(c, ()):
+                    if o not in seen:
+                        seen.add(o)
+                        nxt.append(o)
+            frontier, dist = nxt, dist + 1
+        out.add((start, found is not None, dist if found is not None else None, found))
+    return out
+
+
+def ultimate_owners(folder: str) -> set[tuple]:
+    edges, _, _ = psc_graph(folder)
+    out = set()
+    for start in edges:
+        seen, frontier, dist = {start}, [start], 0
+        while frontier:
+            nxt = []
+            for c in frontier:
+                for o in edges.get(c, ()):
+                    if o not in seen:
+                        seen.add(o)
+                        nxt.append(o)
+                        if not edges.get(o):
+                            out.add((start, o, dist + 1))
+            frontier, dist = nxt, dist + 1
+    return out
+
+
+def cycles(folder: str) -> set[tuple]:
+    edges, _, _ = psc_graph(folder)
+    nodes = set(edges) | {o for os_ in edges.values() for o in os_}
+    index, low, stack, on, groups, counter = {}, {}, [], set(), [], [0]
+
+    def visit(v):
+        index[v] = low[v] = counter[0]
+        counter[0] += 1
+        stack.append(v)
+        on.add(v)
+        for w in edges.get(v, ()):
+            if w not in index:
+                visit(w)
+                low[v] = min(low[v], low[w])
+            elif w in on:
+                low[v] = min(low[v], index[w])
+        if low[v] == index[v]:
+            group = []
+            while True:
+                w = stack.pop()
+                on.discard(w)
+                group.append(w)
+                if w == v:
+                    break
+            groups.append(group)
+
+    import sys
+
+    sys.setrecursionlimit(100000)
+    for v in sorted(nodes):
+        if v not in index:
+            visit(v)
+    out = set()
+    for group in groups:
+        if len(group) >= 2 or group[0] in edges.get(group[0], ()):
+            for member in group:
+                out.add((member, min(group), len(group)))
+    return out

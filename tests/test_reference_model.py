@@ -49,3 +49,16 @@ def test_page_cutoff(spark, scale):
         "search_id", "start_index", "page_no", "item_count", "total_results", "is_last"
     )
     assert Counter(map(tuple, got.collect())) == Counter(model.page_cutoff(folder))
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_ownership_graph(spark, scale):
+    from snapshot_ledger.plans import ownership
+
+    folder = data_dir(scale)
+    got = set(map(tuple, ownership.ownership_chain_exposure_plan(spark, folder).collect()))
+    assert got == model.exposure(folder)
+    got = set(map(tuple, ownership.ultimate_owners_plan(spark, folder).collect()))
+    assert got == model.ultimate_owners(folder)
+    got = set(map(tuple, ownership.ownership_cycles_plan(spark, folder).collect()))
+    assert got == model.cycles(folder)
