@@ -328,3 +328,165 @@ def cycles(folder: str) -> set[tuple]:
             for member in group:
                 out.add((member, min(group), len(group)))
     return out
+
+
+def json_type(value) -> str:
+    if isinstance(value, dict):
+        return "object"
+    if isinstance(value, list):
+        return "array"
+    if isinstance(value, str):
+        return "string"
+    if isinstance(value, bool):
+        return "boolean"
+    if value is None:
+        return "null"
+    return "number"
+
+
+def payload_decode(folder: str) -> set[tuple]:
+    out = set()
+    for a in distinct_attempts(folder).values():
+        if a["body"] is None:
+            continue
+        ok, doc = loads(a["body"])
+        out.add((a["attempt_id"], a["http_status"], ok, json_type(doc) if ok else None, len(doc) if ok and isinstance(doc, dict) else None))
+    return out
+
+
+def profile_contract(folder: str) -> set[tuple]:
+    import datetime as dt
+
+    out = set()
+    for a in distinct_attempts(folder).values():
+        ok, doc = loads(a["body"]) if a["body"] is not None else (False, None)
+        if not ok:
+            continue
+        v = violations(doc)
+        if v:
+            out.add((a["attempt_id"], False, tuple(v), None, None, None, None, None))
+        else:
+            date = doc.get("date_of_creation")
+            out.add(
+                (
+                    a["attempt_id"], True, (), doc["company_number"], doc["company_name"], doc.get("company_status"),
+                    doc.get("type"), dt.date.fromisoformat(date) if isinstance(date, str) else None,
+                )
+            )
+    return out
+
+
+def _snapshot_rows(folder: str):
+    by_company = defaultdict(list)
+    for row in table(folder, "profile_snapshots"):
+        ok, doc = loads(row["payload"])
+        by_company[row["company_number"]].append((row["fetched_at"], row["id"], doc if ok else None))
+    for rows in by_company.values():
+        rows.sort(key=lambda r: (r[0], r[1]))
+    return by_company
+
+
+def status_of(doc):
+    value = doc.get("company_status") if isinstance(doc, dict) else None
+    return value if isinstance(value, str) else None
+
+
+def status_timeline(folder: str) -> set[tuple]:
+    out = set()
+    for company, rows in _snapshot_rows(folder).items():
+        changes = []
+        for i, (t, ident, doc) in enumerate(rows):
+            s = status_of(doc)
+            if i == 0 or s != status_of(rows[i - 1][2]):
+                changes.append((t, ident, s))
+        for i, (t, ident, s) in enumerate(changes):
+            out.add((company, s, t, changes[i + 1][0] if i + 1 < len(changes) else None, ident))
+    return out
+
+
+def status_daily_counts(folder: str) -> set[tuple]:
+    import datetime as dt
+
+    rows = _snapshot_rows(folder)
+    all_times = [t for r in rows.values() for t, _, _ in r]
+    day, last = min(all_times).date(), max(all_times).date()
+    counts = defaultdict(int)
+    while day <= last:
+        edge = dt.datetime.combine(day + dt.timedelta(days=1), dt.time(), tzinfo=dt.timezone.utc)
+        for company, r in rows.items():
+            known = [x for x in r if x[0] < edge]
+            if known:
+                counts[(day, status_of(known[-1][2]))] += 1
+        day += dt.timedelta(days=1)
+    return {(d, s, n) for (d, s), n in counts.items()}
+
+
+def _canon(value):
+    if isinstance(value, bool) or value is None or isinstance(value, str):
+        return json.dumps(value)
+    if isinstance(value, (int, float)):
+        return repr(float(value)) if not float(value).is_integer() else str(int(value))
+    if isinstance(value, list):
+        return "[" + ",".join(_canon(v) for v in value) + "]"
+    return "{" + ",".join(json.dumps(k) + ":" + _canon(value[k]) for k in sorted(value)) + "}"
+
+
+def snapshot_field_changes(folder: str) -> set[tuple]:
+    out = set()
+    for company, rows in _snapshot_rows(folder).items():
+        for (pt, pid, pdoc), (t, ident, doc) in zip(rows, rows[1:]):
+            a = doc if isinstance(doc, dict) else {}
+            b = pdoc if isinstance(pdoc, dict) else {}
+            for key in set(a) | set(b):
+                if key not in b:
+                    out.add((company, ident, pid, t, key, "added"))
+                elif key not in a:
+                    out.add((company, ident, pid, t, key, "removed"))
+                elif _canon(a[key]) != _canon(b[key]):
+                    out.add((company, ident, pid, t, key, "changed"))
+    return out
+
+
+def payload_field_coverage(folder: str) -> set[tuple]:
+    per_month = defaultdict(int)
+    present = defaultdict(int)
+    nulls = defaultdict(int)
+    for row in table(folder, "profile_snapshots"):
+        month = row["fetched_at"].date().replace(day=1)
+        per_month[month] += 1
+        ok, doc = loads(row["payload"])
+        if ok and isinstance(doc, dict):
+            for key, value in doc.items():
+                if value is None:
+                    nulls[(month, key)] += 1
+                else:
+                    present[(month, key)] += 1
+    keys = set(present) | set(nulls)
+    return {(m, k, per_month[m], present[(m, k)], nulls[(m, k)]) for m, k in keys}
+
+
+def search_reports(folder: str):
+    """(gaps, total mismatches) from the same paging model as page_cutoff."""
+    kept = page_cutoff(folder)
+    landed = defaultdict(set)
+    query = {}
+    for row in table(folder, "search_pages"):
+        landed[row["search_id"]].add(row["start_index"])
+        query[row["search_id"]] = row["query"]
+    per = defaultdict(list)
+    for row in kept:
+        per[row[0]].append(row)
+    gaps, mismatches = set(), set()
+    for search_id, offsets in landed.items():
+        pages = per.get(search_id, [])
+        seen = sum(p[3] for p in pages)
+        done = any(p[5] for p in pages)
+        if not done:
+            reason = "gap" if max(offsets) > seen else "unfinished"
+            gaps.add((search_id, query[search_id], len(pages), seen, len(offsets), reason))
+        else:
+            first = [p for p in pages if p[1] == 0]
+            reported = first[0][4] if first else None
+            if reported is None or reported != seen:
+                mismatches.add((search_id, query[search_id], seen, reported))
+    return gaps, mismatches

@@ -62,3 +62,38 @@ def test_ownership_graph(spark, scale):
     assert got == model.ultimate_owners(folder)
     got = set(map(tuple, ownership.ownership_cycles_plan(spark, folder).collect()))
     assert got == model.cycles(folder)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_decode_and_contract(spark, scale):
+    folder = data_dir(scale)
+    assert set(map(tuple, loads.payload_decode_plan(spark, folder).collect())) == model.payload_decode(folder)
+    got = {(r[0], r[1], tuple(r[2]), *r[3:]) for r in loads.profile_contract_plan(spark, folder).collect()}
+    assert got == model.profile_contract(folder)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_status_reads(spark, scale):
+    folder = data_dir(scale)
+    got = {(r[0], r[1], r[2].replace(tzinfo=None), r[3].replace(tzinfo=None) if r[3] else None, r[4])
+           for r in history.status_timeline_plan(spark, folder).collect()}
+    want = {(c, s, a.replace(tzinfo=None), b.replace(tzinfo=None) if b else None, i) for c, s, a, b, i in model.status_timeline(folder)}
+    assert got == want
+    assert set(map(tuple, history.status_daily_counts_plan(spark, folder).collect())) == model.status_daily_counts(folder)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_field_reads(spark, scale):
+    folder = data_dir(scale)
+    got = {(r[0], r[1], r[2], r[3].replace(tzinfo=None), r[4], r[5]) for r in history.snapshot_field_changes_plan(spark, folder).collect()}
+    want = {(c, i, p, t.replace(tzinfo=None), k, ch) for c, i, p, t, k, ch in model.snapshot_field_changes(folder)}
+    assert got == want
+    assert set(map(tuple, history.payload_field_coverage_plan(spark, folder).collect())) == model.payload_field_coverage(folder)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_search_reports(spark, scale):
+    folder = data_dir(scale)
+    gaps, mismatches = model.search_reports(folder)
+    assert set(map(tuple, search.search_gaps_plan(spark, folder).collect())) == gaps
+    assert set(map(tuple, search.search_total_mismatch_plan(spark, folder).collect())) == mismatches
