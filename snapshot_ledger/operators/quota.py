@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapshot_ledger.functions.columns import decimal_integer, finite_decimal, header_value
-from snapshot_ledger.operators.ordered import DAY_SECONDS, carry, rank_lookup, running_count, runs, time_bucket
+from snapshot_ledger.operators.ordered import DAY_SECONDS, carry, rank_lookup, running_count, running_sum, runs, time_bucket
 from snapshot_ledger.operators.responses import REQUEST, resolve_requests, retry_delay, with_status_class
 
 DEFAULT_MAX_REQUESTS = 600
@@ -256,24 +256,36 @@ def attempt_audit(attempts: DataFrame, max_attempts: int = 5) -> DataFrame:
     )
 
 
-def response_latency_daily(attempts: DataFrame) -> DataFrame:
+def response_latency_daily(attempts: DataFrame, latency_bucket_ms: float = 100.0) -> DataFrame:
     """Exact nearest-rank daily latency percentiles per key (milliseconds).
 
-    ``percentile_disc`` returns the smallest latency whose cumulative share reaches p,
-    which is the nearest-rank definition; its buffer is a value-count map combined
-    map-side.
+    A percentile p is the smallest latency ``L`` of the group with at least
+    ``ceil(p * n)`` latencies at most ``L``. Latencies are first counted per distinct
+    value (a partial aggregate), then cumulated per ``(key, day)`` in latency order with
+    a bucketed running sum, so even a key-day holding most of the log is spread over
+    many tasks; each percentile is then the least value whose cumulative count reaches
+    its target, one more aggregation.
     """
     lat = (F.unix_micros("responded_at") - F.unix_micros("requested_at")) / 1000.0
     rows = attempts.filter(F.col("responded_at").isNotNull()).select(
         "api_key_id", F.to_date("requested_at").alias("day"), lat.alias("ms")
     )
-    return rows.groupBy("api_key_id", "day").agg(
-        F.count(F.lit(1)).alias("responses"),
-        F.avg("ms").alias("mean_ms"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY ms)").alias("p50_ms"),
-        F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY ms)").alias("p95_ms"),
-        F.expr("percentile_disc(0.99) WITHIN GROUP (ORDER BY ms)").alias("p99_ms"),
-        F.max("ms").alias("max_ms"),
+    group = ["api_key_id", "day"]
+    stats = rows.groupBy(*group).agg(
+        F.count(F.lit(1)).alias("responses"), F.avg("ms").alias("mean_ms"), F.max("ms").alias("max_ms")
+    )
+    values = rows.groupBy(*group, "ms").agg(F.count(F.lit(1)).alias("_n"))
+    cumulated = running_sum(
+        values, group, [F.col("ms")], F.floor(F.col("ms") / latency_bucket_ms).cast("long"), F.col("_n"), "_cum"
+    )
+    with_n = cumulated.join(stats.select(*group, "responses"), group)
+    picks = [
+        F.min(F.when(F.col("_cum") >= F.ceil(F.lit(p) * F.col("responses")), F.col("ms"))).alias(name)
+        for p, name in [(0.5, "p50_ms"), (0.95, "p95_ms"), (0.99, "p99_ms")]
+    ]
+    percentiles = with_n.groupBy(*group).agg(*picks)
+    return stats.join(percentiles, group).select(
+        "api_key_id", "day", "responses", "mean_ms", "p50_ms", "p95_ms", "p99_ms", "max_ms"
     )
 
 
