@@ -490,3 +490,148 @@ def search_reports(folder: str):
             if reported is None or reported != seen:
                 mismatches.add((search_id, query[search_id], seen, reported))
     return gaps, mismatches
+
+
+def psc_verification_monthly(folder: str) -> set[tuple]:
+    import datetime as dt
+
+    rows = table(folder, "psc_records")
+    months = sorted({r["fetched_at"].date().replace(day=1) for r in rows})
+    first, last = months[0], months[-1]
+    out = set()
+    month = first
+    while month <= last:
+        end_date = (month.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
+        end = dt.datetime.combine(end_date, dt.time(), tzinfo=dt.timezone.utc)
+        best = {}
+        for r in rows:
+            if r["fetched_at"] >= end:
+                continue
+            verified = r["verification_status"] is not None and strip(r["verification_status"]).lower() == "verified"
+            rank = (r["fetched_at"], r["ceased_on"] is not None, r["ceased_on"] or dt.date.min, verified)
+            if r["psc_id"] not in best or rank > best[r["psc_id"]][0]:
+                best[r["psc_id"]] = (rank, r, verified)
+        active = [(r, v) for _, r, v in best.values() if r["ceased_on"] is None or r["ceased_on"] >= end_date]
+        verified = sum(1 for _, v in active if v)
+        out.add((month, len(active), verified, len(active) - verified, verified / len(active) if active else None))
+        month = end_date
+    return out
+
+
+def request_wait_budget(folder: str) -> set[tuple]:
+    attempts = distinct_attempts(folder)
+    picks = deciding(attempts)
+    by_request = defaultdict(list)
+    for a in attempts.values():
+        if a["attempt_no"] <= 5:
+            by_request[(a["batch_id"], a["company_number"])].append(a)
+    out = set()
+    for request, pick in picks.items():
+        rows = [a for a in by_request[request] if a["attempt_no"] <= pick["attempt_no"]]
+        waits, low, high = 0, 0.0, 0.0
+        for a in rows:
+            if a["attempt_no"] < pick["attempt_no"] and retriable(a["http_status"]) and a["attempt_no"] < 5:
+                ra = None
+                if a["http_status"] is not None and (a["http_status"] == 429 or a["http_status"] >= 500):
+                    for h in a["headers"] or []:
+                        if h["name"].lower() == "retry-after":
+                            text = strip(h["value"] or "")
+                            if re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?", text):
+                                value = float(text)
+                                ra = value if value == value and abs(value) != float("inf") else None
+                            break
+                if ra is not None:
+                    lo = hi = max(ra, 0.0)
+                else:
+                    lo, hi = min(2.0 ** (a["attempt_no"] - 1), 30.0), min(2.0 ** (a["attempt_no"] - 1) + 1, 30.0)
+                waits, low, high = waits + 1, low + lo, high + hi
+        first = min(a["requested_at"] for a in rows)
+        elapsed = (pick["requested_at"] - first).total_seconds()
+        out.add((request[0], request[1], waits, round(low, 6), round(high, 6), round(elapsed, 6), elapsed < low))
+    return out
+
+
+def contract_violation_report(folder: str) -> set[tuple]:
+    counts = defaultdict(int)
+    companies = defaultdict(set)
+    for a in distinct_attempts(folder).values():
+        if status_class(a["http_status"]) != "pass":
+            continue
+        ok, doc = loads(a["body"]) if a["body"] is not None else (False, None)
+        kinds = ["malformed_json"] if not ok else violations(doc)
+        month = a["requested_at"].date().replace(day=1)
+        for kind in kinds:
+            counts[(month, kind)] += 1
+            companies[(month, kind)].add(a["company_number"])
+    return {(m, k, n, len(companies[(m, k)])) for (m, k), n in counts.items()}
+
+
+def snapshot_volume_anomaly(folder: str, low: float, high: float) -> set[tuple]:
+    import datetime as dt
+
+    per_day = defaultdict(int)
+    for row in table(folder, "profile_snapshots"):
+        per_day[row["fetched_at"].date()] += 1
+    day, last = min(per_day), max(per_day)
+    days = []
+    while day <= last:
+        days.append(day)
+        day += dt.timedelta(days=1)
+    out = set()
+    for i, d in enumerate(days):
+        before = [per_day.get(x, 0) for x in days[max(0, i - 7): i]]
+        base = sum(before) / len(before) if before else None
+        n = per_day.get(d, 0)
+        ratio = n / base if base else None
+        anomaly = base is not None and (n < low * base or n > high * base)
+        out.add((d, n, None if base is None else round(base, 6), None if ratio is None else round(ratio, 6), anomaly))
+    return out
+
+
+def search_items(folder: str) -> set[tuple]:
+    pages = {}
+    for row in table(folder, "search_pages"):
+        key = (row["search_id"], row["start_index"])
+        if key not in pages or (row["fetched_at"], row["body"]) < (pages[key]["fetched_at"], pages[key]["body"]):
+            pages[key] = row
+    out = set()
+    for search_id, start, *_ in page_cutoff(folder):
+        row = pages[(search_id, start)]
+        ok, doc = loads(row["body"])
+        items = doc.get("items") if ok and isinstance(doc, dict) else None
+        for i, item in enumerate(items if isinstance(items, list) else []):
+            get = (lambda k: item.get(k) if isinstance(item.get(k), str) else None) if isinstance(item, dict) else (lambda k: None)
+            if not isinstance(item, dict):
+                v = ["not_object"]
+            else:
+                v = [k for k in ("company_number", "title") if not isinstance(item.get(k), str)]
+                v += [k for k in ("company_status", "company_type") if k in item and item[k] is not None and not isinstance(item[k], str)]
+            out.add((search_id, row["query"], start + i, get("company_number"), get("title"), get("company_status"),
+                     get("company_type"), not v, tuple(v)))
+    return out
+
+
+def ingest_outcome_daily(folder: str) -> set[tuple]:
+    picks = deciding(distinct_attempts(folder))
+    lines = defaultdict(int)
+    companies = defaultdict(set)
+    for k in key_lines(folder):
+        pick = picks.get((k["batch_id"], k["company_number"]))
+        outcome, _ = request_outcome(pick)
+        if pick is None:
+            continue
+        key = (pick["requested_at"].date(), outcome)
+        lines[key] += 1
+        companies[key].add(k["company_number"])
+    return {(d, o, n, len(companies[(d, o)])) for (d, o), n in lines.items()}
+
+
+def payload_key_mismatch(folder: str) -> set[tuple]:
+    picks = deciding(distinct_attempts(folder))
+    out = set()
+    for request in {(k["batch_id"], k["company_number"]) for k in key_lines(folder)}:
+        pick = picks.get(request)
+        outcome, doc = request_outcome(pick)
+        if outcome == "ok" and doc["company_number"] != request[1]:
+            out.add((request[0], request[1], doc["company_number"], pick["attempt_id"]))
+    return out

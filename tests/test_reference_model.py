@@ -97,3 +97,23 @@ def test_search_reports(spark, scale):
     gaps, mismatches = model.search_reports(folder)
     assert set(map(tuple, search.search_gaps_plan(spark, folder).collect())) == gaps
     assert set(map(tuple, search.search_total_mismatch_plan(spark, folder).collect())) == mismatches
+
+
+def _rounded(rows):
+    return {tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in rows}
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_more_reads(spark, scale):
+    from snapshot_ledger.plans import audits, ownership
+
+    folder = data_dir(scale)
+    assert set(map(tuple, ownership.psc_verification_monthly_plan(spark, folder).collect())) == model.psc_verification_monthly(folder)
+    assert _rounded(audits.request_wait_budget_plan(spark, folder).collect()) == model.request_wait_budget(folder)
+    assert set(map(tuple, loads.contract_violation_report_plan(spark, folder).collect())) == model.contract_violation_report(folder)
+    got = _rounded(history.snapshot_volume_anomaly_plan(spark, folder).collect())
+    assert got == model.snapshot_volume_anomaly(folder, history.VOLUME_LOW, history.VOLUME_HIGH)
+    got = {(*r[:8], tuple(r[8])) for r in search.search_harvest_plan(spark, folder).collect()}
+    assert got == model.search_items(folder)
+    assert set(map(tuple, loads.ingest_outcome_daily_plan(spark, folder).collect())) == model.ingest_outcome_daily(folder)
+    assert set(map(tuple, loads.payload_key_mismatch_plan(spark, folder).collect())) == model.payload_key_mismatch(folder)
