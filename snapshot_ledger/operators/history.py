@@ -33,6 +33,19 @@ def with_status(snapshots: DataFrame, payload: str = "payload") -> DataFrame:
     ).drop("_doc")
 
 
+def decoded_once(rows: DataFrame) -> DataFrame:
+    """Materialise narrow decoded rows before an ordered scan.
+
+    The bucketed scans read their input twice (rows and per-bucket summaries); cutting
+    the lineage here keeps the JSON decode upstream to one pass over the payloads. The
+    checkpoint lands in the shared folder named by ``spark.checkpoint.dir``.
+    """
+    from snapshot_ledger.session import checkpoint_root
+
+    checkpoint_root(rows.sparkSession)
+    return rows.checkpoint(eager=True)
+
+
 def snapshot_count(snapshots: DataFrame) -> DataFrame:
     """Stored versions per company (exact text): ``company_number, versions``."""
     return snapshots.groupBy("company_number").agg(F.count(F.lit(1)).alias("versions"))
@@ -80,7 +93,7 @@ def snapshot_history(
 def status_changes(snapshots: DataFrame, bucket_seconds: int = DAY_SECONDS) -> DataFrame:
     """Rows where a company's status changed (the first observation counts):
     ``company_number, id, fetched_at, previous_status, status, is_first``."""
-    rows = with_status(snapshots.select("id", "company_number", "fetched_at", "payload")).drop("payload")
+    rows = decoded_once(with_status(snapshots.select("id", "company_number", "fetched_at", "payload")).drop("payload"))
     marked = previous_row(rows, COMPANY, ["fetched_at", "id"], ["status"], time_bucket(F.col("fetched_at"), bucket_seconds))
     changed = marked.filter(~F.col("prev_exists") | ~F.col("status").eqNullSafe(F.col("prev_status")))
     return changed.select(
@@ -168,7 +181,7 @@ def snapshot_field_changes(snapshots: DataFrame, bucket_seconds: int = DAY_SECON
     linked = previous_row(
         rows.drop("payload"), COMPANY, ["fetched_at", "id"], ["id"], time_bucket(F.col("fetched_at"), bucket_seconds)
     ).filter(F.col("prev_exists"))
-    texts = rows.select("id", field_texts(F.col("payload")).alias("fields"))
+    texts = decoded_once(rows.select("id", field_texts(F.col("payload")).alias("fields")))
     now = linked.join(texts, "id")
     before = texts.select(F.col("id").alias("prev_id"), F.col("fields").alias("prev_fields"))
     pairs = now.join(before, "prev_id")
@@ -288,7 +301,7 @@ def load_status_changes(snapshots: DataFrame, projected: DataFrame, bucket_secon
         "fetched_at",
         "payload",
     )
-    obs = with_status(log_rows.unionByName(load_rows)).drop("payload")
+    obs = decoded_once(with_status(log_rows.unionByName(load_rows)).drop("payload"))
     marked = previous_row(
         obs, COMPANY, ["fetched_at", "_src", "row_id"], ["status"], time_bucket(F.col("fetched_at"), bucket_seconds)
     )
