@@ -235,3 +235,19 @@ l AS (
 SELECT l.*, (SELECT count(*) FROM a WHERE a.requested_at > l.requested_at AND a.landed_at < l.landed_at)::BIGINT AS behind
 FROM l
 """
+
+
+def _attempt_audit_sql() -> str:
+    from snapshot_ledger.plans.loads import RETRY_DELAY_SQL, STATUS_CLASSIFY_SQL
+
+    return f"""
+SELECT q.attempt_id, q.api_key_id, q.requested_at, s.status_class, q.window_count, q.over_quota,
+  c.cooldown_until, c.in_cooldown, d.delay_low, d.delay_high
+FROM ({QUOTA_WINDOW_SQL}) q
+JOIN ({STATUS_CLASSIFY_SQL}) s USING (attempt_id)
+JOIN ({COOLDOWN_AUDIT_SQL}) c USING (attempt_id)
+LEFT JOIN ({RETRY_DELAY_SQL}) d USING (attempt_id)
+"""
+
+
+ATTEMPT_AUDIT_SQL = _attempt_audit_sql()

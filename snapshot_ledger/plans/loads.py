@@ -252,3 +252,10 @@ SELECT a.batch_id, coalesce(requests, 0)::BIGINT AS requests, coalesce(considere
   CASE WHEN coalesce(requests, 0) > 0 THEN considered / requests END AS amplification
 FROM a LEFT JOIN p USING (batch_id)
 """
+
+PROFILE_LOOKUP_SQL = f"""
+WITH k AS ({KEY_LIST_SCAN_SQL}), r AS ({RETRY_RESOLVE_SQL}), a AS ({DISTINCT_ATTEMPTS_SQL})
+SELECT k.batch_id, k.line_no, k.company_number, r.attempt_id, r.http_status, a.body
+FROM k LEFT JOIN r ON k.batch_id = r.batch_id AND k.company_number = r.company_number
+LEFT JOIN a ON a.attempt_id = r.attempt_id
+"""

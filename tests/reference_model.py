@@ -635,3 +635,88 @@ def payload_key_mismatch(folder: str) -> set[tuple]:
         if outcome == "ok" and doc["company_number"] != request[1]:
             out.add((request[0], request[1], doc["company_number"], pick["attempt_id"]))
     return out
+
+
+def latest_docs(folder: str, before=None) -> dict:
+    best = {}
+    for row in table(folder, "profile_snapshots"):
+        if before is not None and row["fetched_at"] > before:
+            continue
+        key = (row["fetched_at"], row["id"])
+        if row["company_number"] not in best or key > best[row["company_number"]][0]:
+            best[row["company_number"]] = (key, row)
+    return {c: row for c, (_, row) in best.items()}
+
+
+def status_as_of(folder: str, at) -> set[tuple]:
+    out = set()
+    for company, row in latest_docs(folder, at).items():
+        ok, doc = loads(row["payload"])
+        out.add((company, row["id"], row["fetched_at"], status_of(doc) if ok else None))
+    return out
+
+
+def status_transition_counts(folder: str) -> set[tuple]:
+    counts, companies = defaultdict(int), defaultdict(set)
+    for company, _, previous, status, first in status_changes(folder):
+        if not first:
+            counts[(previous, status)] += 1
+            companies[(previous, status)].add(company)
+    return {(p, s, n, len(companies[(p, s)])) for (p, s), n in counts.items()}
+
+
+def latest_sic_codes(folder: str) -> set[tuple]:
+    out = set()
+    for company, row in latest_docs(folder).items():
+        ok, doc = loads(row["payload"])
+        codes = doc.get("sic_codes") if ok and isinstance(doc, dict) else None
+        if isinstance(codes, list):
+            for i, code in enumerate(codes):
+                out.add((company, i, code if isinstance(code, str) else None))
+    return out
+
+
+def stored_hash_audit(folder: str) -> set[tuple]:
+    out = set()
+    for row in table(folder, "profile_snapshots"):
+        if row["payload_hash"] is None:
+            continue
+        ok, doc = loads(row["payload"])
+        computed = digest(doc) if ok else None
+        if computed != row["payload_hash"]:
+            out.add((row["id"], row["company_number"], row["payload_hash"], computed))
+    return out
+
+
+def refetch_key_list(folder: str) -> set[tuple]:
+    definite = {"ok", "not_found", "auth_error", "api_error", "malformed_json", "contract_violation"}
+    listings, batches, settled = defaultdict(int), defaultdict(set), set()
+    for batch, _, company, outcome, _ in ingest_outcomes(folder):
+        listings[company] += 1
+        batches[company].add(batch)
+        if outcome in definite:
+            settled.add(company)
+    return {(c, n, len(batches[c])) for c, n in listings.items() if c not in settled}
+
+
+def search_summaries(folder: str, k: int):
+    import unicodedata  # noqa: F401
+
+    items = search_items(folder)
+    valid = [i for i in items if i[7]]
+    hits, searches = defaultdict(int), defaultdict(set)
+    for i in valid:
+        hits[i[3]] += 1
+        searches[i[3]].add(i[0])
+    ranked = sorted(hits, key=lambda c: (-hits[c], c))[:k]
+    top = {(r + 1, c, hits[c], len(searches[c])) for r, c in enumerate(ranked)}
+    norm = lambda q: re.sub(r"\s+", " ", strip(q)).lower()
+    by_key = defaultdict(set)
+    for row in table(folder, "search_pages"):
+        by_key[norm(row["query"])].add(row["search_id"])
+    summary = set()
+    for key, ids in by_key.items():
+        mine = [i for i in items if i[0] in ids]
+        good = [i for i in mine if i[7]]
+        summary.add((key, len(ids), len(mine), len(good), len({i[3] for i in good})))
+    return top, summary

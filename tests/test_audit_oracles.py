@@ -19,6 +19,7 @@ CASES = [
     ("duplicate_log_lines", audits.duplicate_log_lines_plan, audits.DUPLICATE_LOG_LINES_SQL),
     ("response_latency_daily", audits.response_latency_daily_plan, audits.RESPONSE_LATENCY_DAILY_SQL),
     ("late_landings", audits.late_landings_plan, audits.LATE_LANDINGS_SQL),
+    ("attempt_audit", audits.attempt_audit_plan, audits.ATTEMPT_AUDIT_SQL),
 ]
 
 

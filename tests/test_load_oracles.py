@@ -16,6 +16,7 @@ CASES = [
     ("key_file_hygiene", loads.key_file_hygiene_plan, loads.KEY_FILE_HYGIENE_SQL),
     ("top_fetched_companies", loads.top_fetched_companies_plan, loads.TOP_FETCHED_COMPANIES_SQL),
     ("retry_amplification", loads.retry_amplification_plan, loads.RETRY_AMPLIFICATION_SQL),
+    ("profile_lookup", loads.profile_lookup_plan, loads.PROFILE_LOOKUP_SQL),
 ]
 
 

@@ -117,3 +117,20 @@ def test_more_reads(spark, scale):
     assert got == model.search_items(folder)
     assert set(map(tuple, loads.ingest_outcome_daily_plan(spark, folder).collect())) == model.ingest_outcome_daily(folder)
     assert set(map(tuple, loads.payload_key_mismatch_plan(spark, folder).collect())) == model.payload_key_mismatch(folder)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_remaining_reads(spark, scale):
+    import datetime as dt
+
+    folder = data_dir(scale)
+    at = dt.datetime.fromisoformat(history.STATUS_AS_OF).replace(tzinfo=dt.timezone.utc)
+    got = {(r[0], r[1], r[2].replace(tzinfo=None), r[3]) for r in history.status_as_of_plan(spark, folder).collect()}
+    assert got == {(c, i, t.replace(tzinfo=None), s) for c, i, t, s in model.status_as_of(folder, at)}
+    assert set(map(tuple, history.status_transition_counts_plan(spark, folder).collect())) == model.status_transition_counts(folder)
+    assert set(map(tuple, history.latest_sic_codes_plan(spark, folder).collect())) == model.latest_sic_codes(folder)
+    assert set(map(tuple, history.stored_hash_audit_plan(spark, folder).collect())) == model.stored_hash_audit(folder)
+    assert set(map(tuple, loads.refetch_key_list_plan(spark, folder).collect())) == model.refetch_key_list(folder)
+    top, summary = model.search_summaries(folder, search.TOP_K)
+    assert set(map(tuple, search.top_searched_companies_plan(spark, folder).collect())) == top
+    assert set(map(tuple, search.search_query_summary_plan(spark, folder).collect())) == summary
