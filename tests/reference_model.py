@@ -720,3 +720,22 @@ def search_summaries(folder: str, k: int):
         good = [i for i in mine if i[7]]
         summary.add((key, len(ids), len(mine), len(good), len({i[3] for i in good})))
     return top, summary
+
+
+def profile_staging(folder: str) -> set[tuple]:
+    import datetime as dt
+
+    out = set()
+    for company, row in latest_docs(folder).items():
+        ok, doc = loads(row["payload"])
+        doc = doc if ok and isinstance(doc, dict) else {}
+        text = lambda d, k: d.get(k) if isinstance(d.get(k), str) else None
+        address = doc.get("registered_office_address") if isinstance(doc.get("registered_office_address"), dict) else {}
+        date = text(doc, "date_of_creation")
+        date = dt.date.fromisoformat(date) if date and _is_date(date) else None
+        codes = doc.get("sic_codes")
+        ok_contract = ok and not violations(loads(row["payload"])[1])
+        out.add((company, row["id"], text(doc, "company_name"), text(doc, "company_status"), text(doc, "type"),
+                 text(doc, "jurisdiction"), text(address, "locality"), text(address, "postal_code"), date,
+                 len(codes) if isinstance(codes, list) else 0, ok_contract))
+    return out

@@ -134,3 +134,10 @@ def test_remaining_reads(spark, scale):
     top, summary = model.search_summaries(folder, search.TOP_K)
     assert set(map(tuple, search.top_searched_companies_plan(spark, folder).collect())) == top
     assert set(map(tuple, search.search_query_summary_plan(spark, folder).collect())) == summary
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_profile_staging(spark, scale):
+    folder = data_dir(scale)
+    got = {tuple(r[i] for i in (0, 1, 3, 4, 5, 6, 7, 8, 9, 10, 11)) for r in history.profile_staging_plan(spark, folder).collect()}
+    assert got == model.profile_staging(folder)
