@@ -1,4 +1,4 @@
-"""Reading response bodies the way the original loader reads them.
+"""Reading response bodies the way the loader that landed them reads them.
 
 Spark's own JSON readers differ from the loader in exactly the places that decide
 outcomes and digests: the loader accepts ``NaN``/``Infinity``, keeps the last value of a

@@ -1,6 +1,6 @@
 """Request-quota, cooldown and key-usage audits over the attempt log.
 
-The original client paced itself with a blocking limiter; here its rules are checked on
+The fetching client paced itself with a blocking limiter; here its rules are checked on
 the landed log. An API key is a very coarse partition key (a handful of keys carry the
 whole log), so no window here is partitioned by key alone:
 

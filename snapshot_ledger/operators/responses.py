@@ -1,6 +1,6 @@
 """HTTP attempt log: status classes, retry resolution, owed waits and the key lookup.
 
-The original client retried inside its HTTP call; here the retry rule is applied to the
+The fetching client retried inside its HTTP call; here the retry rule is applied to the
 landed attempt log, one request ``(batch_id, company_number)`` at a time. Requests are
 small groups (a handful of attempts), so windows partitioned by request never concentrate
 a hot company: its rows are spread over the runs that requested it.

@@ -1,6 +1,6 @@
 """Search result pages: copy removal, the paging cut-off, item explosion and reports.
 
-The original crawler requested pages one after another, each at the offset reached by the
+The search crawler requested pages one after another, each at the offset reached by the
 items received so far, and stopped after a page that was empty, short, or reached the
 reported total. On landed pages that rule is a linked list: each page points to the page
 at ``start_index + item_count``. The kept pages are the list reachable from offset 0.

@@ -94,7 +94,7 @@ def approx_top_companies_plan(spark: SparkSession, tables_dir: str, phi: float =
     return sketches.approx_top_companies(load_attempts(spark, tables_dir, "company_number"), phi)
 
 
-# --- reference SQL (DuckDB dialect) over the landed tables, for tests ---------------
+# --- expected-result SQL (DuckDB dialect) over the landed tables, for tests ---------
 
 _DISTINCT = """
 SELECT * EXCLUDE (rn) FROM (

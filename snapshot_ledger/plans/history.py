@@ -118,7 +118,7 @@ def load_status_changes_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.load_status_changes(snapshots(spark, tables_dir), projected)
 
 
-# --- reference SQL (DuckDB dialect) over the landed tables, for tests ---------------
+# --- expected-result SQL (DuckDB dialect) over the landed tables, for tests ---------
 
 SNAPSHOT_COUNT_SQL = """
 SELECT company_number, count(*)::BIGINT AS versions FROM profile_snapshots GROUP BY company_number

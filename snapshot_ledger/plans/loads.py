@@ -149,7 +149,7 @@ def load_version_counts_plan(spark: SparkSession, tables_dir: str, max_attempts:
     return both.select("company_number", "stored", "added", (F.col("stored") + F.col("added")).alias("versions"))
 
 
-# --- reference SQL (DuckDB dialect) over the landed tables, for tests ---------------
+# --- expected-result SQL (DuckDB dialect) over the landed tables, for tests ---------
 
 # Unicode White_Space characters, as a regular-expression class.
 WHITE_SPACE_CLASS = r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"

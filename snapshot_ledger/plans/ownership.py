@@ -58,7 +58,7 @@ def psc_verification_monthly_plan(spark: SparkSession, tables_dir: str) -> DataF
     return ownership.psc_verification_monthly(recs, first, last)
 
 
-# --- reference SQL (DuckDB dialect) over the landed tables, for tests ---------------
+# --- expected-result SQL (DuckDB dialect) over the landed tables, for tests ---------
 
 _WS = r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 

@@ -74,7 +74,7 @@ def top_searched_companies_plan(spark: SparkSession, tables_dir: str, k: int = T
     return search.top_searched_companies(search.harvest(kept_pages(spark, tables_dir)), k)
 
 
-# --- reference SQL (DuckDB dialect) over the landed tables, for tests ---------------
+# --- expected-result SQL (DuckDB dialect) over the landed tables, for tests ---------
 
 SEARCH_RELANDED_PAGES_SQL = """
 SELECT search_id, start_index, count(*)::BIGINT AS copies, min(fetched_at) AS first_fetched_at,

@@ -700,8 +700,6 @@ def refetch_key_list(folder: str) -> set[tuple]:
 
 
 def search_summaries(folder: str, k: int):
-    import unicodedata  # noqa: F401
-
     items = search_items(folder)
     valid = [i for i in items if i[7]]
     hits, searches = defaultdict(int), defaultdict(set)
@@ -710,7 +708,9 @@ def search_summaries(folder: str, k: int):
         searches[i[3]].add(i[0])
     ranked = sorted(hits, key=lambda c: (-hits[c], c))[:k]
     top = {(r + 1, c, hits[c], len(searches[c])) for r, c in enumerate(ranked)}
-    norm = lambda q: re.sub(r"\s+", " ", strip(q)).lower()
+    def norm(q):
+        return re.sub(r"\s+", " ", strip(q)).lower()
+
     by_key = defaultdict(set)
     for row in table(folder, "search_pages"):
         by_key[norm(row["query"])].add(row["search_id"])
@@ -729,7 +729,9 @@ def profile_staging(folder: str) -> set[tuple]:
     for company, row in latest_docs(folder).items():
         ok, doc = loads(row["payload"])
         doc = doc if ok and isinstance(doc, dict) else {}
-        text = lambda d, k: d.get(k) if isinstance(d.get(k), str) else None
+        def text(d, k):
+            return d.get(k) if isinstance(d.get(k), str) else None
+
         address = doc.get("registered_office_address") if isinstance(doc.get("registered_office_address"), dict) else {}
         date = text(doc, "date_of_creation")
         date = dt.date.fromisoformat(date) if date and _is_date(date) else None

@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-import reference_model as model
+import plain_model as model
 from conftest import data_dir
 from snapshot_ledger.plans import history, loads, search
 

@@ -1,4 +1,4 @@
-"""History, PSC and search reads against reference SQL."""
+"""History, PSC and search reads against expected-result SQL."""
 
 from __future__ import annotations
 
@@ -21,6 +21,6 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,plan,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, scale, name, plan, sql):
+def test_matches_expected_sql(spark, scale, name, plan, sql):
     folder = data_dir(scale)
     assert_same(plan(spark, folder), duck(folder), sql)

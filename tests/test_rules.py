@@ -1,4 +1,8 @@
-"""Hand-built rows for the rules the landed tables rarely or never exercise."""
+"""Hand-built rows for the rules the landed tables rarely or never exercise.
+
+Every row here is made up for the tests, including the deliberately broken JSON bodies
+and headers.
+"""
 
 from __future__ import annotations
 
@@ -62,7 +66,9 @@ def test_digest_ignores_key_order_and_white_space():
 
 
 def test_digest_keeps_array_order_null_and_number_spelling():
-    digest = lambda text: inspect_text(text)[3]
+    def digest(text):
+        return inspect_text(text)[3]
+
     assert digest('{"a": [1, 2]}') != digest('{"a": [2, 1]}')
     assert digest('{"a": null}') != digest("{}")
     assert digest('{"a": 1}') != digest('{"a": 1.0}')
@@ -221,7 +227,9 @@ def snap(ident, company, t, payload, digest="auto"):
 def test_dedup_a_b_a_and_null_hash(spark):
     a, b = '{"company_status": "active"}', '{"company_status": "dissolved"}'
     stored = spark.createDataFrame([snap(1, "C1", 0, a, digest=None)], PROFILE_SNAPSHOTS)
-    digest = lambda p: hashlib.sha256(json.dumps(json.loads(p), sort_keys=True).encode()).hexdigest()
+    def digest(p):
+        return hashlib.sha256(json.dumps(json.loads(p), sort_keys=True).encode()).hexdigest()
+
     candidates = spark.createDataFrame(
         [("b1", "C1", 10, at(10), 200, a, digest(a)), ("b1", "C1", 11, at(11), 200, b, digest(b)),
          ("b2", "C1", 12, at(12), 200, a, digest(a)), ("b2", "c1", 13, at(13), 200, a, digest(a))],

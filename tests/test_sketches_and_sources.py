@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-import reference_model as model
+import plain_model as model
 from conftest import data_dir
 from snapshot_ledger.plans import audits, history
 from snapshot_ledger.sources.key_files import key_list_scan, read_key_files
