@@ -11,7 +11,8 @@ from pyspark.sql import SparkSession
 log = logging.getLogger(__name__)
 
 # Settings every job relies on: UTC wall clock for dates and epoch arithmetic, adaptive
-# execution for runtime join selection, partition coalescing and skew splitting.
+# execution for runtime join selection, partition coalescing and skew splitting, and a
+# disk-backed state store for the streaming jobs.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -19,6 +20,9 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Streaming state (the ids of attempts already seen) lives in RocksDB on local disk
+    # and in checkpoints, not on the JVM heap, so it can grow with the log.
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

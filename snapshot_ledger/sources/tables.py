@@ -101,7 +101,13 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one landed table with its declared schema."""
+    """Read one landed table with its declared schema.
+
+    All days and months in the reports are UTC days and months, so the session's time
+    zone is pinned to UTC here, before any date is derived from a timestamp.
+    """
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
