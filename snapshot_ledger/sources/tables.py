@@ -7,7 +7,6 @@ loudly instead of drifting. Each table lives at ``<folder>/<name>.parquet``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 HEADER = T.StructType([T.StructField("name", T.StringType()), T.StructField("value", T.StringType())])

@@ -741,3 +741,39 @@ def profile_staging(folder: str) -> set[tuple]:
                  text(doc, "jurisdiction"), text(address, "locality"), text(address, "postal_code"), date,
                  len(codes) if isinstance(codes, list) else 0, ok_contract))
     return out
+
+
+def company_freshness(folder: str, as_of, max_age) -> set[tuple]:
+    stored, fetched = {}, {}
+    for row in table(folder, "profile_snapshots"):
+        c = row["company_number"]
+        stored[c] = max(stored.get(c, row["fetched_at"]), row["fetched_at"])
+    for row in snapshot_project(folder):
+        c = row["company_number"]
+        fetched[c] = max(fetched.get(c, row["fetched_at"]), row["fetched_at"])
+    out = set()
+    for c in set(stored) | set(fetched):
+        seen = max(t for t in (stored.get(c), fetched.get(c)) if t is not None)
+        out.add((c, stored.get(c), fetched.get(c), seen, seen < as_of - max_age))
+    return out
+
+
+def search_unfetched(folder: str) -> set[tuple]:
+    known = {r["company_number"] for r in table(folder, "profile_snapshots")} | {r["company_number"] for r in snapshot_project(folder)}
+    pages = {}
+    for row in table(folder, "search_pages"):
+        key = (row["search_id"], row["start_index"])
+        if key not in pages or (row["fetched_at"], row["body"]) < (pages[key]["fetched_at"], pages[key]["body"]):
+            pages[key] = row
+    page_of = {}
+    for search_id, start, *_ in page_cutoff(folder):
+        page_of[search_id, start] = pages[(search_id, start)]["fetched_at"]
+    searches, first = defaultdict(set), {}
+    for search_id, _, position, company, *_, valid, _ in search_items(folder):
+        if not valid or company in known:
+            continue
+        start = max(s for (sid, s) in page_of if sid == search_id and s <= position)
+        searches[company].add(search_id)
+        t = page_of[(search_id, start)]
+        first[company] = min(first.get(company, t), t)
+    return {(c, len(s), first[c]) for c, s in searches.items()}

@@ -141,3 +141,20 @@ def test_profile_staging(spark, scale):
     folder = data_dir(scale)
     got = {tuple(r[i] for i in (0, 1, 3, 4, 5, 6, 7, 8, 9, 10, 11)) for r in history.profile_staging_plan(spark, folder).collect()}
     assert got == model.profile_staging(folder)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_freshness_and_unfetched(spark, scale):
+    import datetime as dt
+
+    folder = data_dir(scale)
+    as_of = dt.datetime.fromisoformat(history.FRESHNESS_AS_OF).replace(tzinfo=dt.timezone.utc)
+    want = model.company_freshness(folder, as_of, dt.timedelta(days=30))
+
+    def naive(t):
+        return t.replace(tzinfo=None) if t is not None else None
+
+    got = {(r[0], naive(r[1]), naive(r[2]), naive(r[3]), r[4]) for r in history.company_freshness_plan(spark, folder).collect()}
+    assert got == {(c, naive(a), naive(b), naive(s), st) for c, a, b, s, st in want}
+    got = {(r[0], r[1], naive(r[2])) for r in search.search_unfetched_companies_plan(spark, folder).collect()}
+    assert got == {(c, n, naive(t)) for c, n, t in model.search_unfetched(folder)}
