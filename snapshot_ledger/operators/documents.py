@@ -110,10 +110,27 @@ def profile_contract(attempts: DataFrame) -> DataFrame:
     )
 
 
-def payload_hash(attempts: DataFrame) -> DataFrame:
+def native_digest(body: Column) -> Column:
+    """JVM-only content digest: SHA-256 of Spark's JSON text of the parsed VARIANT.
+
+    Key order and white space do not change it, but it is not the stored digest: numbers
+    are compared by value (``1`` equals ``1.0``) and text is not ASCII-escaped. Use it
+    only for a log that has never held the compatible digest, and never mix the two.
+    """
+    doc = F.try_parse_json(body)
+    return F.when(F.schema_of_variant(doc).startswith("OBJECT"), F.sha2(F.to_json(doc), 256))
+
+
+def payload_hash(attempts: DataFrame, mode: str = "compat") -> DataFrame:
     """Key-order and white-space independent digest of each object body: ``attempt_id,
-    payload_hash``; the same digest the snapshot log stores."""
-    decoded = with_decoded(attempts.filter(F.col("body").isNotNull()).select("attempt_id", "body"))
+    payload_hash``. ``compat`` (the default) is the digest the snapshot log stores;
+    ``native`` is :func:`native_digest`, computed without Python."""
+    bodies = attempts.filter(F.col("body").isNotNull()).select("attempt_id", "body")
+    if mode == "native":
+        return bodies.select("attempt_id", native_digest(F.col("body")).alias("payload_hash")).filter(
+            F.col("payload_hash").isNotNull()
+        )
+    decoded = with_decoded(bodies)
     return decoded.filter(F.col("json.parsed") & (F.col("json.json_type") == "object")).select(
         "attempt_id", F.col("json.digest").alias("payload_hash")
     )

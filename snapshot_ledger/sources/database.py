@@ -1,0 +1,62 @@
+"""A relational snapshot store reached over JDBC, guarded by a unique index.
+
+For deployments that keep the snapshot log in a relational database, as the loader's
+own store does: a table with a unique index on ``(company_number, payload_hash)``. The
+append reads only the key and digest columns of the target (pushed down by the JDBC
+reader), removes pairs already present, writes the rest to a staging table in parallel
+(one connection per partition), and moves them into the target with one
+``INSERT ... ON CONFLICT DO NOTHING`` statement, so a concurrent writer or a replay
+can never create a duplicate. A JDBC driver for the database must be on the classpath.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from snapshot_ledger.operators.snapshots import snapshot_dedup
+
+STORED_COLUMNS = ["company_number", "fetched_at", "http_status", "payload", "payload_hash"]
+
+
+def read_stored_keys(spark: SparkSession, url: str, table: str, properties: dict[str, str]) -> DataFrame:
+    """``company_number, payload_hash`` of every stored row."""
+    query = f"(SELECT company_number, payload_hash FROM {table}) AS stored_keys"
+    return spark.read.jdbc(url, query, properties=properties)
+
+
+def append_to_database(
+    spark: SparkSession, rows: DataFrame, url: str, table: str, properties: dict[str, str]
+) -> int:
+    """Append new distinct snapshots to ``table``; returns the number of rows inserted.
+
+    ``rows`` are projected candidates as :func:`snapshot_dedup` takes them. The target
+    assigns ids (its own sequence); ``payload`` is written as text and cast to the
+    column's type by the insert.
+    """
+    new = snapshot_dedup(rows, read_stored_keys(spark, url, table, properties)).select(*STORED_COLUMNS)
+    staging = f"{table}_staging_{uuid.uuid4().hex[:12]}"
+    new.write.jdbc(url, staging, mode="errorifexists", properties=properties)
+    jvm = spark.sparkContext._jvm
+    info = jvm.java.util.Properties()
+    for key, value in properties.items():
+        info.setProperty(key, value)
+    connection = jvm.java.sql.DriverManager.getConnection(url, info)
+    try:
+        statement = connection.createStatement()
+        cols = ", ".join(STORED_COLUMNS)
+        inserted = statement.executeUpdate(
+            f"INSERT INTO {table} ({cols}) SELECT {cols} FROM {staging} "
+            "ON CONFLICT (company_number, payload_hash) DO NOTHING"
+        )
+        statement.executeUpdate(f"DROP TABLE {staging}")
+        return int(inserted)
+    finally:
+        connection.close()
+
+
+def stored_rows(spark: SparkSession, url: str, table: str, properties: dict[str, str]) -> DataFrame:
+    """The stored rows, for the history reads (``payload`` as text)."""
+    return spark.read.jdbc(url, table, properties=properties).withColumn("payload", F.col("payload").cast("string"))

@@ -310,3 +310,9 @@ def test_page_cutoff_rules(spark):
         (4, 0, 1, False), (4, 2, 2, True),
         (5, 0, 1, True),
     ]
+
+
+def test_native_digest_is_key_order_free(spark):
+    rows = [attempt(1, body='{"b": 1, "a": [1, 2]}'), attempt(2, body='{"a":[1,2],"b":1}'), attempt(3, body="[1]")]
+    got = {r.attempt_id: r.payload_hash for r in documents.payload_hash(attempts_df(spark, rows), mode="native").collect()}
+    assert set(got) == {1, 2} and got[1] == got[2]
