@@ -50,7 +50,7 @@ def snapshot_dedup(candidates: DataFrame, existing: DataFrame) -> DataFrame:
         .select("_r.*")
     )
     stored = existing.select("company_number", "payload_hash").filter(F.col("payload_hash").isNotNull())
-    return first.join(stored, ["company_number", "payload_hash"], "left_anti")
+    return first.join(stored, ["company_number", "payload_hash"], "left_anti").select(*cols)
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
