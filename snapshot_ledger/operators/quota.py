@@ -266,13 +266,16 @@ def response_latency_daily(attempts: DataFrame, latency_bucket_ms: float = 100.0
     many tasks; each percentile is then the least value whose cumulative count reaches
     its target, one more aggregation.
     """
-    lat = (F.unix_micros("responded_at") - F.unix_micros("requested_at")) / 1000.0
+    lat_us = F.unix_micros("responded_at") - F.unix_micros("requested_at")
     rows = attempts.filter(F.col("responded_at").isNotNull()).select(
-        "api_key_id", F.to_date("requested_at").alias("day"), lat.alias("ms")
+        "api_key_id", F.to_date("requested_at").alias("day"), lat_us.alias("us"), (lat_us / 1000.0).alias("ms")
     )
     group = ["api_key_id", "day"]
+    # The mean is taken over whole microseconds, so it does not depend on summation order.
     stats = rows.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("responses"), F.avg("ms").alias("mean_ms"), F.max("ms").alias("max_ms")
+        F.count(F.lit(1)).alias("responses"),
+        (F.sum("us") / F.count(F.lit(1)) / 1000.0).alias("mean_ms"),
+        F.max("ms").alias("max_ms"),
     )
     values = rows.groupBy(*group, "ms").agg(F.count(F.lit(1)).alias("_n"))
     cumulated = running_sum(

@@ -214,11 +214,12 @@ FROM fetch_attempts GROUP BY attempt_id HAVING count(*) > 1
 
 RESPONSE_LATENCY_DAILY_SQL = f"""
 WITH a AS (
-  SELECT api_key_id, CAST(requested_at AS DATE) AS day, (epoch_us(responded_at) - epoch_us(requested_at)) / 1000.0 AS ms
+  SELECT api_key_id, CAST(requested_at AS DATE) AS day, epoch_us(responded_at) - epoch_us(requested_at) AS us,
+         (epoch_us(responded_at) - epoch_us(requested_at)) / 1000.0 AS ms
   FROM ({_DISTINCT}) WHERE responded_at IS NOT NULL),
 r AS (SELECT *, row_number() OVER (PARTITION BY api_key_id, day ORDER BY ms) AS rk,
              count(*) OVER (PARTITION BY api_key_id, day) AS n FROM a)
-SELECT api_key_id, day, any_value(n)::BIGINT AS responses, avg(ms) AS mean_ms,
+SELECT api_key_id, day, any_value(n)::BIGINT AS responses, sum(us) / count(*) / 1000.0 AS mean_ms,
   min(ms) FILTER (WHERE rk >= ceil(0.5 * n)) AS p50_ms,
   min(ms) FILTER (WHERE rk >= ceil(0.95 * n)) AS p95_ms,
   min(ms) FILTER (WHERE rk >= ceil(0.99 * n)) AS p99_ms,
