@@ -311,24 +311,35 @@ def load_status_changes(snapshots: DataFrame, projected: DataFrame, bucket_secon
     )
 
 
-def current_profiles(snapshots: DataFrame, appended: DataFrame) -> DataFrame:
-    """Latest known profile per company from the log plus a load's appended rows; ties on
-    ``fetched_at`` go to the load, then to the greater id or attempt id."""
-    log_rows = snapshots.select(
-        "company_number", "fetched_at", "payload", "payload_hash", F.lit("log").alias("source"), F.lit(0).alias("_src"), F.col("id").alias("_tie")
-    )
-    load_rows = appended.select(
-        "company_number", "fetched_at", "payload", "payload_hash", F.lit("load").alias("source"), F.lit(1).alias("_src"), F.col("attempt_id").alias("_tie")
-    )
+def current_rows(rows: DataFrame, source: str, tie: str) -> DataFrame:
+    """Newest row per company of one source, decoded into the current-state columns plus
+    the ordering keys ``_src`` (0 for the log, 1 for a load) and ``_tie``."""
     latest = latest_rows(
-        log_rows.unionByName(load_rows), ["fetched_at", "payload", "payload_hash", "source"], order=("fetched_at", "_src", "_tie")
+        rows.withColumn("_tie", F.col(tie)), ["fetched_at", "payload", "payload_hash", "_src", "_tie"],
+        order=("fetched_at", "_src", "_tie"),
     )
-    doc = payload_doc(F.col("payload"))
-    return latest.withColumn("_doc", doc).select(
+    doc = F.col("_doc")
+    return latest.withColumn("_doc", payload_doc(F.col("payload"))).select(
         "company_number",
         "fetched_at",
-        json_string(F.col("_doc"), "$.company_name").alias("company_name"),
-        json_string(F.col("_doc"), "$.company_status").alias("company_status"),
+        json_string(doc, "$.company_name").alias("company_name"),
+        json_string(doc, "$.company_status").alias("company_status"),
         "payload_hash",
-        "source",
+        F.lit(source).alias("source"),
+        "_src",
+        "_tie",
     )
+
+
+def newest_current(rows: DataFrame) -> DataFrame:
+    """One current-state row per company: greatest ``(fetched_at, _src, _tie)``."""
+    cols = ["fetched_at", "company_name", "company_status", "payload_hash", "source", "_src", "_tie"]
+    return latest_rows(rows, cols, order=("fetched_at", "_src", "_tie")).select("company_number", *cols)
+
+
+def current_profiles(snapshots: DataFrame, appended: DataFrame) -> DataFrame:
+    """Latest known profile per company from the log plus a load's appended rows; ties on
+    ``fetched_at`` go to the load, then to the greater id or attempt id."""
+    log_rows = current_rows(snapshots.withColumn("_src", F.lit(0)), "log", "id")
+    load_rows = current_rows(appended.withColumn("_src", F.lit(1)), "load", "attempt_id")
+    return newest_current(log_rows.unionByName(load_rows)).drop("_src", "_tie")

@@ -98,17 +98,49 @@ def resume_load(spark: SparkSession, tables_dir: str, log_path: str, max_attempt
 
 
 def merge_current_profiles(spark: SparkSession, log_path: str, appended: DataFrame, current_path: str) -> DataFrame:
-    """Upsert the latest profile of each company into the current-state table.
-
-    The table at ``current_path`` is versioned by folder: each merge writes a complete new
-    version computed from the log (which already holds earlier loads) plus this load's
-    appended rows, and readers take the newest version. Merging the same sources again
-    reproduces the same content; a later load changes only companies with a newer row.
+    """Upsert this load's appended snapshots into the current-state table.
+
+    The table at ``current_path`` holds one row per company (its newest known profile,
+    with the tie keys that ordered it) in versioned folders; readers take the newest
+    version. The first merge starts from the newest row of every company in the log;
+    later merges start from the table itself. A company changes only when the load has a
+    newer row (ties go to the load, then to the greater id or attempt id). When nothing
+    changes no new version is written, so re-merging the same load leaves the table as it
+    was.
     """
-    merged = history.current_profiles(read_log(spark, log_path), appended)
-    version = f"{current_path.rstrip('/')}/version={uuid.uuid4().hex}"
+    current = _read_current(spark, current_path)
+    if current is None:
+        base = history.current_rows(read_log(spark, log_path).withColumn("_src", F.lit(0)), "log", "id")
+    else:
+        base = current
+    updates = history.current_rows(appended.withColumn("_src", F.lit(1)), "load", "attempt_id")
+    merged = history.newest_current(base.unionByName(updates)).checkpoint(eager=True)
+    if current is not None and merged.exceptAll(current).limit(1).count() == 0:
+        return current.drop("_src", "_tie")
+    version = f"{current_path.rstrip('/')}/version={_next_version(spark, current_path):012d}"
     merged.write.mode("errorifexists").parquet(version)
-    return spark.read.parquet(version)
+    return spark.read.parquet(version).drop("_src", "_tie")
+
+
+def _read_current(spark: SparkSession, current_path: str) -> DataFrame | None:
+    from pyspark.errors import AnalysisException
+
+    try:
+        table = spark.read.parquet(current_path)
+    except AnalysisException:
+        return None
+    newest = table.agg(F.max("version")).first()[0]
+    return table.filter(F.col("version") == newest).drop("version")
+
+
+def _next_version(spark: SparkSession, current_path: str) -> int:
+    from pyspark.errors import AnalysisException
+
+    try:
+        newest = spark.read.parquet(current_path).agg(F.max("version")).first()[0]
+    except AnalysisException:
+        return 1
+    return int(newest) + 1
 
 
 def write_attempt_audit(spark: SparkSession, tables_dir: str, out_dir: str, max_attempts: int = 5) -> DataFrame:

@@ -90,7 +90,15 @@ def test_current_profile_merge(spark, workdir):
     build_tables(spark, tables)
     log = f"{workdir}/log"
     seed_log(spark, spark.read.parquet(f"{tables}/profile_snapshots.parquet"), log)
+    # The first merge starts from the log, before this load's rows are appended.
+    target = f"{workdir}/current"
+    empty = spark.createDataFrame([], "company_number string, fetched_at timestamp, payload string, payload_hash string, attempt_id long")
+    jobs.merge_current_profiles(spark, log, empty, target)
     appended = jobs.append_load(spark, tables, log)
     current = {r.company_number: (r.company_status, r.source) for r in
-               jobs.merge_current_profiles(spark, log, appended, f"{workdir}/current").collect()}
+               jobs.merge_current_profiles(spark, log, appended, target).collect()}
     assert current == {"00000001": ("active", "log"), "00000002": ("dissolved", "load")}
+    versions = spark.read.parquet(target).select("version").distinct().count()
+    again = jobs.merge_current_profiles(spark, log, appended, target)
+    assert {r.company_number: (r.company_status, r.source) for r in again.collect()} == current
+    assert spark.read.parquet(target).select("version").distinct().count() == versions
