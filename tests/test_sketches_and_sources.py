@@ -52,8 +52,37 @@ def test_approximate_queries_meet_their_bounds(spark, scale):
         if n <= 0.005 * total:
             assert company not in reported
 
+    digests = defaultdict(set)
+    observed = Counter()
+    for row in model.table(folder, "profile_snapshots"):
+        ok, doc = model.loads(row["payload"])
+        digests[row["company_number"]].add(model.digest(doc) if ok else None)
+        observed[row["company_number"]] += 1
+    for row in model.snapshot_project(folder):
+        digests[row["company_number"]].add(row["payload_hash"])
+        observed[row["company_number"]] += 1
     for r in history.approx_versions_per_company_plan(spark, folder).collect():
-        assert r.observations >= 1 and r.versions_estimate >= 1
+        truth = len(digests[r.company_number] - {None})
+        assert r.observations == observed[r.company_number]
+        assert abs(r.versions_estimate - truth) <= (1 if truth < 20 else 0.05 * truth)
+
+
+def test_snapshot_history_for_given_keys(spark):
+    folder = data_dir("sf0.01")
+    snapshots = spark.read.parquet(f"{folder}/profile_snapshots.parquet")
+    from snapshot_ledger.operators.history import snapshot_history
+
+    some = [r.company_number for r in snapshots.select("company_number").distinct().limit(3).collect()]
+    by_list = snapshot_history(snapshots, some)
+    by_frame = snapshot_history(snapshots, spark.createDataFrame([(k,) for k in some], "company_number string"))
+    assert sorted(map(tuple, by_list.collect())) == sorted(map(tuple, by_frame.collect()))
+    ranks = defaultdict(list)
+    for r in by_list.collect():
+        ranks[r.company_number].append((r.fetched_at, r.id, r.version_rank))
+    assert set(ranks) == set(some)
+    for rows in ranks.values():
+        rows.sort(reverse=True)
+        assert [rank for _, _, rank in rows] == list(range(1, len(rows) + 1))
 
 
 def test_read_key_files(spark, workdir):
