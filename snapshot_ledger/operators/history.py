@@ -290,18 +290,22 @@ def load_status_changes(snapshots: DataFrame, projected: DataFrame, bucket_secon
     """Status changes over stored history plus every accepted fetch of a load before
     dedup (which shows reversions dedup hides): ``company_number, source, row_id,
     fetched_at, previous_status, status``."""
-    log_rows = snapshots.select(
-        "company_number", F.lit("log").alias("source"), F.lit(0).alias("_src"), F.col("id").alias("row_id"), "fetched_at", "payload"
+    stored = with_status(snapshots.select("company_number", "id", "fetched_at", "payload")).drop("payload")
+    accepted = with_status(projected.select("company_number", "attempt_id", "fetched_at", "payload")).drop("payload")
+    return status_changes_of(stored, accepted, bucket_seconds)
+
+
+def status_changes_of(stored: DataFrame, accepted: DataFrame, bucket_seconds: int = DAY_SECONDS) -> DataFrame:
+    """Status changes over stored rows (``company_number, id, fetched_at, status``) and
+    accepted fetches (``company_number, attempt_id, fetched_at, status``), ordered by
+    fetch time, then stored before fetched, then id."""
+    log_rows = stored.select(
+        "company_number", F.lit("log").alias("source"), F.lit(0).alias("_src"), F.col("id").alias("row_id"), "fetched_at", "status"
     )
-    load_rows = projected.select(
-        "company_number",
-        F.lit("load").alias("source"),
-        F.lit(1).alias("_src"),
-        F.col("attempt_id").alias("row_id"),
-        "fetched_at",
-        "payload",
+    load_rows = accepted.select(
+        "company_number", F.lit("load").alias("source"), F.lit(1).alias("_src"), F.col("attempt_id").alias("row_id"), "fetched_at", "status"
     )
-    obs = decoded_once(with_status(log_rows.unionByName(load_rows)).drop("payload"))
+    obs = decoded_once(log_rows.unionByName(load_rows))
     marked = previous_row(
         obs, COMPANY, ["fetched_at", "_src", "row_id"], ["status"], time_bucket(F.col("fetched_at"), bucket_seconds)
     )

@@ -36,9 +36,17 @@ def read_attempt_stream(spark: SparkSession, source_dir: str, files_per_trigger:
     return reader.parquet(source_dir)
 
 
-def read_clean(spark: SparkSession, clean_dir: str) -> DataFrame:
-    """The clean attempt table: one row per attempt seen so far."""
-    return spark.read.schema(FETCH_ATTEMPTS).parquet(clean_dir)
+def read_clean(spark: SparkSession, clean_dir: str, days: DataFrame | None = None) -> DataFrame:
+    """The clean attempt table: one row per attempt seen so far.
+
+    The table is partitioned by the UTC day of ``requested_at``; with ``days`` (a small
+    DataFrame of ``day`` values) only those partitions are read.
+    """
+    table = spark.read.parquet(clean_dir)
+    if days is not None:
+        wanted = [r[0] for r in days.select("day").distinct().collect()]
+        table = table.filter(F.col("day").isin(wanted))
+    return table.select(*FETCH_ATTEMPTS.fieldNames())
 
 
 def _write_epoch(df: DataFrame, out_dir: str, epoch: int) -> None:
@@ -59,8 +67,9 @@ def run_attempt_stream(
     stream = read_attempt_stream(spark, source_dir, files_per_trigger).dropDuplicates(["attempt_id"])
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        _write_epoch(batch, clean_dir, epoch)
-        new = spark.read.schema(FETCH_ATTEMPTS).parquet(f"{clean_dir.rstrip('/')}/epoch={epoch}")
+        by_day = batch.withColumn("day", F.to_date("requested_at"))
+        by_day.write.mode("overwrite").partitionBy("day").parquet(f"{clean_dir.rstrip('/')}/epoch={epoch}")
+        new = spark.read.parquet(f"{clean_dir.rstrip('/')}/epoch={epoch}")
         for callback in callbacks:
             callback(spark, new, epoch)
 
@@ -82,12 +91,15 @@ def write_changes(rows: DataFrame, touched: DataFrame, keys: Sequence[str], out_
     _write_epoch(marked.unionByName(tombstones, allowMissingColumns=True), out_dir, epoch)
 
 
-def latest_per_key(spark: SparkSession, out_dir: str, keys: Sequence[str]) -> DataFrame:
-    """Current rows of a changelog: for each key, the rows of its newest epoch."""
+def latest_per_key(spark: SparkSession, out_dir: str, keys: Sequence[str], tombstones: bool = True) -> DataFrame:
+    """Current rows of a changelog: for each key, the rows of its newest epoch (changelogs
+    written by :func:`write_changes` also drop retracted keys)."""
     log = spark.read.parquet(out_dir)
     newest = log.groupBy(*keys).agg(F.max("epoch").alias("_newest"))
-    current = log.join(newest, list(keys)).filter(F.col("epoch") == F.col("_newest"))
-    return current.filter(~F.col(TOMBSTONE)).drop("epoch", "_newest", TOMBSTONE)
+    current = log.join(newest, list(keys)).filter(F.col("epoch") == F.col("_newest")).drop("epoch", "_newest")
+    if tombstones:
+        current = current.filter(~F.col(TOMBSTONE)).drop(TOMBSTONE)
+    return current
 
 
 def attempt_log_dedup(spark: SparkSession, clean_dir: str) -> DataFrame:

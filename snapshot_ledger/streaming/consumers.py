@@ -1,8 +1,10 @@
-"""Incremental consumers of the attempt stream (see :mod:`attempts`).
+"""Incremental consumers of the attempt stream.
 
-Each consumer recomputes, per micro-batch, only the keys the new attempts touch, using
-the same batch operators as the batch queries, so once every line has arrived the
-streamed result equals the batch result however late or repeated the lines were.
+Two streams feed them: the clean attempt table (copies removed, partitioned by request
+day; :mod:`attempts`) and the per-request decision changelog (:mod:`decisions`). Each
+consumer handles one micro-batch by recomputing only what it touched, so once every
+line has arrived the streamed result equals the batch result, however late or repeated
+the lines were, and no micro-batch rescans the whole log.
 """
 
 from __future__ import annotations
@@ -12,23 +14,21 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapshot_ledger.operators import history, ingest
+from snapshot_ledger.operators import history
 from snapshot_ledger.operators.responses import REQUEST
 from snapshot_ledger.operators.snapshots import read_log, snapshot_append
 from snapshot_ledger.sources.key_files import key_list_scan
 from snapshot_ledger.streaming.attempts import latest_per_key, read_clean, write_changes
+from snapshot_ledger.streaming.decisions import current_decisions
 
 QUOTA_LIMIT = 600
 WINDOW = "300 seconds"
 
 
-def _distinct(clean: DataFrame) -> DataFrame:
-    return clean.dropDuplicates(["attempt_id"])
-
-
 @dataclass
 class QuotaMonitor:
-    """Five-minute per-key counts of distinct attempts (tumbling, epoch-aligned)."""
+    """Five-minute per-key counts of distinct attempts (tumbling, epoch-aligned); runs on
+    the clean-table stream and re-reads only the request days a micro-batch touched."""
 
     clean_dir: str
     out_dir: str
@@ -38,7 +38,8 @@ class QuotaMonitor:
     def __call__(self, spark: SparkSession, new: DataFrame, epoch: int) -> None:
         start = F.window("requested_at", WINDOW).start.alias("window_start")
         touched = new.select("api_key_id", start).distinct()
-        clean = read_clean(spark, self.clean_dir).select("attempt_id", "api_key_id", "requested_at", "http_status")
+        days = new.select(F.to_date("requested_at").alias("day")).distinct()
+        clean = read_clean(spark, self.clean_dir, days).select("attempt_id", "api_key_id", "requested_at", "http_status")
         rows = clean.select("*", start).join(touched, list(self.KEYS), "left_semi")
         status = F.col("http_status")
         counts = rows.groupBy(*self.KEYS).agg(
@@ -55,26 +56,34 @@ class QuotaMonitor:
         )
 
 
-def _outcomes_for(spark: SparkSession, clean_dir: str, key_lines: DataFrame, touched: DataFrame, on: list[str]):
-    keys = key_list_scan(key_lines).join(touched, on, "left_semi")
-    attempts = _distinct(read_clean(spark, clean_dir)).join(touched, on, "left_semi")
-    return keys, attempts
+def _summary(outcomes: DataFrame) -> DataFrame:
+    return outcomes.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("total"),
+        F.count_if(F.col("ok")).alias("succeeded"),
+        F.count_if(~F.col("outcome").isin("incomplete", "not_fetched")).alias("decided"),
+    ).select("batch_id", "total", "succeeded", (F.col("succeeded") == 0).alias("failed"), "decided")
+
+
+def _line_outcomes(key_lines: DataFrame, decided: DataFrame) -> DataFrame:
+    joined = key_list_scan(key_lines).join(decided.select(*REQUEST, "outcome"), REQUEST, "left")
+    outcome = F.coalesce(F.col("outcome"), F.lit("not_fetched"))
+    return joined.withColumn("outcome", outcome).withColumn("ok", outcome == "ok")
 
 
 @dataclass
 class BatchProgress:
-    """Running per-run totals: key lines, successes, decided lines and the verdict."""
+    """Running per-run totals (key lines, successes, decided lines, verdict); runs on the
+    decision stream and recomputes only the runs whose requests changed."""
 
-    clean_dir: str
+    decisions_dir: str
     key_lines: DataFrame
     out_dir: str
-    max_attempts: int = 5
 
-    def __call__(self, spark: SparkSession, new: DataFrame, epoch: int) -> None:
-        touched = new.select("batch_id").distinct()
-        keys, attempts = _outcomes_for(spark, self.clean_dir, self.key_lines, touched, ["batch_id"])
-        outcomes = ingest.ingest_outcomes(keys, attempts, self.max_attempts)
-        write_changes(_summary(outcomes), touched, ["batch_id"], self.out_dir, epoch)
+    def __call__(self, spark: SparkSession, changed: DataFrame, epoch: int) -> None:
+        touched = changed.select("batch_id").distinct()
+        lines = self.key_lines.join(touched, "batch_id", "left_semi")
+        decided = current_decisions(spark, self.decisions_dir).join(touched, "batch_id", "left_semi")
+        write_changes(_summary(_line_outcomes(lines, decided)), touched, ["batch_id"], self.out_dir, epoch)
 
     def result(self, spark: SparkSession) -> DataFrame:
         streamed = latest_per_key(spark, self.out_dir, ["batch_id"])
@@ -83,56 +92,41 @@ class BatchProgress:
         return streamed.select(*never_fetched.columns).unionByName(never_fetched)
 
 
-def _summary(outcomes: DataFrame) -> DataFrame:
-    return outcomes.groupBy("batch_id").agg(
-        F.count(F.lit(1)).alias("total"),
-        F.count_if(F.col("ok")).alias("succeeded"),
-        F.count_if(~F.col("outcome").isin("incomplete", "not_fetched")).alias("decided"),
-    ).select("batch_id", "total", "succeeded", (F.col("succeeded") == 0).alias("failed"), "decided")
-
-
 @dataclass
 class ProfileVersions:
-    """Per-request decisions as lines arrive, and the distinct versions they add.
+    """New distinct company versions as requests are decided.
 
-    The changelog holds, per request, its current outcome and, when ok, the digest,
-    fetch time and arrival of its deciding attempt. New versions are appended to the
-    snapshot log at ``log_path`` as they are decided (idempotently, by digest).
+    Runs on the decision stream. Decided versions not yet in the snapshot log are
+    appended with their bodies, read from the clean table's partitions of the days they
+    were requested; a version whose body has not reached the clean table yet stays owed
+    and is appended by a later micro-batch.
     """
 
-    clean_dir: str
+    decisions_dir: str
     key_lines: DataFrame
-    out_dir: str
+    clean_dir: str | None = None
     log_path: str | None = None
-    max_attempts: int = 5
 
-    def __call__(self, spark: SparkSession, new: DataFrame, epoch: int) -> None:
-        touched = new.select(*REQUEST).distinct()
-        keys, attempts = _outcomes_for(spark, self.clean_dir, self.key_lines, touched, list(REQUEST))
-        decided = ingest.request_outcomes(keys, attempts, self.max_attempts, keep_body=True)
-        arrival = attempts.select("attempt_id", "landed_at")
-        rows = decided.join(arrival, "attempt_id", "left").select(
-            *REQUEST,
-            "attempt_id",
-            "ok",
-            "payload_hash",
-            ingest.fetched_at().alias("fetched_at"),
-            "landed_at",
-            F.when(F.col("ok"), F.col("body")).alias("payload"),
+    def __call__(self, spark: SparkSession, changed: DataFrame, epoch: int) -> None:
+        if not (self.log_path and self.clean_dir):
+            return
+        listed = key_list_scan(self.key_lines).select(*REQUEST).distinct()
+        ok = current_decisions(spark, self.decisions_dir).filter(F.col("ok")).join(listed, REQUEST, "left_semi")
+        stored = read_log(spark, self.log_path).select("company_number", "payload_hash")
+        owed = ok.join(stored.filter(F.col("payload_hash").isNotNull()), ["company_number", "payload_hash"], "left_anti")
+        owed = owed.checkpoint(eager=True)
+        days = owed.select(F.to_date("requested_at").alias("day"))
+        bodies = read_clean(spark, self.clean_dir, days).select("attempt_id", F.col("body").alias("payload"))
+        projected = owed.join(bodies, "attempt_id").select(
+            *REQUEST, "attempt_id", "fetched_at", F.lit(200).alias("http_status"), "payload", "payload_hash"
         )
-        write_changes(rows, touched, REQUEST, self.out_dir, epoch)
-        if self.log_path:
-            fresh = spark.read.parquet(f"{self.out_dir.rstrip('/')}/epoch={epoch}").filter(F.col("ok"))
-            projected = fresh.select(*REQUEST, "attempt_id", "fetched_at", F.lit(200).alias("http_status"), "payload", "payload_hash")
-            snapshot_append(spark, projected, self.log_path)
-
-    def decisions(self, spark: SparkSession) -> DataFrame:
-        return latest_per_key(spark, self.out_dir, REQUEST)
+        snapshot_append(spark, projected, self.log_path)
 
     def result(self, spark: SparkSession, stored: DataFrame) -> DataFrame:
         """One row per new ``(company_number, payload_hash)``: the first ok request to
-        arrive, by ``(landed_at, attempt_id)``."""
-        ok = self.decisions(spark).filter(F.col("ok"))
+        arrive, by ``(landed_at, attempt_id)`` of its deciding attempt."""
+        listed = key_list_scan(self.key_lines).select(*REQUEST).distinct()
+        ok = current_decisions(spark, self.decisions_dir).filter(F.col("ok")).join(listed, REQUEST, "left_semi")
         known = stored.select("company_number", "payload_hash").filter(F.col("payload_hash").isNotNull())
         fresh = ok.join(known, ["company_number", "payload_hash"], "left_anti")
         pick = F.min_by(F.struct("fetched_at", "attempt_id", "batch_id"), F.struct("landed_at", "attempt_id"))
@@ -142,27 +136,29 @@ class ProfileVersions:
 
 @dataclass
 class StatusChanges:
-    """Status changes of accepted fetches against the stored history, per company,
-    recomputed whenever a company's accepted fetches change."""
+    """Status changes of accepted fetches against the stored history, recomputed per
+    company whenever one of its requests' decisions changes (late lines can reorder a
+    company's observations; its rows are then replaced, or retracted)."""
 
-    versions: ProfileVersions
+    decisions_dir: str
+    key_lines: DataFrame
     snapshots: DataFrame
     out_dir: str
 
-    def __call__(self, spark: SparkSession, new: DataFrame, epoch: int) -> None:
-        touched = new.select("company_number").distinct()
-        decisions = self.versions.decisions(spark).join(touched, "company_number", "left_semi")
-        projected = decisions.filter(F.col("ok")).select("company_number", "attempt_id", "fetched_at", "payload")
-        stored = self.snapshots.join(touched, "company_number", "left_semi")
-        changes = history.load_status_changes(stored, projected).filter(F.col("source") == "load")
+    def __call__(self, spark: SparkSession, changed: DataFrame, epoch: int) -> None:
+        touched = changed.select("company_number").distinct()
+        listed = key_list_scan(self.key_lines).select(*REQUEST).distinct()
+        decided = current_decisions(spark, self.decisions_dir).join(touched, "company_number", "left_semi")
+        accepted = decided.filter(F.col("ok")).join(listed, REQUEST, "left_semi").select(
+            "company_number", "attempt_id", "fetched_at", F.col("payload_status").alias("status")
+        )
+        stored = history.with_status(self.snapshots.join(touched, "company_number", "left_semi")).select(
+            "company_number", "id", "fetched_at", "status"
+        )
+        changes = history.status_changes_of(stored, accepted).filter(F.col("source") == "load")
         write_changes(changes, touched, ["company_number"], self.out_dir, epoch)
 
     def result(self, spark: SparkSession) -> DataFrame:
         return latest_per_key(spark, self.out_dir, ["company_number"]).select(
             "company_number", "row_id", "fetched_at", "previous_status", "status"
         )
-
-
-def current_log(spark: SparkSession, log_path: str) -> DataFrame:
-    """The snapshot log as the stream has kept it."""
-    return read_log(spark, log_path)
