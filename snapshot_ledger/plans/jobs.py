@@ -1,9 +1,10 @@
 """Jobs that write: the profile load into the snapshot log and the audit/report tables.
 
-Every job takes the landed-table folder and explicit output locations. Writes go through
-Spark's file commit protocol (a failed task is retried, a failed job leaves no partial
-output), and the snapshot-log append is idempotent, so a job killed at any point can
-simply be run again.
+Every job takes the landed-table folder and explicit output locations; report folders
+must not exist yet (nothing is overwritten or deleted). Writes go through Spark's file
+commit protocol (a failed task is retried, a failed job leaves no partial output), and
+the snapshot-log append is idempotent, so a job killed at any point can simply be run
+again with fresh report folders.
 """
 
 from __future__ import annotations
@@ -68,11 +69,11 @@ def profile_ingest_batch(
     lines = keys.join(decided.drop("body"), REQUEST, "left").withColumn(
         "outcome", F.coalesce("outcome", F.lit("not_fetched"))
     ).withColumn("ok", F.col("outcome") == "ok")
-    ingest.batch_summary(lines).write.mode("overwrite").parquet(f"{out_dir}/batch_summary")
+    ingest.batch_summary(lines).write.mode("errorifexists").parquet(f"{out_dir}/batch_summary")
     quarantine = decided.filter(F.col("outcome").isin(*QUARANTINED)).select(
         *REQUEST, "attempt_id", F.col("outcome").alias("reason"), "body"
     )
-    quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    quarantine.write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
     first_listing = lines.groupBy(*REQUEST).agg(F.min("line_no").alias("_first"))
     added = appended.select(*REQUEST, F.lit(True).alias("_added"))
     flagged = lines.join(first_listing, REQUEST).join(added, REQUEST, "left")
@@ -148,12 +149,12 @@ def write_attempt_audit(spark: SparkSession, tables_dir: str, out_dir: str, max_
     in-cooldown attempts; returns the audit rows as written."""
     attempts = load_attempts(spark, tables_dir, "api_key_id", "requested_at", "responded_at", "attempt_no", "http_status", "headers")
     audit = quota.attempt_audit(attempts, max_attempts)
-    audit.write.mode("overwrite").parquet(f"{out_dir}/attempt_audit")
+    audit.write.mode("errorifexists").parquet(f"{out_dir}/attempt_audit")
     written = spark.read.parquet(f"{out_dir}/attempt_audit")
     report = written.groupBy("api_key_id", F.to_date("requested_at").alias("day")).agg(
         F.count_if("over_quota").alias("over_quota"), F.count_if("in_cooldown").alias("in_cooldown")
     )
-    report.write.mode("overwrite").parquet(f"{out_dir}/audit_daily")
+    report.write.mode("errorifexists").parquet(f"{out_dir}/audit_daily")
     return written
 
 
@@ -163,17 +164,17 @@ def write_search_harvest(spark: SparkSession, tables_dir: str, out_dir: str) ->
     pages = read_table(spark, tables_dir, "search_pages")
     kept = search.page_cutoff_pages(pages)
     items = search.search_harvest(kept)
-    items.write.mode("overwrite").parquet(f"{out_dir}/search_items")
+    items.write.mode("errorifexists").parquet(f"{out_dir}/search_items")
     written = spark.read.parquet(f"{out_dir}/search_items")
-    search.search_gaps(search.search_progress(pages, kept)).write.mode("overwrite").parquet(f"{out_dir}/search_gaps")
-    written.filter(~F.col("valid")).write.mode("overwrite").parquet(f"{out_dir}/search_quarantine")
+    search.search_gaps(search.search_progress(pages, kept)).write.mode("errorifexists").parquet(f"{out_dir}/search_gaps")
+    written.filter(~F.col("valid")).write.mode("errorifexists").parquet(f"{out_dir}/search_quarantine")
     return written
 
 
 def write_refetch_key_list(spark: SparkSession, tables_dir: str, out_path: str) -> DataFrame:
     """Write the next key list as text, one key per line, and return its rows."""
     keys = ingest.refetch_key_list(ingest.ingest_outcomes(*outcome_inputs(spark, tables_dir))).checkpoint(eager=True)
-    keys.select("company_number").write.mode("overwrite").text(out_path)
+    keys.select("company_number").write.mode("errorifexists").text(out_path)
     return keys
 
 

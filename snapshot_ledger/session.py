@@ -50,9 +50,9 @@ def build_session(
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be set to storage every executor can reach. When it is unset
-    (a local session, as in tests) a private folder is created and registered, so that
-    ``DataFrame.checkpoint`` and job output have somewhere to go.
+    On a cluster this must be set to storage every executor can reach, and an unset value
+    is an error. Only a local session (as in tests) gets a private folder created and
+    registered, so that ``DataFrame.checkpoint`` and job output have somewhere to go.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -62,6 +62,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to storage that every executor can reach")
     local = tempfile.mkdtemp(prefix="snapshot-ledger-")
     log.warning("spark.checkpoint.dir is unset; using %s (local sessions only)", local)
     sc.setCheckpointDir(local)
@@ -72,3 +74,11 @@ def fresh_work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the shared checkpoint root for one job's output."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{purpose}-{uuid.uuid4().hex}"
+
+
+def committed(spark: SparkSession, path: str) -> bool:
+    """True when a Spark write to ``path`` has committed (its ``_SUCCESS`` marker exists)."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
+    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(marker))

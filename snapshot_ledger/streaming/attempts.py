@@ -20,6 +20,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapshot_ledger.session import committed
 from snapshot_ledger.sources.tables import FETCH_ATTEMPTS
 
 BatchCallback = Callable[[SparkSession, DataFrame, int], None]
@@ -49,8 +50,16 @@ def read_clean(spark: SparkSession, clean_dir: str, days: DataFrame | None = Non
     return table.select(*FETCH_ATTEMPTS.fieldNames())
 
 
-def _write_epoch(df: DataFrame, out_dir: str, epoch: int) -> None:
-    df.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/epoch={epoch}")
+def write_epoch(df: DataFrame, out_dir: str, epoch: int, partition_by: Sequence[str] = ()) -> str:
+    """Write one micro-batch's rows to ``<out_dir>/epoch=<id>`` exactly once.
+
+    A micro-batch replayed after a restart carries the same rows; if its folder already
+    committed it is kept as it is, otherwise it is written (nothing is ever deleted).
+    """
+    target = f"{out_dir.rstrip('/')}/epoch={epoch}"
+    if not committed(df.sparkSession, target):
+        df.write.mode("errorifexists").partitionBy(*partition_by).parquet(target)
+    return target
 
 
 def run_attempt_stream(
@@ -67,9 +76,8 @@ def run_attempt_stream(
     stream = read_attempt_stream(spark, source_dir, files_per_trigger).dropDuplicates(["attempt_id"])
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        by_day = batch.withColumn("day", F.to_date("requested_at"))
-        by_day.write.mode("overwrite").partitionBy("day").parquet(f"{clean_dir.rstrip('/')}/epoch={epoch}")
-        new = spark.read.parquet(f"{clean_dir.rstrip('/')}/epoch={epoch}")
+        target = write_epoch(batch.withColumn("day", F.to_date("requested_at")), clean_dir, epoch, ["day"])
+        new = spark.read.schema(FETCH_ATTEMPTS).parquet(target).select(*FETCH_ATTEMPTS.fieldNames())
         for callback in callbacks:
             callback(spark, new, epoch)
 
@@ -88,7 +96,7 @@ def write_changes(rows: DataFrame, touched: DataFrame, keys: Sequence[str], out_
     empty = touched.select(*keys).distinct().join(present, list(keys), "left_anti")
     marked = rows.withColumn(TOMBSTONE, F.lit(False))
     tombstones = empty.withColumn(TOMBSTONE, F.lit(True))
-    _write_epoch(marked.unionByName(tombstones, allowMissingColumns=True), out_dir, epoch)
+    write_epoch(marked.unionByName(tombstones, allowMissingColumns=True), out_dir, epoch)
 
 
 def latest_per_key(spark: SparkSession, out_dir: str, keys: Sequence[str], tombstones: bool = True) -> DataFrame:

@@ -17,16 +17,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapshot_ledger.functions.json_text import inspect_json
+from snapshot_ledger.functions.columns import json_string
+from snapshot_ledger.functions.json_text import inspect_json, variant_of
 from snapshot_ledger.operators.documents import profile_violations
 from snapshot_ledger.operators.ingest import _error, _outcome, fetched_at
 from snapshot_ledger.operators.responses import DEFAULT_MAX_ATTEMPTS, REQUEST, status_class
-from snapshot_ledger.functions.columns import json_string
-from snapshot_ledger.functions.json_text import variant_of
-from snapshot_ledger.streaming.attempts import latest_per_key, read_attempt_stream
+from snapshot_ledger.streaming.attempts import latest_per_key, read_attempt_stream, write_epoch
 
 DecisionCallback = Callable[[SparkSession, DataFrame, int], None]
 
@@ -122,8 +121,7 @@ def run_decision_stream(
 
     def handle(batch: DataFrame, epoch: int) -> None:
         changed = decisions(batch, max_attempts)
-        changed.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/epoch={epoch}")
-        written = spark.read.parquet(f"{out_dir.rstrip('/')}/epoch={epoch}")
+        written = spark.read.schema(changed.schema).parquet(write_epoch(changed, out_dir, epoch))
         for callback in callbacks:
             callback(spark, written, epoch)
 
@@ -138,7 +136,3 @@ def run_decision_stream(
 def current_decisions(spark: SparkSession, out_dir: str) -> DataFrame:
     """The newest decision of every request seen so far."""
     return latest_per_key(spark, out_dir, REQUEST, tombstones=False)
-
-
-def decision_columns() -> list[Column]:
-    return [F.col(c) for c in ("attempt_id", "outcome", "ok", "payload_hash", "fetched_at", "landed_at")]
