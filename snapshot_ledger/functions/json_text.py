@@ -43,11 +43,12 @@ _INT_LIMIT = 10**38
 
 
 def _navigable(value):
-    """Copy of a parsed value that Spark's strict parser accepts, compared by value.
+    """Copy of a parsed value that Spark's strict parser accepts.
 
-    Whole floats become integers (so ``1.0`` and ``1`` read alike), integers beyond the
-    38-digit decimal range become floats, and non-finite floats keep the number type as
-    the largest finite double of their sign.
+    Non-finite floats keep the number type as the largest finite double of their sign,
+    and integers beyond the 38-digit decimal range become floats. Whole floats stay
+    floats (``5.0`` is read by Spark as a decimal, so it is not taken for a JSON integer,
+    while its JSON text still compares equal to ``5``).
     """
     if isinstance(value, bool) or value is None or isinstance(value, str):
         return value
@@ -63,8 +64,6 @@ def _navigable(value):
             return _LARGEST
         if math.isinf(value):
             return _LARGEST if value > 0 else -_LARGEST
-        if value.is_integer() and abs(value) < 1e18:
-            return int(value)
         return value
     if isinstance(value, dict):
         return {key: _navigable(item) for key, item in value.items()}
@@ -94,22 +93,15 @@ def inspect_text(text: str | None) -> tuple:
     """(parsed, json_type, top_keys, digest, doc) for one body, as the loader would read it."""
     if text is None:
         return (False, None, None, None, None)
-    floats = []
-
-    def seen_float(literal: str) -> float:
-        floats.append(literal)
-        return float(literal)
-
     try:
-        value = json.loads(text, parse_float=seen_float, parse_constant=seen_float)
+        value = json.loads(text)
     except (ValueError, RecursionError):
         return (False, None, None, None, None)
     digest = hashlib.sha256(canonical_text(value).encode("utf-8")).hexdigest()
-    # Only documents holding non-integer number literals need the by-value rewrite.
-    navigable = _navigable(value) if floats else value
     try:
-        doc = json.dumps(navigable, separators=(",", ":"), allow_nan=False)
+        doc = json.dumps(value, separators=(",", ":"), allow_nan=False)
     except ValueError:
+        # NaN or Infinity somewhere in the document.
         doc = json.dumps(_navigable(value), separators=(",", ":"), allow_nan=False)
     top_keys = len(value) if isinstance(value, dict) else None
     return (True, _json_type(value), top_keys, digest, doc)
@@ -134,8 +126,8 @@ def inspect_json(body: Column) -> Column:
     """Struct ``(parsed, json_type, top_keys, digest, doc)`` for a body column.
 
     ``parsed`` is false for NULL and for text the loader rejects; ``digest`` is the
-    lowercase SHA-256 of the canonical text; ``doc`` is the parsed value as strict,
-    key-sorted JSON for ``parse_json``.
+    lowercase SHA-256 of the canonical text; ``doc`` is the parsed value as strict JSON for
+    ``parse_json`` (repeated keys resolved, non-finite numbers replaced).
     """
     return _INSPECT(body)
 

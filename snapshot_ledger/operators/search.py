@@ -37,7 +37,9 @@ def counted_pages(pages: DataFrame) -> DataFrame:
     staged = first.withColumn("_doc", doc)
     items = F.try_variant_get(F.col("_doc"), "$.items", "array<variant>")
     total_kind = F.schema_of_variant(F.try_variant_get(F.col("_doc"), "$.total_results", "variant"))
-    is_integer = total_kind.isin(*_INTEGER_KINDS) | total_kind.rlike(r"^DECIMAL\([0-9]+,0\)$")
+    # Integer literals parse to the integer kinds; any literal with a fraction or an
+    # exponent (5.0, 1e2) parses to a decimal or double and is not a JSON integer.
+    is_integer = total_kind.isin(*_INTEGER_KINDS)
     return staged.select(
         *PAGE,
         *cols,

@@ -316,3 +316,14 @@ def test_native_digest_is_key_order_free(spark):
     rows = [attempt(1, body='{"b": 1, "a": [1, 2]}'), attempt(2, body='{"a":[1,2],"b":1}'), attempt(3, body="[1]")]
     got = {r.attempt_id: r.payload_hash for r in documents.payload_hash(attempts_df(spark, rows), mode="native").collect()}
     assert set(got) == {1, 2} and got[1] == got[2]
+
+
+def test_whole_float_total_is_not_an_integer(spark):
+    # Made-up pages: a total written as 5.0 is not a JSON integer, so it cannot stop paging.
+    pages = spark.createDataFrame(
+        [(9, "q", 0, 2, at(0), json.dumps({"items": [{"company_number": "1", "title": "T"}] * 2}).replace("]}", '], "total_results": 2.0}')),
+         (9, "q", 2, 2, at(1), json.dumps({"items": []}))],
+        SEARCH_PAGES,
+    )
+    got = sorted((r.start_index, r.total_results, r.is_last) for r in search.page_cutoff(pages).collect())
+    assert got == [(0, None, False), (2, None, True)]
