@@ -1,10 +1,11 @@
 """Persons with significant control (PSC): current statements, verification, ownership graph.
 
 Corporate PSC statements form a directed graph ``company -> owner``. Reachability reads
-(exposure, ultimate owners, cycles) are iterative joins to a fixpoint: each round is one
-join of the edge table with the current labels plus an aggregation, checkpointed so the
-lineage stays one round deep. Rounds are bounded by the longest shortest path, which is
-short for real ownership chains, and each round's work is proportional to the edges.
+are breadth-first searches in rounds of joins: exposure and ultimate owners extend only
+the frontier found in the previous round (semi-naive evaluation), cycles use colouring
+with a trim of acyclic nodes. Every round is checkpointed so the lineage stays one round
+deep; rounds are bounded by the longest shortest path, which is short for real
+ownership chains.
 """
 
 from __future__ import annotations
@@ -108,50 +109,73 @@ def _fixpoint(step, start: DataFrame) -> DataFrame:
 def ownership_chain_exposure(records: DataFrame, edges: DataFrame, direct: DataFrame) -> DataFrame:
     """Whether each company, or any owner reachable from it, has an unverified PSC, with
     the fewest edges to the nearest such company and that company (smallest number on
-    ties). Labels ``(distance, via)`` relax along edges until no label improves."""
-    checkpoint_root(records.sparkSession)
-    nodes = records.select("company_number").distinct()
-    exposed = direct.filter(F.col("unverified") > 0).select(
-        "company_number", F.struct(F.lit(0).alias("distance"), F.col("company_number").alias("via")).alias("best")
-    )
-    links = edges.select("company_number", "owner_key")
+    ties).
 
-    def relax(labels: DataFrame) -> DataFrame:
-        through = links.join(labels.withColumnRenamed("company_number", "owner_key"), "owner_key").select(
-            "company_number",
-            F.struct((F.col("best.distance") + 1).alias("distance"), F.col("best.via").alias("via")).alias("best"),
+    A breadth-first search from every directly exposed company backwards along the
+    edges: round ``d`` extends only the companies first reached in round ``d - 1``, each
+    newly reached company keeps the smallest ``via`` offered to it in that round, and
+    companies reached earlier are removed by an anti-join. Each round's work is
+    proportional to the edges leaving the frontier, not to all labels.
+    """
+    spark = records.sparkSession
+    checkpoint_root(spark)
+    nodes = records.select("company_number").distinct()
+    links = edges.select("company_number", "owner_key").checkpoint(eager=True)
+    frontier = direct.filter(F.col("unverified") > 0).select(
+        "company_number", F.lit(0).alias("distance"), F.col("company_number").alias("via")
+    ).checkpoint(eager=True)
+    found = [frontier]
+    seen = frontier.select("company_number")
+    distance = 0
+    while frontier.limit(1).count() > 0:
+        distance += 1
+        offered = links.join(frontier.select(F.col("company_number").alias("owner_key"), "via"), "owner_key")
+        reached = offered.groupBy("company_number").agg(F.min("via").alias("via"))
+        frontier = (
+            reached.join(seen, "company_number", "left_anti")
+            .select("company_number", F.lit(distance).alias("distance"), "via")
+            .checkpoint(eager=True)
         )
-        return labels.unionByName(through).groupBy("company_number").agg(F.min("best").alias("best"))
-
-    labels = _fixpoint(relax, exposed)
+        found.append(frontier)
+        seen = seen.unionByName(frontier.select("company_number")).checkpoint(eager=True)
+    labels = found[0]
+    for more in found[1:]:
+        labels = labels.unionByName(more)
     joined = nodes.join(labels, "company_number", "left")
     return joined.select(
         "company_number",
-        F.col("best").isNotNull().alias("exposed"),
-        F.col("best.distance").cast("int").alias("distance"),
-        F.col("best.via").alias("exposed_via"),
+        F.col("distance").isNotNull().alias("exposed"),
+        F.col("distance").cast("int").alias("distance"),
+        F.col("via").alias("exposed_via"),
     )
 
 
 def ultimate_owners(edges: DataFrame) -> DataFrame:
     """Top-of-chain owners reachable from each owned company with the fewest edges:
     ``company_number, ultimate_owner, depth``. Owners without an outgoing edge
-    (including unknown and foreign numbers) are ultimate; the pairs grow by one edge per
-    round until no pair is new or shorter."""
+    (including unknown and foreign numbers) are ultimate.
+
+    A breadth-first search outwards from the ultimate owners: round ``d`` extends only
+    the pairs first found in round ``d - 1`` by one edge and drops pairs already found
+    (whose depth is smaller), so the rounds stop once no new pair appears.
+    """
     checkpoint_root(edges.sparkSession)
-    links = edges.select("company_number", "owner_key").distinct()
+    links = edges.select("company_number", "owner_key").distinct().checkpoint(eager=True)
     has_out = links.select(F.col("company_number").alias("owner_key")).distinct()
-    tops = links.join(has_out, "owner_key", "left_anti").select(
+    frontier = links.join(has_out, "owner_key", "left_anti").select(
         "company_number", F.col("owner_key").alias("ultimate_owner"), F.lit(1).alias("depth")
-    )
-
-    def extend(pairs: DataFrame) -> DataFrame:
-        further = links.join(pairs.withColumnRenamed("company_number", "owner_key"), "owner_key").select(
-            "company_number", "ultimate_owner", (F.col("depth") + 1).alias("depth")
-        )
-        return pairs.unionByName(further).groupBy("company_number", "ultimate_owner").agg(F.min("depth").alias("depth"))
-
-    return _fixpoint(extend, tops).select("company_number", "ultimate_owner", F.col("depth").cast("int"))
+    ).checkpoint(eager=True)
+    found = frontier
+    depth = 1
+    while frontier.limit(1).count() > 0:
+        depth += 1
+        further = links.join(frontier.withColumnRenamed("company_number", "owner_key"), "owner_key").select(
+            "company_number", "ultimate_owner"
+        ).distinct()
+        fresh = further.join(found.select("company_number", "ultimate_owner"), ["company_number", "ultimate_owner"], "left_anti")
+        frontier = fresh.withColumn("depth", F.lit(depth)).checkpoint(eager=True)
+        found = found.unionByName(frontier).checkpoint(eager=True)
+    return found.select("company_number", "ultimate_owner", F.col("depth").cast("int"))
 
 
 def _live(links: DataFrame, nodes: DataFrame) -> DataFrame:
