@@ -50,7 +50,12 @@ def snapshot_dedup(candidates: DataFrame, existing: DataFrame) -> DataFrame:
         .select("_r.*")
     )
     stored = existing.select("company_number", "payload_hash").filter(F.col("payload_hash").isNotNull())
-    return first.join(stored, ["company_number", "payload_hash"], "left_anti").select(*cols)
+    # Only stored rows of companies in this load can match. The semi-join on the load's
+    # companies is broadcast by the planner when that set is small (a typical load against
+    # a long history), so the rest of the log is dropped before any shuffle.
+    companies = first.select("company_number").distinct()
+    relevant = stored.join(companies, "company_number", "left_semi")
+    return first.join(relevant, ["company_number", "payload_hash"], "left_anti").select(*cols)
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
