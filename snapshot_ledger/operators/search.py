@@ -25,8 +25,9 @@ _INTEGER_KINDS = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 def counted_pages(pages: DataFrame) -> DataFrame:
     """One copy per ``(search_id, start_index)``: the earliest fetched, ties to the smaller
-    body text. Adds ``item_count`` (elements of an ``items`` array, else 0) and ``total``
-    (``total_results`` when a JSON integer)."""
+    body text, decoded once: ``items`` (the VARIANT elements of an ``items`` array),
+    ``item_count`` (their number, else 0) and ``total`` (``total_results`` when a JSON
+    integer). The raw body is not carried further."""
     cols = ["query", "page_size", "fetched_at", "body"]
     first = (
         pages.groupBy(*PAGE)
@@ -42,7 +43,9 @@ def counted_pages(pages: DataFrame) -> DataFrame:
     is_integer = total_kind.isin(*_INTEGER_KINDS)
     return staged.select(
         *PAGE,
-        *cols,
+        "query",
+        "page_size",
+        "fetched_at",
         items.alias("items"),
         F.coalesce(F.size(items), F.lit(0)).cast("int").alias("item_count"),
         F.when(is_integer, F.try_variant_get(F.col("_doc"), "$.total_results", "bigint")).alias("total"),
