@@ -35,13 +35,14 @@ LOG_COLUMNS = [f.name for f in LOG_SCHEMA.fields]
 _READ_SCHEMA = T.StructType([T.StructField(f.name, f.dataType, True) for f in LOG_SCHEMA.fields])
 
 
-def snapshot_dedup(candidates: DataFrame, existing: DataFrame) -> DataFrame:
+def snapshot_dedup(candidates: DataFrame, existing: DataFrame, scope: DataFrame | None = None) -> DataFrame:
     """New distinct versions: the first candidate per ``(company_number, payload_hash)`` by
     ``(fetched_at, attempt_id)``, minus pairs the log already holds with a non-null hash.
 
     The first-per-pair pick is an aggregation, so repeated identical fetches of a hot
     company collapse map-side before the shuffle. Only key and digest are read from the
     log. A NULL stored digest never matches (plain equality, not null-safe).
+    ``scope``, when given, limits the stored side to those companies before the join.
     """
     cols = candidates.columns
     first = (
@@ -50,12 +51,13 @@ def snapshot_dedup(candidates: DataFrame, existing: DataFrame) -> DataFrame:
         .select("_r.*")
     )
     stored = existing.select("company_number", "payload_hash").filter(F.col("payload_hash").isNotNull())
-    # Only stored rows of companies in this load can match. The semi-join on the load's
-    # companies is broadcast by the planner when that set is small (a typical load against
-    # a long history), so the rest of the log is dropped before any shuffle.
-    companies = first.select("company_number").distinct()
-    relevant = stored.join(companies, "company_number", "left_semi")
-    return first.join(relevant, ["company_number", "payload_hash"], "left_anti").select(*cols)
+    if scope is not None:
+        # Only stored rows of companies in this load can match. ``scope`` (any superset of
+        # the candidates' companies, such as the load's key lines) is semi-joined first and
+        # broadcast by the planner when small, so the rest of the log is dropped before any
+        # shuffle.
+        stored = stored.join(scope.select("company_number").distinct(), "company_number", "left_semi")
+    return first.join(stored, ["company_number", "payload_hash"], "left_anti").select(*cols)
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
@@ -109,7 +111,9 @@ def _require_not_null(df: DataFrame) -> DataFrame:
     return df.select(*checked)
 
 
-def snapshot_append(spark: SparkSession, rows: DataFrame, path: str, load_id: str | None = None) -> DataFrame:
+def snapshot_append(
+    spark: SparkSession, rows: DataFrame, path: str, load_id: str | None = None, scope: DataFrame | None = None
+) -> DataFrame:
     """Append new distinct snapshots to the log at ``path`` and return the appended rows.
 
     ``rows`` are projected candidates (``company_number, fetched_at, http_status, payload,
@@ -124,7 +128,7 @@ def snapshot_append(spark: SparkSession, rows: DataFrame, path: str, load_id: st
     checkpoint_root(spark)
     snapshot_schema_ensure(spark, path)
     existing = read_log(spark, path)
-    new = snapshot_dedup(rows, existing)
+    new = snapshot_dedup(rows, existing, scope)
     top = existing.agg(F.max("id")).first()[0]
     base = 0 if top is None else int(top)
     with_ids = new.withColumn("id", F.lit(base + 1) + F.monotonically_increasing_id())

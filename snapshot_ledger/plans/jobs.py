@@ -44,7 +44,7 @@ def append_load(
     keys, all_attempts = outcome_inputs(spark, tables_dir)
     seen = all_attempts if attempts is None else attempts
     projected = ingest.snapshot_project(keys, seen, max_attempts)
-    return snapshot_append(spark, projected, log_path)
+    return snapshot_append(spark, projected, log_path, scope=keys)
 
 
 def profile_ingest_batch(
@@ -64,7 +64,7 @@ def profile_ingest_batch(
     decided = ingest.request_outcomes(keys, attempts, max_attempts, keep_body=True)
     decided = decided.withColumn("body", F.when(F.col("outcome").isin("ok", *QUARANTINED), F.col("body")))
     decided = decided.checkpoint(eager=True)
-    appended = snapshot_append(spark, _projection(decided), log_path)
+    appended = snapshot_append(spark, _projection(decided), log_path, scope=keys)
     lines = keys.join(decided.drop("body"), REQUEST, "left").withColumn(
         "outcome", F.coalesce("outcome", F.lit("not_fetched"))
     ).withColumn("ok", F.col("outcome") == "ok")

@@ -129,9 +129,10 @@ def snapshot_dedup_plan(spark: SparkSession, tables_dir: str, max_attempts: int
     """New distinct versions of this load against the whole stored log."""
     from snapshot_ledger.operators.snapshots import snapshot_dedup
 
-    projected = ingest.snapshot_project(*outcome_inputs(spark, tables_dir), max_attempts)
+    keys, attempts = outcome_inputs(spark, tables_dir)
+    projected = ingest.snapshot_project(keys, attempts, max_attempts)
     stored = read_table(spark, tables_dir, "profile_snapshots")
-    return snapshot_dedup(projected, stored)
+    return snapshot_dedup(projected, stored, scope=keys)
 
 
 def load_version_counts_plan(spark: SparkSession, tables_dir: str, max_attempts: int = 5) -> DataFrame:
