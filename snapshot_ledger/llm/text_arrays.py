@@ -20,6 +20,7 @@ from snapshot_ledger.session import fresh_work_dir
 
 # Texts handled together hold about this many bytes; one longer text is handled alone.
 SLICE_BYTES = 1 << 20
+SLICE_ROWS = 1 << 14
 
 # Words are maximal runs of bytes other than space, tab, line feed, vertical tab, form
 # feed and carriage return.
@@ -117,7 +118,7 @@ def slices(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBa
         if not batch.num_rows:
             continue
         size = pc.fill_null(pc.binary_length(batch[text]), 0).to_numpy(zero_copy_only=False)
-        group = np.cumsum(size, dtype=np.int64) // SLICE_BYTES
+        group = np.cumsum(size, dtype=np.int64) // SLICE_BYTES + np.arange(len(size)) // SLICE_ROWS
         cuts = [0, *(np.flatnonzero(np.diff(group)) + 1), batch.num_rows]
         for start, end in zip(cuts, cuts[1:]):
             yield batch.slice(start, end - start)
