@@ -36,8 +36,9 @@ FREQUENT_SHINGLES = 200_000
 # Shingles are counted over stretches of about this many; the rest of the count drops
 # shingles that a stretch holds fewer than FREQUENT_LOCALLY times.
 COUNTED_TOGETHER = 4_000_000
-FREQUENT_LOCALLY = 4
+FREQUENT_LOCALLY = 2
 
+OTHER = ["other_place", "other_node", "other_size"]
 SKETCH = "doc_id long, n_shingles long, content long, family long, prefix array<long>"
 
 
@@ -149,8 +150,25 @@ def sketch(docs: DataFrame, length: int, percent: int, frequent: np.ndarray) ->
     return docs.select("doc_id", "text").mapInArrow(read, SKETCH)
 
 
-def shingle_sets(docs: DataFrame, ids: DataFrame, length: int) -> DataFrame:
-    """All shingles of the given documents (``ids``: node), one array each."""
+def reaches(overlap: Column, a: Column, b: Column, percent: int) -> Column:
+    """Whether sets of sizes a and b with this overlap reach the similarity."""
+    return overlap * (100 + percent) >= (a + b) * percent
+
+
+def promising(pairs: DataFrame, met: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that can reach the similarity, judged by their prefixes.
+
+    ``met`` has each set's shared prefix shingles. Two sets have at most these in common
+    and, beyond the prefixes, what is left of the larger one.
+    """
+    left, right = (met.select(*[F.col(c).alias(f"{side}_{c}") for c in ("node", "family", "size", "tokens")]).withColumnRenamed(f"{side}_node", side) for side in "ab")
+    rest = F.ceil(F.greatest("a_size", "b_size") * percent / 100) - 1
+    possible = reaches(F.size(F.array_intersect("a_tokens", "b_tokens")) + rest, F.col("a_size"), F.col("b_size"), percent)
+    return pairs.join(left, "a").join(right, "b").filter((F.col("a_family") == F.col("b_family")) | possible).select("a", "b")
+
+
+def verified(pairs: DataFrame, docs: DataFrame, length: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of documents whose shingle sets reach the similarity."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -158,20 +176,32 @@ def shingle_sets(docs: DataFrame, ids: DataFrame, length: int) -> DataFrame:
             lists = pa.ListArray.from_arrays(pa.array(sets.offsets.astype(np.int32)), signed(sets.token))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], lists], ["node", "shingles"])
 
-    chosen = docs.select("doc_id", "text").join(ids.withColumnRenamed("node", "doc_id"), "doc_id", "left_semi")
-    return chosen.mapInArrow(read, "node long, shingles array<long>")
-
+    pairs = stored(pairs, "candidate-pairs")
+    ids = stored(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "verified-ids")
+    chosen = docs.select("doc_id", "text").join(ids, "doc_id", "left_semi")
+    sets = stored(chosen.mapInArrow(read, "node long, shingles array<long>"), "verified-sets")
+    left, right = sets.toDF("a", "a_set"), sets.toDF("b", "b_set")
+    overlap = F.size(F.array_intersect("a_set", "b_set"))
+    near = pairs.join(left, "a").join(right, "b").filter(reaches(overlap, F.size("a_set"), F.size("b_set"), percent))
+    return stored(near.select("a", "b"), "verified-links")
 
-def reaches(overlap: Column, a: Column, b: Column, percent: int) -> Column:
-    """Whether sets of sizes a and b with this overlap reach the similarity."""
-    return overlap * (100 + percent) >= (a + b) * percent
 
+def candidates(some: DataFrame, others: DataFrame, percent: int, condition: Column | None = None) -> DataFrame:
+    """Pairs (a, b) that meet in a bucket and can reach the similarity.
 
-def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose shingle sets reach the similarity."""
-    left, right = sets.toDF("a", "a_set"), sets.toDF("b", "b_set")
-    overlap = F.size(F.array_intersect("a_set", "b_set"))
-    return pairs.join(left, "a").join(right, "b").filter(reaches(overlap, F.size("a_set"), F.size("b_set"), percent)).select("a", "b")
+    Sets whose first common shingle stands at places i and j share at most the shingles
+    from there on, which rules out most pairs of a bucket without reading their texts.
+    """
+    room = F.least(F.col("n_shingles") - F.col("place"), F.col("other_size") - F.col("other_place"))
+    possible = (F.col("node") != F.col("other_node")) & reaches(room, F.col("n_shingles"), F.col("other_size"), percent)
+    if condition is not None:
+        possible = possible & condition
+    return (
+        some.join(others, "token")
+        .filter(possible)
+        .select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"))
+        .distinct()
+    )
 
 
 def near_duplicates(docs: DataFrame, length: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -199,36 +229,25 @@ def near_duplicates(docs: DataFrame, length: int = SHINGLE_WORDS, percent: int =
         .distinct()
     )
     alone = sets.groupBy("family").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select(F.col("family").alias("token"), "family", F.lit(0).alias("place"))
-    buckets = stored(met.unionByName(alone).join(sets.select("family", "node", "n_shingles"), "family").select("token", "place", "node", "n_shingles"), "buckets")
+    buckets = stored(met.unionByName(alone).join(sets.select("family", "node", "n_shingles"), "family"), "buckets")
+    shared = stored(
+        buckets.groupBy("node", "family", F.col("n_shingles").alias("size")).agg(F.collect_list("token").alias("tokens")), "shared-shingles"
+    )
+    buckets = buckets.drop("family")
 
     leaders = stored(
-        buckets.groupBy("token").agg(F.min(F.struct("place", "node", "n_shingles")).alias("l")).select("token", F.col("l.node").alias("leader"), F.col("l.n_shingles").alias("leader_size")),
+        buckets.groupBy("token").agg(F.min(F.struct("place", "node", "n_shingles")).alias("leader")).select("token", "leader.*").toDF("token", *OTHER),
         "bucket-leaders",
     )
-    fits = reaches(F.least("n_shingles", "leader_size"), F.col("n_shingles"), F.col("leader_size"), percent)
-    first = stored(
-        buckets.join(leaders, "token").filter(F.col("node") != F.col("leader")).filter(fits).select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct(),
-        "leader-pairs",
-    )
-    members = stored(shingle_sets(docs, buckets.select("node").distinct(), length), "verified-sets")
-    links = stored(verified(first, members, percent), "leader-links")
+    links = verified(promising(candidates(buckets, leaders, percent), shared, percent), docs, length, percent)
     joined = components(links)
 
-    placed = stored(
-        buckets.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node")), "placed-buckets"
-    )
-    heads = leaders.join(joined.withColumnRenamed("node", "leader"), "leader", "left").select("token", F.coalesce("component", "leader").alias("head"))
+    placed = stored(buckets.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node")), "placed-buckets")
+    heads = leaders.join(joined.toDF("other_node", "head"), "other_node", "left").select("token", F.coalesce("head", "other_node").alias("head"))
     outside = placed.join(heads, "token").filter("component <> head").drop("head")
-    other = placed.select("token", *[F.col(c).alias(f"other_{c}") for c in ("place", "node", "n_shingles", "component")])
-    room = F.least(F.col("n_shingles") - F.col("place"), F.col("other_n_shingles") - F.col("other_place"))
-    rest = (
-        outside.join(other, "token")
-        .filter("component <> other_component")
-        .filter(reaches(room, F.col("n_shingles"), F.col("other_n_shingles"), percent))
-        .select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"))
-        .distinct()
-    )
-    more = verified(rest, members, percent)
+    others = placed.select("token", "place", "node", "n_shingles", "component").toDF("token", *OTHER, "other_component")
+    rest = candidates(outside, others, percent, F.col("component") != F.col("other_component"))
+    more = verified(promising(rest, shared, percent), docs, length, percent)
     final = components(links.unionByName(more))
 
     classes = sets.join(final, "node", "left").select("family", "content", "n_shingles", F.coalesce("component", "node").alias("component_id"))
