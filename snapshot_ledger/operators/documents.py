@@ -26,19 +26,13 @@ SEARCH_REQUIRED = ["company_number", "title"]
 SEARCH_OPTIONAL = ["company_status", "company_type"]
 
 
-def spread_for_python(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's default parallelism when it has fewer
-    partitions (a small input in one file split), so CPU-bound Python work is not left to
-    one task. Large inputs already have more splits than cores and pass through unchanged."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def with_decoded(df: DataFrame, body: str = "body", out: str = "json") -> DataFrame:
-    """Add the struct ``out`` = (parsed, json_type, top_keys, digest, doc) for ``body``."""
-    return spread_for_python(df).withColumn(out, inspect_json(F.col(body)))
+    """Add the struct ``out`` = (parsed, json_type, top_keys, digest, doc) for ``body``.
+
+    Decoding runs in the tasks that read the bodies; ``spark.sql.files.maxPartitionBytes``
+    sets how finely files are split over them.
+    """
+    return df.withColumn(out, inspect_json(F.col(body)))
 
 
 def payload_decode(attempts: DataFrame) -> DataFrame:

@@ -23,10 +23,8 @@ def time_bucket(ts: Column, bucket_seconds: int = DAY_SECONDS) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(bucket_seconds * 1_000_000)).cast("long")
 
 
-def _frame(window, before: bool, include_current: bool):
-    if before:
-        return window.rowsBetween(Window.unboundedPreceding, Window.currentRow if include_current else -1)
-    return window.rowsBetween(Window.currentRow if include_current else 1, Window.unboundedFollowing)
+def _up_to(window, include_current: bool):
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow if include_current else -1)
 
 
 def carry(
@@ -37,19 +35,18 @@ def carry(
     value: Column,
     out: str,
     how: str = "max",
-    before: bool = True,
     include_current: bool = False,
 ) -> DataFrame:
-    """Add ``out``: the max (or min) of ``value`` over the key's rows before (or after) each
-    row in ``order``, ``bucket`` being non-decreasing in that order."""
+    """Add ``out``: the max (or min) of ``value`` over the key's rows before each row in
+    ``order``, ``bucket`` being non-decreasing in that order."""
     agg = F.max if how == "max" else F.min
     pick = F.greatest if how == "max" else F.least
     staged = df.withColumn("_bkt", bucket).withColumn("_val", value)
     local = Window.partitionBy(*keys, "_bkt").orderBy(*order)
-    staged = staged.withColumn("_local", agg("_val").over(_frame(local, before, include_current)))
+    staged = staged.withColumn("_local", agg("_val").over(_up_to(local, include_current)))
     per_bucket = staged.groupBy(*keys, "_bkt").agg(agg("_val").alias("_bval"))
     across = Window.partitionBy(*keys).orderBy("_bkt")
-    carried = per_bucket.withColumn("_carried", agg("_bval").over(_frame(across, before, False))).drop("_bval")
+    carried = per_bucket.withColumn("_carried", agg("_bval").over(_up_to(across, False))).drop("_bval")
     joined = staged.join(carried, [*keys, "_bkt"], "left")
     return joined.withColumn(out, pick("_local", "_carried")).drop("_bkt", "_val", "_local", "_carried")
 
@@ -89,7 +86,7 @@ def previous_row(
     """
     packed = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order_cols)], *[F.col(c) for c in carry_cols])
     order = [F.col(c) for c in order_cols]
-    marked = carry(df, keys, order, bucket, packed, "_prev", how="max", before=True)
+    marked = carry(df, keys, order, bucket, packed, "_prev", how="max")
     cols = [F.col(f"_prev.{c}").alias(f"{prefix}{c}") for c in carry_cols]
     return marked.select("*", *cols, F.col("_prev").isNotNull().alias(f"{prefix}exists")).drop("_prev")
 
@@ -102,10 +99,14 @@ def next_row(
     bucket: Column,
     prefix: str = "next_",
 ) -> DataFrame:
-    """Like :func:`previous_row` for the following row (``lead``)."""
+    """Like :func:`previous_row` for the following row (``lead``).
+
+    Rows are scanned from the last to the first, since a window frame that starts at the
+    partition's edge grows by one row at a time.
+    """
     packed = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order_cols)], *[F.col(c) for c in carry_cols])
-    order = [F.col(c) for c in order_cols]
-    marked = carry(df, keys, order, bucket, packed, "_next", how="min", before=False)
+    order = [F.col(c).desc() for c in order_cols]
+    marked = carry(df, keys, order, -bucket, packed, "_next", how="min")
     cols = [F.col(f"_next.{c}").alias(f"{prefix}{c}") for c in carry_cols]
     return marked.select("*", *cols, F.col("_next").isNotNull().alias(f"{prefix}exists")).drop("_next")
 
@@ -122,7 +123,7 @@ def runs(
     tag, so grouping by ``(keys, _run)`` gives the maximal runs (gaps and islands)."""
     breaker = F.when(~F.col(flag), F.struct(*[F.col(c) for c in order_cols]))
     order = [F.col(c) for c in order_cols]
-    tagged = carry(df, keys, order, bucket, breaker, "_run", how="max", before=True, include_current=True)
+    tagged = carry(df, keys, order, bucket, breaker, "_run", how="max", include_current=True)
     return tagged.filter(F.col(flag))
 
 

@@ -89,6 +89,10 @@ def quota_window_configured(attempts: DataFrame, api_keys: DataFrame) -> DataFra
     )
 
 
+# The last second that a timestamp can hold everywhere (end of the year 9999).
+LAST_SECOND = 253_402_300_799
+
+
 def cooldown_audit(
     attempts: DataFrame, safety_margin: int = DEFAULT_SAFETY_MARGIN, bucket_seconds: int = DAY_SECONDS
 ) -> DataFrame:
@@ -97,12 +101,13 @@ def cooldown_audit(
 
     An attempt sets a deadline at ``x-ratelimit-reset`` when both rate headers parse,
     the remaining count is at most ``safety_margin`` and the reset lies after its
-    response; error responses count. Each attempt sees the furthest deadline set by
+    response; error responses count. A reset beyond the year 9999 counts as its end. Each attempt sees the furthest deadline set by
     strictly earlier attempts of its key, so a later header never shortens it.
     """
     remain = decimal_integer(header_value(F.col("headers"), "x-ratelimit-remain"))
     reset = finite_decimal(header_value(F.col("headers"), "x-ratelimit-reset"))
-    reset_ts = F.timestamp_micros(F.round(reset * 1_000_000).cast("long"))
+    within = F.greatest(F.least(reset, F.lit(LAST_SECOND)), F.lit(0))
+    reset_ts = F.timestamp_micros(F.round(within * 1_000_000).cast("long"))
     deadline = F.when(
         remain.isNotNull() & reset.isNotNull() & (remain <= safety_margin) & (reset_ts > F.col("responded_at")), reset_ts
     )

@@ -13,7 +13,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -62,13 +62,19 @@ def snapshot_dedup(candidates: DataFrame, existing: DataFrame, scope: DataFrame
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
     """All rows of the snapshot log with the declared columns (older files lacking the
-    digest read it as NULL)."""
-    return spark.read.schema(_READ_SCHEMA).option("basePath", path).parquet(path).select(*LOG_COLUMNS)
+    digest read it as NULL), whether they lie in load folders or, as in older logs, plainly
+    under ``path``."""
+    return _log_files(spark).schema(_READ_SCHEMA).parquet(path).select(*LOG_COLUMNS)
+
+
+def _log_files(spark: SparkSession) -> DataFrameReader:
+    # Partition discovery would skip plain files as soon as a load folder stands beside them.
+    return spark.read.option("recursiveFileLookup", "true")
 
 
 def _physical_schema(spark: SparkSession, path: str) -> T.StructType | None:
     try:
-        return spark.read.option("mergeSchema", "true").parquet(path).schema
+        return _log_files(spark).option("mergeSchema", "true").parquet(path).schema
     except AnalysisException:
         return None
 

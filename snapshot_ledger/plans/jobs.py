@@ -17,7 +17,7 @@ from snapshot_ledger.operators import history, ingest, quota, search
 from snapshot_ledger.operators.responses import REQUEST
 from snapshot_ledger.operators.snapshots import read_log, snapshot_append, snapshot_schema_ensure
 from snapshot_ledger.plans.loads import outcome_inputs
-from snapshot_ledger.session import checkpoint_root
+from snapshot_ledger.session import checkpoint_root, committed
 from snapshot_ledger.sources.tables import load_attempts, read_table
 
 # Outcomes whose bodies are set aside with the reason they were refused.
@@ -118,7 +118,7 @@ def merge_current_profiles(spark: SparkSession, log_path: str, appended: DataFra
     if current is not None and merged.exceptAll(current).limit(1).count() == 0:
         return current.drop("_src", "_tie")
     version = f"{current_path.rstrip('/')}/version={_next_version(spark, current_path):012d}"
-    merged.write.mode("errorifexists").parquet(version)
+    merged.write.mode("append").parquet(version)
     return spark.read.parquet(version).drop("_src", "_tie")
 
 
@@ -129,8 +129,12 @@ def _read_current(spark: SparkSession, current_path: str) -> DataFrame | None:
         table = spark.read.parquet(current_path)
     except AnalysisException:
         return None
-    newest = table.agg(F.max("version")).first()[0]
-    return table.filter(F.col("version") == newest).drop("version")
+    versions = sorted((int(r[0]) for r in table.select("version").distinct().collect()), reverse=True)
+    for version in versions:
+        # A version whose write was cut off is passed over.
+        if committed(spark, f"{current_path.rstrip('/')}/version={version:012d}"):
+            return table.filter(F.col("version") == version).drop("version")
+    return None
 
 
 def _next_version(spark: SparkSession, current_path: str) -> int:

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,11 +55,17 @@ def write_epoch(df: DataFrame, out_dir: str, epoch: int, partition_by: Sequence[
     """Write one micro-batch's rows to ``<out_dir>/epoch=<id>`` exactly once.
 
     A micro-batch replayed after a restart carries the same rows; if its folder already
-    committed it is kept as it is, otherwise it is written (nothing is ever deleted).
+    committed it is kept as it is. A folder left by a killed write gets the rows that it
+    lacks, so nothing is ever deleted and no row is written twice.
     """
     target = f"{out_dir.rstrip('/')}/epoch={epoch}"
     if not committed(df.sparkSession, target):
-        df.write.mode("errorifexists").partitionBy(*partition_by).parquet(target)
+        try:
+            df = df.exceptAll(df.sparkSession.read.schema(df.schema).parquet(target).select(*df.columns))
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+        df.write.mode("append").partitionBy(*partition_by).parquet(target)
     return target
 
 
