@@ -23,7 +23,7 @@ from snapshot_ledger.llm.substring_dedup import SPANS, covered, runs_of, span_li
 from snapshot_ledger.llm.text_arrays import BYTE_CODES, Stretches, Texts, free_name, signed, slices, stored, with_fields, without
 
 WINDOW_BYTES = 100
-SEED_BYTES = 16
+SEED_BYTES = 32
 
 
 def byte_runs(docs: DataFrame, window: int, seed: int) -> DataFrame:
@@ -88,7 +88,7 @@ def repeated_strings(docs: DataFrame, window: int = WINDOW_BYTES, seed: int = SE
     whole = judged.filter(place > F.col("leader")).select("doc_id", F.col("first").alias("start"), (F.col("first") + F.col("windows") + (window - 1)).alias("end"))
     leading = judged.filter(place == F.col("leader")).join(differing, "seed", "left").filter("differs or recurs")
     strings = stored(strings_of(docs, leading, window), "strings")
-    first = strings.groupBy("half", "content").agg(F.min(place).alias("leader"), F.max(place).alias("last")).filter("leader < last").drop("last")
+    first = strings.groupBy("half", "content").agg(F.min(place).alias("leader"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
     partly = strings.join(stored(first, "string-leaders"), ["half", "content"]).filter(place > F.col("leader"))
     return whole.unionByName(partly.select("doc_id", F.col("first").alias("start"), (F.col("first") + window).alias("end")))
 
