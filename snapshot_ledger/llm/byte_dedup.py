@@ -1,11 +1,17 @@
 """Removal of byte strings that occurred before, within a document or in an earlier one.
 
 Finds every string of ``window`` bytes that also starts earlier (in a document with a
-smaller id, or earlier in the same one). Strings meet at their winnowed seeds (see
-``seeds``). Runs of strings around a seed are grouped by content, and where the contents at
-one seed differ, the strings themselves are grouped; every group names its first occurrence,
-and all its other occurrences are repeats. Groups are aggregations of hashes, so a string
-with millions of occurrences needs neither one task nor pairs.
+smaller id, or earlier in the same one). Neighbouring strings are compared together, in
+ranges that elect one seed (see ``seeds``), and finer only where that leaves a doubt:
+
+1. Ranges with one short seed meet. Of equal ranges the first leads and the others are
+   repeats as a whole. A leader goes on only if its seed also has other contents.
+2. Leaders are cut into the short ranges that elect one long seed. Strings that hold an
+   edit mostly elect a seed that occurs nowhere else, and are done.
+3. What is left is compared string by string.
+
+Every comparison is an aggregation of hashes, so a string with millions of occurrences
+needs neither one task nor pairs.
 """
 
 from __future__ import annotations
@@ -18,79 +24,85 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from snapshot_ledger.llm.seeds import elected_seeds, seed_runs
+from snapshot_ledger.llm.seeds import elected_seeds, runs_at
 from snapshot_ledger.llm.substring_dedup import SPANS, covered, runs_of, span_lists
-from snapshot_ledger.llm.text_arrays import BYTE_CODES, Stretches, Texts, free_name, signed, slices, stored, with_fields, without
+from snapshot_ledger.llm.text_arrays import BYTE_CODES, Stretches, Texts, free_name, signed, slices, stored, window_starts, with_fields, without
 
 WINDOW_BYTES = 100
 SEED_BYTES = 32
+LONG_SEED_SHARE = 0.88
 
+RANGES = "seed long, content long, doc_id long, first long, windows long, recurs boolean"
+PLACE = "struct(doc_id, first)"
 
-def byte_runs(docs: DataFrame, window: int, seed: int) -> DataFrame:
-    """Runs of strings with one seed, and whether a run can hold one string twice."""
+
+def string_ranges(docs: DataFrame, window: int, seed: int) -> DataFrame:
+    """Ranges of strings with one seed, and whether a range can hold one string twice.
+
+    With a column ``runs`` (lists of first string and number of strings), only those
+    strings of a text are taken. A seed as long as the string puts each in its own range.
+    """
+    chosen = "runs" in docs.columns
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             texts = Texts(batch["text"])
             stretches = Stretches(BYTE_CODES[texts.data])
-            seeds, content, owner, first, count = seed_runs(stretches, texts.offsets, window, seed)
-            # A string can recur within its run only if the run goes on past its own seed.
-            begin = texts.offsets[owner] + first
-            own = np.zeros(len(texts.data) + 1, np.int64)
-            elected = elected_seeds(stretches, window, seed)
-            own[1 : len(elected) + 1] = stretches.hash_all(seed)[: len(elected)] == elected
-            passed = np.cumsum(own)
+            if chosen:
+                owner, first, count = span_lists(batch["runs"])
+                owner, first = np.repeat(owner, count), np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+                starts = texts.offsets[owner] + first
+            else:
+                starts, owner = window_starts(texts.offsets, window)
+            if seed < window:
+                elected = elected_seeds(stretches, window, seed)
+                begin, owner, count = runs_at(elected, starts, owner)
+                # A string can recur within its range only if that goes on past its own seed.
+                passed = np.concatenate(([0], np.cumsum(stretches.hash_all(seed)[: len(elected)] == elected)))
+                seeds, recurs = elected[begin], passed[begin + count - 1] > passed[begin]
+            else:
+                begin, count, recurs = starts, np.ones(len(starts), np.int64), np.zeros(len(starts), bool)
+                seeds = stretches.hash(begin, begin + window // 2)
             yield pa.RecordBatch.from_arrays(
                 [
                     signed(seeds),
-                    signed(content),
+                    signed(stretches.hash(begin, begin + count + window - 1)),
                     batch["doc_id"].take(pa.array(owner)),
-                    pa.array(first),
+                    pa.array(begin - texts.offsets[owner]),
                     pa.array(count),
-                    pa.array(passed[begin + count - 1] > passed[begin]),
+                    pa.array(recurs),
                 ],
                 ["seed", "content", "doc_id", "first", "windows", "recurs"],
             )
 
-    return docs.mapInArrow(find, "seed long, content long, doc_id long, first long, windows long, recurs boolean")
-
+    return docs.mapInArrow(find, RANGES)
 
-def strings_of(docs: DataFrame, wanted: DataFrame, window: int) -> DataFrame:
-    """Every string of the wanted runs, with two hashes of its bytes."""
-    runs = wanted.groupBy("doc_id").agg(F.collect_set(F.struct("first", "windows")).alias("runs"))
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            texts = Texts(batch["text"])
-            stretches = Stretches(BYTE_CODES[texts.data])
-            owner, first, count = span_lists(batch["runs"])
-            owner, first = np.repeat(owner, count), np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
-            start = texts.offsets[owner] + first
-            half = stretches.hash(start, start + window // 2)
-            yield pa.RecordBatch.from_arrays(
-                [signed(half), signed(stretches.hash(start, start + window)), batch["doc_id"].take(pa.array(owner)), pa.array(first)],
-                ["half", "content", "doc_id", "first"],
-            )
-
-    return docs.join(runs, "doc_id").mapInArrow(read, "half long, content long, doc_id long, first long")
+def judged_ranges(ranges: DataFrame) -> DataFrame:
+    """Ranges that can hold repeats, with the first range of the same content (``leader``)
+    and whether their seed also has other contents (``differs``)."""
+    shared = (
+        ranges.groupBy("seed")
+        .agg(F.count(F.lit(1)).alias("n"), F.max("recurs").alias("any"), (F.min("content") != F.max("content")).alias("differs"))
+        .filter("n > 1 or any")
+        .select("seed", "differs")
+    )
+    met = stored(ranges.join(stored(shared, "shared-seeds"), "seed"), "seed-matches")
+    leaders = stored(met.groupBy("seed", "content").agg(F.min(F.expr(PLACE)).alias("leader"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n"), "range-leaders")
+    return met.join(leaders, ["seed", "content"], "left").withColumn("leader", F.coalesce("leader", F.expr(PLACE)))
 
 
 def repeated_strings(docs: DataFrame, window: int = WINDOW_BYTES, seed: int = SEED_BYTES) -> DataFrame:
     """Stretches of bytes (doc_id, start, end) made of strings that also start earlier."""
     docs = docs.select("doc_id", "text").filter(F.col("doc_id").isNotNull())
-    runs = byte_runs(docs, window, seed)
-    shared = runs.groupBy("seed").agg(F.count(F.lit(1)).alias("n"), F.max("recurs").alias("any")).filter("n > 1 or any").select("seed")
-    met = stored(runs.join(stored(shared, "shared-seeds"), "seed"), "seed-matches")
-    place = F.struct("doc_id", "first")
-    leaders = stored(met.groupBy("seed", "content").agg(F.min(place).alias("leader")), "run-leaders")
-    differing = stored(leaders.groupBy("seed").agg(F.count(F.lit(1)).alias("contents")).filter("contents > 1").select("seed", F.lit(True).alias("differs")), "differing-seeds")
-    judged = met.join(leaders, ["seed", "content"])
-    whole = judged.filter(place > F.col("leader")).select("doc_id", F.col("first").alias("start"), (F.col("first") + F.col("windows") + (window - 1)).alias("end"))
-    leading = judged.filter(place == F.col("leader")).join(differing, "seed", "left").filter("differs or recurs")
-    strings = stored(strings_of(docs, leading, window), "strings")
-    first = strings.groupBy("half", "content").agg(F.min(place).alias("leader"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
-    partly = strings.join(stored(first, "string-leaders"), ["half", "content"]).filter(place > F.col("leader"))
-    return whole.unionByName(partly.select("doc_id", F.col("first").alias("start"), (F.col("first") + window).alias("end")))
+    chosen, found = docs, []
+    for length in (seed, max(seed, int(window * LONG_SEED_SHARE)), window):
+        ranges = string_ranges(chosen, window, length)
+        judged = judged_ranges(ranges if chosen is docs else stored(ranges, "string-ranges"))
+        found.append(judged.filter(f"{PLACE} > leader").select("doc_id", F.col("first").alias("start"), (F.col("first") + F.col("windows") + (window - 1)).alias("end")))
+        leading = judged.filter(f"{PLACE} = leader and (differs or recurs)")
+        chosen = docs.join(leading.groupBy("doc_id").agg(F.collect_set(F.struct("first", "windows")).alias("runs")), "doc_id")
+    return found[0].unionByName(found[1]).unionByName(found[2])
 
 
 def remove_repeated_strings(docs: DataFrame, window: int = WINDOW_BYTES, seed: int = SEED_BYTES) -> DataFrame:

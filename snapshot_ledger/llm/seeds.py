@@ -30,18 +30,19 @@ def elected_seeds(stretches: Stretches, window: int, seed: int) -> np.ndarray:
     return sliding_minimum(hashes, width) if len(hashes) >= width else hashes[:0]
 
 
-def seed_runs(stretches: Stretches, offsets: np.ndarray, window: int, seed: int):
-    """Runs of windows with one seed: (seed, content, text, first window, windows)."""
-    elected = elected_seeds(stretches, window, seed)
-    starts, owner = window_starts(offsets, window)
+def runs_at(elected: np.ndarray, starts: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of neighbouring windows of one text with one seed: (start, text, windows)."""
     if not len(starts):
-        none = np.zeros(0, np.int64)
-        return elected[:0], elected[:0], none, none, none
+        return starts, owner, np.zeros(0, np.int64)
     mine = elected[starts]
     new = np.ones(len(starts), bool)
-    new[1:] = (mine[1:] != mine[:-1]) | (owner[1:] != owner[:-1])
+    new[1:] = (mine[1:] != mine[:-1]) | (owner[1:] != owner[:-1]) | (starts[1:] != starts[:-1] + 1)
     first = np.flatnonzero(new)
-    count = np.diff(np.append(first, len(starts)))
-    begin = starts[first]
-    content = stretches.hash(begin, begin + count + window - 1)
-    return mine[first], content, owner[first], begin - offsets[owner[first]], count
+    return starts[first], owner[first], np.diff(np.append(first, len(starts)))
+
+
+def seed_runs(stretches: Stretches, offsets: np.ndarray, window: int, seed: int):
+    """Runs of windows with one seed: (seed, content, text, first window, windows)."""
+    elected = elected_seeds(stretches, window, seed)
+    begin, owner, count = runs_at(elected, *window_starts(offsets, window))
+    return elected[begin], stretches.hash(begin, begin + count + window - 1), owner, begin - offsets[owner], count
