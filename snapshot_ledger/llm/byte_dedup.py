@@ -33,7 +33,6 @@ SEED_BYTES = 32
 LONG_SEED_SHARE = 0.88
 
 RANGES = "seed long, content long, doc_id long, first long, windows long, recurs boolean"
-PLACE = "struct(doc_id, first)"
 
 
 def string_ranges(docs: DataFrame, window: int, seed: int) -> DataFrame:
@@ -79,8 +78,8 @@ def string_ranges(docs: DataFrame, window: int, seed: int) -> DataFrame:
 
 
 def judged_ranges(ranges: DataFrame) -> DataFrame:
-    """Ranges that can hold repeats, with the first range of the same content (``leader``)
-    and whether their seed also has other contents (``differs``)."""
+    """Ranges with repeats (doc_id, first, windows): those that are ``whole`` repeats of an
+    earlier range, and those in which single strings may still be."""
     shared = (
         ranges.groupBy("seed")
         .agg(F.count(F.lit(1)).alias("n"), F.max("recurs").alias("any"), (F.min("content") != F.max("content")).alias("differs"))
@@ -88,8 +87,10 @@ def judged_ranges(ranges: DataFrame) -> DataFrame:
         .select("seed", "differs")
     )
     met = stored(ranges.join(stored(shared, "shared-seeds"), "seed"), "seed-matches")
-    leaders = stored(met.groupBy("seed", "content").agg(F.min(F.expr(PLACE)).alias("leader"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n"), "range-leaders")
-    return met.join(leaders, ["seed", "content"], "left").withColumn("leader", F.coalesce("leader", F.expr(PLACE)))
+    leaders = met.groupBy("seed", "content").agg(F.min(F.struct("doc_id", "first")).alias("leader"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
+    whole = F.coalesce(F.struct("doc_id", "first") > F.col("leader"), F.lit(False))
+    judged = met.join(stored(leaders, "range-leaders"), ["seed", "content"], "left").withColumn("whole", whole)
+    return stored(judged.filter("whole or differs or recurs").select("doc_id", "first", "windows", "whole"), "judged-ranges")
 
 
 def repeated_strings(docs: DataFrame, window: int = WINDOW_BYTES, seed: int = SEED_BYTES) -> DataFrame:
@@ -99,9 +100,9 @@ def repeated_strings(docs: DataFrame, window: int = WINDOW_BYTES, seed: int = SE
     for length in (seed, max(seed, int(window * LONG_SEED_SHARE)), window):
         ranges = string_ranges(chosen, window, length)
         judged = judged_ranges(ranges if chosen is docs else stored(ranges, "string-ranges"))
-        found.append(judged.filter(f"{PLACE} > leader").select("doc_id", F.col("first").alias("start"), (F.col("first") + F.col("windows") + (window - 1)).alias("end")))
-        leading = judged.filter(f"{PLACE} = leader and (differs or recurs)")
-        chosen = docs.join(leading.groupBy("doc_id").agg(F.collect_set(F.struct("first", "windows")).alias("runs")), "doc_id")
+        found.append(judged.filter("whole").select("doc_id", F.col("first").alias("start"), (F.col("first") + F.col("windows") + (window - 1)).alias("end")))
+        runs = judged.filter("not whole").groupBy("doc_id").agg(F.collect_set(F.struct("first", "windows")).alias("runs"))
+        chosen = docs.join(runs, "doc_id")
     return found[0].unionByName(found[1]).unionByName(found[2])
 
 
