@@ -28,8 +28,8 @@ TARGETS = {"good": 0.95, "poor": 0.03, "toxic": 0.02}
 
 
 def tokens(text: str) -> Column:
-    """Distinct lower-case words and runs of other marks."""
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"(\p{L}+|[^\p{L}\s]+)"), F.lit(1)))
+    """Lower-case words and runs of other marks."""
+    return F.regexp_extract_all(F.lower(text), F.lit(r"(\p{L}+|[^\p{L}\s]+)"), F.lit(1))
 
 
 def learn_domains(labelled: DataFrame, domains: list[str]) -> DataFrame:
@@ -42,7 +42,7 @@ def learn_domains(labelled: DataFrame, domains: list[str]) -> DataFrame:
     if share < 1:
         labelled = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
     sizes = {r.domain: r.n for r in labelled.groupBy("domain").agg(F.count(F.lit(1)).alias("n")).collect()}
-    counts = labelled.select("domain", F.explode(tokens("text")).alias("token")).groupBy("token").agg(*[F.count_if(F.col("domain") == d).alias(f"n{i}") for i, d in enumerate(domains)])
+    counts = labelled.select("domain", F.explode(F.array_distinct(tokens("text"))).alias("token")).groupBy("token").agg(*[F.count_if(F.col("domain") == d).alias(f"n{i}") for i, d in enumerate(domains)])
     rates = counts.select("token", *[F.log((F.col(f"n{i}") + 0.5) / (sizes.get(d, 0) + 1.0)).alias(f"d{i}") for i, d in enumerate(domains)], sum(F.col(f"n{i}") for i in range(len(domains))).alias("n"))
     columns = [f"d{i}" for i in range(len(domains))]
     spread = F.greatest(*columns) - F.least(*columns) if len(columns) > 1 else F.lit(0.0)
@@ -64,8 +64,11 @@ def domain_posteriors(docs: DataFrame, model: DataFrame, domains: list[str], key
     """
     columns = [f"d{i}" for i in range(len(domains))]
     words = F.regexp_count("text", F.lit(r"[^ \t\n\x0B\f\r]+")).cast("double")
+    # The model holds at most TOKENS tokens and the empty one; a text's others tell nothing.
+    known = F.lit([r.token for r in model.select("token").collect()])
+    telling = F.coalesce(F.array_intersect(tokens("text"), known), F.array().cast("array<string>"))
     found = (
-        docs.select(key, words.alias("words"), F.array_append(F.coalesce(tokens("text"), F.array().cast("array<string>")), F.lit("")).alias("tokens"))
+        docs.select(key, words.alias("words"), F.array_append(telling, F.lit("")).alias("tokens"))
         .select(key, "words", F.posexplode("tokens").alias("place", "token"))
         .join(F.broadcast(model), "token", "left")
         .groupBy(key)
