@@ -136,9 +136,16 @@ def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, floa
 
 
 def labelled_domains(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts with a label as training rows of the domains good, poor and toxic."""
+    """Texts with a label as training rows of the domains good, poor and toxic.
+
+    Takes about TRAINING_DOCUMENTS labels, chosen by a hash of the document's id, so that
+    finding their texts shuffles no documents.
+    """
     domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 1, "good").when(F.col("quality") == 0, "poor")
-    return docs.select("doc_id", "text").join(labels.select("doc_id", domain.alias("domain")), "doc_id").select("text", "domain")
+    labels = labels.select("doc_id", domain.alias("domain")).filter("doc_id IS NOT NULL AND domain IS NOT NULL").distinct()
+    share = min(1.0, TRAINING_DOCUMENTS / max(labels.count(), 1))
+    chosen = labels.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "domain")
 
 
 def mixing_plan(spark: SparkSession, tables: str) -> DataFrame:
