@@ -14,7 +14,9 @@ from __future__ import annotations
 import hashlib
 import json
 import math
+import re
 import sys
+from decimal import Decimal
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -40,15 +42,21 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _LARGEST = 1.7976931348623157e308
 _INT_LIMIT = 10**38
+_LONG_NUMBER = re.compile(r"\d{39}")
+# Containers nested deeper than this are emptied in ``doc``: no field is read there, and
+# Spark's parser refuses a document of over 1,000 levels.
+_DEEPEST = 200
+_STRING_OR_NUMBER = re.compile(r'"[^"\\]*(?:\\.[^"\\]*)*"|-?\d[\d.e+-]*')
 
 
-def _navigable(value):
+def _navigable(value, depth: int = 0):
     """Copy of a parsed value that Spark's strict parser accepts.
 
     Non-finite floats keep the number type as the largest finite double of their sign,
     and integers beyond the 38-digit decimal range become floats. Whole floats stay
     floats (``5.0`` is read by Spark as a decimal, so it is not taken for a JSON integer,
-    while its JSON text still compares equal to ``5``).
+    while its JSON text still compares equal to ``5``). Containers below ``_DEEPEST`` levels
+    are emptied.
     """
     if isinstance(value, bool) or value is None or isinstance(value, str):
         return value
@@ -65,9 +73,11 @@ def _navigable(value):
         if math.isinf(value):
             return _LARGEST if value > 0 else -_LARGEST
         return value
+    if depth >= _DEEPEST:
+        return type(value)()
     if isinstance(value, dict):
-        return {key: _navigable(item) for key, item in value.items()}
-    return [_navigable(item) for item in value]
+        return {key: _navigable(item, depth + 1) for key, item in value.items()}
+    return [_navigable(item, depth + 1) for item in value]
 
 
 def _json_type(value) -> str:
@@ -95,13 +105,17 @@ def inspect_text(text: str | None) -> tuple:
         return (False, None, None, None, None)
     try:
         value = json.loads(text)
+        canonical = canonical_text(value)
     except (ValueError, RecursionError):
         return (False, None, None, None, None)
-    digest = hashlib.sha256(canonical_text(value).encode("utf-8")).hexdigest()
+    digest = hashlib.sha256(canonical.encode("utf-8")).hexdigest()
     try:
         doc = json.dumps(value, separators=(",", ":"), allow_nan=False)
+        readable = doc.count("[") + doc.count("{") <= _DEEPEST and not _LONG_NUMBER.search(doc)
     except ValueError:
         # NaN or Infinity somewhere in the document.
+        readable = False
+    if not readable:
         doc = json.dumps(_navigable(value), separators=(",", ":"), allow_nan=False)
     top_keys = len(value) if isinstance(value, dict) else None
     return (True, _json_type(value), top_keys, digest, doc)
@@ -132,6 +146,45 @@ def inspect_json(body: Column) -> Column:
     return _INSPECT(body)
 
 
+def _by_value(token: re.Match) -> str:
+    """A number as digits and exponent, the same for every spelling; a string unchanged."""
+    if token[0].startswith('"'):
+        return token[0]
+    sign, digits, exponent = Decimal(token[0]).as_tuple()
+    kept = "".join(map(str, digits)).rstrip("0")
+    return f"{'-' * sign}{kept}e{exponent + len(digits) - len(kept)}" if kept.strip("0") else "0"
+
+
+def field_values(text: str | None) -> dict[str, str] | None:
+    """Each top-level field's value as text that is equal exactly when the JSON values are.
+
+    None unless the text is an object the loader accepts.
+    """
+    if text is None:
+        return None
+    try:
+        value = json.loads(text)
+        if not isinstance(value, dict):
+            return None
+        # Half a surrogate pair in a name has no UTF-8 form.
+        return {k.encode("utf-8", "replace").decode(): _STRING_OR_NUMBER.sub(_by_value, canonical_text(v)) for k, v in value.items()}
+    except (ValueError, RecursionError):
+        return None
+
+
+@pandas_udf(T.MapType(T.StringType(), T.StringType()))
+def _field_values_batch(payloads: pd.Series) -> pd.Series:
+    return pd.Series([field_values(p) for p in payloads], dtype=object)
+
+
+_FIELD_VALUES = _field_values_batch.asNondeterministic()
+
+
+def comparable_fields(payload: Column) -> Column:
+    """Map of top-level field to comparable text (see :func:`field_values`)."""
+    return _FIELD_VALUES(payload)
+
+
 def variant_of(doc: Column) -> Column:
     """VARIANT of an ``inspect_json`` document (NULL when the body did not parse)."""
     return F.try_parse_json(doc)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapshot_ledger.functions.columns import json_kind, json_string, strict_iso_date
-from snapshot_ledger.functions.json_text import inspect_json, variant_of
+from snapshot_ledger.functions.json_text import comparable_fields, inspect_json, variant_of
 from snapshot_ledger.operators.documents import profile_violations
 from snapshot_ledger.operators.ordered import DAY_SECONDS, next_row, previous_row, running_count, time_bucket
 
@@ -87,7 +87,7 @@ def snapshot_history(
         -time_bucket(F.col("fetched_at"), bucket_seconds),
         "version_rank",
     )
-    return ranked.select("id", "company_number", "fetched_at", "payload", "payload_hash", "version_rank")
+    return ranked.select("id", "company_number", "fetched_at", "payload", "payload_hash", F.col("version_rank").cast("int"))
 
 
 def status_changes(snapshots: DataFrame, bucket_seconds: int = DAY_SECONDS) -> DataFrame:
@@ -166,14 +166,6 @@ def status_daily_counts(timeline: DataFrame, first_day, last_day) -> DataFrame:
     return filled.select("day", "status", "companies")
 
 
-def field_texts(payload: Column) -> Column:
-    """Map of top-level key to the value's normalised JSON text (key order and number
-    spelling removed), NULL for payloads that are not objects."""
-    doc = inspect_json(payload)["doc"]
-    as_map = F.from_json(doc, "map<string,variant>")
-    return F.transform_values(as_map, lambda _k, v: F.to_json(v))
-
-
 def snapshot_field_changes(snapshots: DataFrame, bucket_seconds: int = DAY_SECONDS) -> DataFrame:
     """Top-level fields that changed between consecutive versions of each company:
     ``company_number, id, previous_id, fetched_at, field, change``."""
@@ -181,7 +173,7 @@ def snapshot_field_changes(snapshots: DataFrame, bucket_seconds: int = DAY_SECON
     linked = previous_row(
         rows.drop("payload"), COMPANY, ["fetched_at", "id"], ["id"], time_bucket(F.col("fetched_at"), bucket_seconds)
     ).filter(F.col("prev_exists"))
-    texts = decoded_once(rows.select("id", field_texts(F.col("payload")).alias("fields")))
+    texts = decoded_once(rows.select("id", comparable_fields(F.col("payload")).alias("fields")))
     now = linked.join(texts, "id")
     before = texts.select(F.col("id").alias("prev_id"), F.col("fields").alias("prev_fields"))
     pairs = now.join(before, "prev_id")
@@ -205,7 +197,7 @@ def snapshot_field_changes(snapshots: DataFrame, bucket_seconds: int = DAY_SECON
 
 def payload_field_coverage(snapshots: DataFrame) -> DataFrame:
     """Monthly presence of each top-level field: ``month, field, payloads, present, null_valued``."""
-    rows = snapshots.select(F.trunc("fetched_at", "month").alias("month"), field_texts(F.col("payload")).alias("fields"))
+    rows = snapshots.select(F.trunc("fetched_at", "month").alias("month"), comparable_fields(F.col("payload")).alias("fields"))
     totals = rows.groupBy("month").agg(F.count(F.lit(1)).alias("payloads"))
     fields = rows.select("month", F.explode("fields").alias("field", "text"))
     counts = fields.groupBy("month", "field").agg(

@@ -67,7 +67,7 @@ def running_count(
     across = Window.partitionBy(*keys).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.withColumn("_offset", F.coalesce(F.sum("_n").over(across), F.lit(0))).drop("_n")
     joined = staged.join(offsets, [*keys, "_bkt"], "left")
-    return joined.withColumn(out, (F.col("_local") + F.col("_offset")).cast("int")).drop("_bkt", "_local", "_offset")
+    return joined.withColumn(out, (F.col("_local") + F.col("_offset")).cast("long")).drop("_bkt", "_local", "_offset")
 
 
 def previous_row(

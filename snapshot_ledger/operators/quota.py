@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from snapshot_ledger.functions.columns import decimal_integer, finite_decimal, header_value
 from snapshot_ledger.operators.ordered import DAY_SECONDS, carry, rank_lookup, running_count, running_sum, runs, time_bucket
@@ -24,6 +25,8 @@ DEFAULT_MAX_REQUESTS = 600
 DEFAULT_WINDOW_SECONDS = 300.0
 DEFAULT_SAFETY_MARGIN = 1
 ORDER = ["requested_at", "attempt_id"]
+# Counts over the whole log, all keys together, are cut finer than those of one key.
+MINUTE_SECONDS = 60
 
 
 def trailing_window_count(attempts: DataFrame, window_us: Column) -> DataFrame:
@@ -297,7 +300,7 @@ def response_latency_daily(attempts: DataFrame, latency_bucket_ms: float = 100.0
     )
 
 
-def late_landings(attempts: DataFrame, max_lag: str, bucket_seconds: int = DAY_SECONDS) -> DataFrame:
+def late_landings(attempts: DataFrame, max_lag: str, bucket_seconds: int = MINUTE_SECONDS) -> DataFrame:
     """Attempts whose log line landed more than ``max_lag`` after the response (or the
     request, when no response came), with ``behind``: distinct attempts requested later
     that landed earlier.
@@ -370,10 +373,10 @@ def _enclosing_counts(base: DataFrame, late: DataFrame, bucket_seconds: int) ->
     both = point_rows.unionByName(query_rows)
     # Points at or after the query's landing time: order by landing time descending, points
     # before probes at equal times, and count the points seen so far.
-    order = Window.partitionBy("level", "block").orderBy(F.desc("landed_at"), F.desc("_pt")).rowsBetween(
-        Window.unboundedPreceding, 0
-    )
-    counted = both.withColumn("_seen", F.sum("_pt").over(order)).filter(F.col("_pt") == 0)
+    # The upper levels' blocks hold much of all candidates, so they are cut by landing time.
+    order = [F.desc("landed_at"), F.desc("_pt")]
+    buckets = -time_bucket(F.col("landed_at"), bucket_seconds)
+    counted = running_sum(both, ["level", "block"], order, buckets, F.col("_pt"), "_seen").filter(F.col("_pt") == 0)
     return counted.groupBy("probe_id").agg(F.sum("_seen").alias("_enc"))
 
 
@@ -384,7 +387,11 @@ def duplicate_log_lines(raw_attempts: DataFrame) -> DataFrame:
     Only ``attempt_id`` and two independent 64-bit and 32-bit row hashes (plus the
     column null pattern) cross the network, never the bodies.
     """
-    cols = [F.col(c) for c in raw_attempts.columns]
+    # Spark's hashes skip NULLs inside arrays, so arrays are hashed as JSON text with them.
+    cols = [
+        F.to_json(c.name, {"ignoreNullFields": "false"}) if isinstance(c.dataType, T.ArrayType) else F.col(c.name)
+        for c in raw_attempts.schema
+    ]
     nulls = F.array(*[c.isNull() for c in cols])
     fingerprint = F.struct(F.xxhash64(*cols, nulls).alias("h1"), F.hash(*cols, nulls).alias("h2"))
     rows = raw_attempts.select("attempt_id", fingerprint.alias("fp"))

@@ -37,4 +37,4 @@ def read_key_files(spark: SparkSession, path: str, batch_id: str) -> DataFrame:
         F.col("value").alias("line"),
     )
     numbered = running_count(lines, ["source_file"], [F.col("_split"), F.col("_pos")], F.col("_split"), "line_no")
-    return numbered.select(F.lit(batch_id).alias("batch_id"), "source_file", "line_no", "line")
+    return numbered.select(F.lit(batch_id).alias("batch_id"), "source_file", F.col("line_no").cast("int"), "line")

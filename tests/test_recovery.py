@@ -6,8 +6,10 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from snapshot_ledger.operators.documents import profile_contract
+from snapshot_ledger.operators.history import snapshot_field_changes
 from snapshot_ledger.operators.ordered import next_row, time_bucket
-from snapshot_ledger.operators.quota import cooldown_audit
+from snapshot_ledger.operators.quota import cooldown_audit, duplicate_log_lines
 from snapshot_ledger.operators.snapshots import LOG_COLUMNS, read_log, snapshot_append, snapshot_schema_ensure
 from snapshot_ledger.streaming.attempts import write_epoch
 
@@ -49,3 +51,25 @@ def test_next_row_across_buckets(spark):
     rows = spark.createDataFrame([(t, i) for i, t in enumerate(times)], "at timestamp, n int").withColumn("key", F.lit("a"))
     found = next_row(rows, ["key"], ["at"], ["n"], time_bucket(F.col("at"))).orderBy("at").collect()
     assert [r.next_n for r in found] == [*range(1, 9), None]
+
+
+def test_profile_with_odd_extra_fields_is_valid(spark):
+    profile = '{"company_number": "1", "company_name": "A", "extra": %s}'
+    extras = ["9" * 1500, "[" * 1500 + "]" * 1500, "NaN"]
+    bodies = spark.createDataFrame([(i, profile % x) for i, x in enumerate(extras)], "attempt_id long, body string")
+    assert [r.valid for r in profile_contract(bodies).collect()] == [True] * 3
+
+
+def test_field_changes_compare_numbers_by_value(spark):
+    big = 10**44
+    payloads = ['{"a": 1e16, "b": %d, "c": "1.0"}' % big, '{"a": 10000000000000000, "b": %d, "c": "1"}' % (big + 1), '{"a": 1.0e16, "b": null}']
+    rows = [(i, "A", NOON.replace(minute=i), 200, p, None) for i, p in enumerate(payloads)]
+    found = snapshot_field_changes(spark.createDataFrame(rows, LOG)).collect()
+    assert sorted((r.id, r.field, r.change) for r in found) == [(1, "b", "changed"), (1, "c", "changed"), (2, "b", "changed"), (2, "c", "removed")]
+
+
+def test_copies_differing_by_a_null_header(spark):
+    header = ("x", None)
+    rows = [(1, []), (1, [None]), (2, [header]), (2, [header]), (3, None), (3, []), (4, [])]
+    lines = spark.createDataFrame(rows, "attempt_id long, headers array<struct<name:string,value:string>>")
+    assert {r.attempt_id: r.identical for r in duplicate_log_lines(lines).collect()} == {1: False, 2: True, 3: False}
