@@ -1,11 +1,13 @@
 """Quality rules whose cutoffs bound the share of good documents they reject.
 
 Each rule measures one share of a text (symbols, repeated words, ...) and rejects documents
-above a cutoff. Cutoffs come from labelled documents: for every language and rule, the
-strictest cutoff is taken for which an exact binomial (Clopper-Pearson) bound keeps the
-rejected share of good documents within the limit. Cutoffs are tried from the loosest on
-and the search stops at the first that fails, so one language and rule needs no correction
-for the number of cutoffs; the number of languages and rules divides the error probability.
+above a cutoff. Cutoffs come from labelled documents: for every language the rules are
+tightened in one fixed order, a cutoff at a time from the loosest on, as long as an exact
+binomial (Clopper-Pearson) bound keeps the share of good documents that all rules so far
+reject together within the limit. A rule stops at its first cutoff that fails, and the next
+rule goes on. Each test rejects more than the one before, so a search without failures needs
+no correction for the number of tests and gets most of the error probability; the rest is
+divided among the ways in which rules can have failed before.
 """
 
 from __future__ import annotations
@@ -15,12 +17,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from snapshot_ledger.llm.substring_dedup import covered
-from snapshot_ledger.llm.text_arrays import SPACE, Stretches, Texts, Words, slices, window_starts, with_fields, without
+from snapshot_ledger.llm.text_arrays import SPACE, Stretches, Texts, Words, slices, stored, window_starts, with_fields, without
 
 REPEAT_WORDS = 8
 LEAST_WORDS = 20
@@ -30,6 +32,8 @@ MOST_REPEATED = 30
 FALSE_REJECTION = 0.02
 ERROR = 0.05
 CUTOFFS = [2.0**-i for i in range(13)]
+# Share of the error probability for the search that follows a failure.
+AFTER_FAILURE = 0.1
 RULES = ["symbol_share", "mark_share", "capital_share", "line_share", "repeat_share"]
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -132,19 +136,44 @@ def rejection_bound(rejected: int, of: int, error: float) -> float:
     return high
 
 
+def error_share(failures: int) -> float:
+    """Part of the error probability for tests after so many rules have failed.
+
+    Each of them failed at one cutoff of one rule, so there are at most
+    (rules * cutoffs) ** failures ways to get there, and all parts sum to 1 at most.
+    """
+    if not failures:
+        return 1 - AFTER_FAILURE
+    return AFTER_FAILURE / (len(RULES) - 1) / (len(RULES) * len(CUTOFFS)) ** failures
+
+
+def rejected(cutoffs: dict[tuple[str, str], float]) -> Column:
+    """Whether a measured document with a ``stratum`` is above any of its cutoffs."""
+    found = F.lit(False)
+    for (stratum, rule), cutoff in cutoffs.items():
+        found = found | ((F.col("stratum") == stratum) & (F.col(rule) > cutoff))
+    return found
+
+
 def choose_cutoffs(good: DataFrame, limit: float = FALSE_REJECTION, error: float = ERROR) -> dict[tuple[str, str], float]:
     """Cutoff of each (stratum, rule) from measured good documents with a ``stratum``.
 
-    Only counts per stratum, rule and cutoff reach the driver. A stratum with too few good
-    documents for a bound gets no cutoff, and its documents are not rejected.
+    Only counts per stratum and cutoff reach the driver. A stratum with too few good
+    documents for a bound (about 220 among four strata) gets no cutoff, and its documents
+    are not rejected.
     """
-    above = [F.count_if(F.col(rule) > cutoff).alias(f"{rule}_{i}") for rule in RULES for i, cutoff in enumerate(CUTOFFS)]
-    strata = good.groupBy("stratum").agg(F.count(F.lit(1)).alias("of"), *above).collect()
+    good = stored(good.select("stratum", *RULES), "good-shares")
+    sizes = {r.stratum: r.n for r in good.groupBy("stratum").agg(F.count(F.lit(1)).alias("n")).collect()}
+    failures = dict.fromkeys(sizes, 0)
     cutoffs = {}
-    for row in strata:
-        for rule in RULES:
+    for rule in RULES:
+        above = [F.count_if(F.col(rule) > cutoff).alias(f"above_{i}") for i, cutoff in enumerate(CUTOFFS)]
+        for row in good.filter(~rejected(cutoffs)).groupBy("stratum").agg(F.count(F.lit(1)).alias("left"), *above).collect():
+            size = sizes[row["stratum"]]
+            allowed = error / len(sizes) * error_share(failures[row["stratum"]])
             for i, cutoff in enumerate(CUTOFFS):
-                if rejection_bound(row[f"{rule}_{i}"], row["of"], error / len(strata) / len(RULES)) > limit / len(RULES):
+                if rejection_bound(size - row["left"] + row[f"above_{i}"], size, allowed) > limit:
+                    failures[row["stratum"]] += 1
                     break
                 cutoffs[row["stratum"], rule] = cutoff
     return cutoffs
@@ -161,10 +190,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     rows = measured(docs).withColumn("stratum", F.coalesce("lang", F.lit("")))
     base_failed = (F.col("n_words") < LEAST_WORDS) | (F.col("n_repeat_words") * 100 > F.col("n_words") * MOST_REPEATED)
     good = rows.join(labels.filter("quality = 1").select("doc_id").distinct(), "doc_id", "left_semi").filter(~base_failed)
-    rejected = F.lit(False)
-    for (stratum, rule), cutoff in choose_cutoffs(good).items():
-        rejected = rejected | ((F.col("stratum") == stratum) & (F.col(rule) > cutoff))
-    return rows.withColumn("base_failed", base_failed).withColumn("kept", ~base_failed & ~rejected).drop("stratum")
+    return rows.withColumn("base_failed", base_failed).withColumn("kept", ~base_failed & ~rejected(choose_cutoffs(good))).drop("stratum")
 
 
 def quality_plan(spark: SparkSession, tables: str) -> DataFrame:

@@ -6,7 +6,7 @@ import math
 import re
 from collections import Counter
 
-from snapshot_ledger.llm.quality_rules import judge_quality, quality_plan, rejection_bound
+from snapshot_ledger.llm.quality_rules import CUTOFFS, RULES, choose_cutoffs, judge_quality, quality_plan, rejection_bound
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -37,6 +37,15 @@ def test_rejection_bound():
     assert math.isclose(sum(math.comb(50, k) * p**k * (1 - p) ** (50 - k) for k in range(4)), 0.01, rel_tol=1e-5)
 
 
+def test_few_good_documents_suffice_for_cutoffs(spark):
+    sizes = {"de": 230, "en": 2000, "es": 230, "fr": 100}
+    # One English document in ten has many marks, which must not keep the later rules from a cutoff.
+    rows = [(lang, 0.0, 0.3 if lang == "en" and i % 10 == 0 else 0.0, 0.0, 0.0, 0.0) for lang, n in sizes.items() for i in range(n)]
+    cutoffs = choose_cutoffs(spark.createDataFrame(rows, ["stratum", *RULES]))
+    strictest = {(lang, rule): CUTOFFS[-1] for lang in ("de", "en", "es") for rule in RULES}
+    assert cutoffs == strictest | {("en", "mark_share"): 0.5}
+
+
 def test_whole_table(spark, tables):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{tables}/documents.parquet").collect()}
     good = {r.doc_id for r in spark.read.parquet(f"{tables}/labels.parquet").filter("quality = 1").collect()}
