@@ -2,28 +2,40 @@
 
 A naive Bayes classifier, fitted on labelled documents, gives every document a probability
 for each domain. The operator then finds nonnegative rates, one per document, at which the
-expected share of words from each domain meets its target: a least-squares problem solved
-by projected gradient steps. A step needs only each domain's expected words, one small
-aggregation over all documents; rates are never gathered. All of it is DataFrame operations.
+expected share of words from each domain meets its target, and which differ least from even
+rates. Such rates follow from one price per domain, found by Newton steps until the targets
+are met or the error stops falling. The steps need only the words of each distinct
+combination of rounded probabilities; documents and their rates are never gathered.
 """
 
 from __future__ import annotations
 
+import logging
 import math
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapshot_ledger.llm.text_arrays import free_name, stored, without
 
+log = logging.getLogger(__name__)
+
 # The classifier reads about this many labelled documents and keeps this many tokens.
 TRAINING_DOCUMENTS = 10_000
 TOKENS = 200
 # A text's evidence counts as that of this many tokens at most, since tokens of one text
 # aren't independent.
 EVIDENCE = 40.0
-STEPS = 25
+# Largest error of a domain's share of the words.
 TOLERANCE = 0.005
+# The fit may miss a target by this much for each unit of its price, which keeps rates
+# moderate; the smaller ones are for targets that are hard to reach.
+SLACKS = [1e-5, 1e-7, 1e-9]
+# Below this expected gain of a step the error has stopped falling.
+LEAST_GAIN = 1e-10
+# Sizes of a mix that must keep documents, as multiples of the input's words.
+SIZES = [1.5**i for i in range(6)]
 TARGETS = {"good": 0.95, "poor": 0.03, "toxic": 0.02}
 
 
@@ -81,35 +93,57 @@ def domain_posteriors(docs: DataFrame, model: DataFrame, domains: list[str], key
     return found.select(key, (F.coalesce("words", F.lit(0.0)) * F.col("copies")).alias("words"), *rounded)
 
 
-def fit_rates(posteriors: DataFrame, targets: list[float]) -> Column:
+def fit_rates(posteriors: DataFrame, targets: list[float], keep: int | None = None) -> Column:
     """Rate of every row, as an expression over its domain probabilities.
 
-    Rows with the same probabilities have the same rate, so the steps run over the words
-    of each distinct combination, of which rounding leaves a bounded number.
+    Rows with the same probabilities have the same rate, so the steps run in the driver over
+    the words of each distinct combination. Rounding bounds their number, whatever the
+    number of rows (5,151 for three domains). With ``keep``,
+    rows whose likeliest domain has that number get a rate of 1 or more, and the mix grows
+    until the targets can be met.
     """
     names = [f"p{i}" for i in range(len(targets))]
-    cells = stored(posteriors.groupBy(*names).agg(F.sum("words").alias("words")), "probability-cells")
-
-    def rate(steps: list[list[float]]) -> Column:
-        if not steps:
-            return F.lit(1.0)
-        move = lambda have, step: F.greatest(F.lit(0.0), have - sum(F.col(p) * step[i] for i, p in enumerate(names)))
-        return F.aggregate(F.lit(steps), F.lit(1.0), move)
-
-    def expected(steps: list[list[float]]) -> list[float]:
-        return [x or 0.0 for x in cells.agg(*[F.sum(F.col("words") * rate(steps) * F.col(p)) for p in names]).first()]
-
-    steps: list[list[float]] = []
-    have = start = expected(steps)
-    total = sum(start) or 1.0
-    while len(steps) < STEPS:
-        off = [h - t * total for h, t in zip(have, targets)]
-        if max(map(abs, off)) <= TOLERANCE * total:
+    cells = np.array(posteriors.groupBy(*names).agg(F.sum("words")).collect(), float).reshape(-1, len(names) + 1)
+    chances, words = cells[:, :-1], cells[:, -1]
+    total = (words @ chances).sum()
+    if not total:
+        return F.lit(1.0)
+    words, wanted = words / total, np.array(targets)
+    least = np.zeros(len(words)) if keep is None else (chances[:, keep] >= chances.max(axis=1)).astype(float)
+
+    def measured(prices: np.ndarray, size: float, slack: float) -> tuple[float, np.ndarray, np.ndarray, np.ndarray]:
+        """Value to minimise, its downward slope and curvature, and each domain's share."""
+        rate = size * (1 - chances @ prices)
+        free = rate > least
+        value = words @ np.where(free, rate**2 / 2, least * rate - least**2 / 2) / size**2
+        shares = (words * np.maximum(least, rate)) @ chances / size
+        curve = (chances * (words * free)[:, None]).T @ chances + slack * np.eye(len(names))
+        return value + wanted @ prices + slack * prices @ prices / 2, shares - wanted - slack * prices, curve, shares
+
+    sizes = [1.0] if keep is None else SIZES
+    for size, slack in [*[(size, SLACKS[0]) for size in sizes], *[(sizes[-1], slack) for slack in SLACKS[1:]]]:
+        prices = np.zeros(len(names))
+        value, slope, curve, shares = measured(prices, size, slack)
+        while np.abs(shares - wanted).max() > TOLERANCE:
+            step = np.linalg.solve(curve, slope)
+            gain, part = slope @ step, 1.0
+            if gain <= LEAST_GAIN:
+                break
+            while (found := measured(prices + part * step, size, slack))[0] > value - 1e-4 * part * gain and part > 1e-6:
+                part /= 2
+            if found[0] >= value:
+                break
+            prices = prices + part * step
+            value, slope, curve, shares = found
+        if np.abs(shares - wanted).max() <= TOLERANCE:
             break
-        # Steps scaled by each domain's size converge alike for large and small domains.
-        steps.append([o / max(s, 1e-9 * total) for o, s in zip(off, start)])
-        have = expected(steps)
-    return rate(steps)
+    else:
+        log.warning("targets %s cannot be reached; the closest mix has %s", wanted.round(4).tolist(), (shares / shares.sum()).round(4).tolist())
+    rate = size * (1 - sum(F.col(p) * float(price) for p, price in zip(names, prices)))
+    if keep is None:
+        return F.greatest(F.lit(0.0), rate)
+    likeliest = F.col(names[keep]) >= F.greatest(*names, F.lit(0.0))
+    return F.greatest(F.when(likeliest, 1.0).otherwise(0.0), rate)
 
 
 def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> DataFrame:
@@ -120,7 +154,7 @@ def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, floa
     Every input row gets a rate, repeated rows too; a row without words has the rate of its
     (even) probabilities and no weight in the fit. If no row is labelled, all
     probabilities are even. Targets that the documents cannot reach are met as closely as
-    possible.
+    possible, and a warning tells the shares reached.
     """
     if not targets or min(targets.values()) < 0 or not math.fsum(targets.values()):
         raise ValueError("targets must be nonnegative weights of at least one domain")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from snapshot_ledger.llm.mixing import mix_to_targets, mixing_plan
+from snapshot_ledger.llm.mixing import fit_rates, mix_to_targets, mixing_plan
 
 
 def test_rates_meet_targets(spark):
@@ -19,6 +19,28 @@ def test_rates_meet_targets(spark):
     assert len(rows) == 400 and words[True] / sum(words.values()) == pytest.approx(0.75, abs=0.03)
 
 
+# Words of texts that are good, poor and toxic with these probabilities.
+UNCERTAIN = [(0.98, 0.01, 0.01, 3000.0), (0.93, 0.01, 0.06, 2000.0), (0.89, 0.01, 0.1, 3000.0), (0.55, 0.05, 0.4, 600.0), (0.1, 0.8, 0.1, 300.0), (0.05, 0.01, 0.94, 1100.0)]
+
+
+def shares(rows) -> list[float]:
+    words = [sum(r.words * r.rate * r[p] for r in rows) for p in ("p0", "p1", "p2")]
+    return [w / sum(words) for w in words]
+
+
+def test_uncertain_texts_meet_targets(spark):
+    cells = spark.createDataFrame(UNCERTAIN, "p0 double, p1 double, p2 double, words double")
+    rows = cells.withColumn("rate", fit_rates(cells, [0.95, 0.03, 0.02])).collect()
+    assert shares(rows) == pytest.approx([0.95, 0.03, 0.02], abs=0.0051)
+
+
+def test_unreachable_targets_are_reported(spark, caplog):
+    cells = spark.createDataFrame([(0.5, 0.5, 10.0), (0.6, 0.4, 10.0)], "p0 double, p1 double, words double")
+    rate = fit_rates(cells, [0.9, 0.1])
+    assert "cannot be reached" in caplog.text
+    assert all(r.rate >= 0 for r in cells.select(rate.alias("rate")).collect())
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, None), (None, ""), (3, "a b"), (3, "a b")], "doc_id long, text string")
     none = spark.createDataFrame([(None, "a"), ("x", None)], "text string, domain string")
