@@ -30,6 +30,8 @@ HINTS = re.compile(
     r"|notices?|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])",
     re.I,
 )
+# Names that tell of a page's layout or state, not of what the element holds.
+STATES = re.compile(r"(?<!\S)(?:(?:has|with|no)[_-]\S*|\S*[_-](?:open|closed))(?!\S)", re.I)
 TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*>|\Z)|<(/?)([a-z][\w:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*+)>|<[!?/][^>]*>", re.I | re.S
 )
@@ -56,10 +58,45 @@ class Block:
         self.verdict = verdict
 
 
+def boilerplate_name(attributes: str) -> bool:
+    """Whether a class, id or role marks the element as boilerplate."""
+    named = " ".join(filter(None, (x for found in NAMES.findall(attributes) for x in found)))
+    return bool(HINTS.search(named) and HINTS.search(STATES.sub(" ", named)))
+
+
+def excused(page: str) -> set[int]:
+    """Where elements start whose boilerplate names don't count, as they hold the article.
+
+    If an article stands outside all elements with such names, they do count: those that
+    hold an article then are comments or teasers.
+    """
+    stack: list[tuple[str, int | None, bool]] = []
+    found: set[int] = set()
+    for tag in TAG.finditer(page):
+        name = (tag[3] or "").lower()
+        if tag[2]:
+            if any(name == opened for opened, _, _ in stack):
+                while stack.pop()[0] != name:
+                    pass
+        elif name and name not in VOID and name != "p":
+            # Nothing counts within an article or an element that is dropped anyway.
+            over = bool(stack) and stack[-1][2]
+            named = tag.start() if not over and name != "body" and boilerplate_name(tag[4]) else None
+            over_here = over or name in ARTICLE or name in DROPPED or bool(CONCEALED.search(tag[4]))
+            stack.append((name, named, over_here))
+            if name in ARTICLE and not over and not CONCEALED.search(tag[4]):
+                holders = {start for _, start, _ in stack if start is not None}
+                if not holders:
+                    return set()
+                found |= holders
+    return found
+
+
 def blocks_of(page: str) -> Iterator[tuple[str, int, bool | None]]:
     """Text, characters within links and structural verdict of each block with text."""
     stack: list[tuple[str, bool | None]] = []
     block, at = Block(None), 0
+    holders = excused(page) if re.search(r"<(?:article|main)\b", page, re.I) else set()
 
     def closed(done: Block) -> Iterator[tuple[str, int, bool | None]]:
         if text := " ".join(html.unescape("".join(done.parts)).split()):
@@ -83,8 +120,8 @@ def blocks_of(page: str) -> Iterator[tuple[str, int, bool | None]]:
                     pass
         elif name not in VOID:
             if verdict is not False:
-                named = " ".join(filter(None, (x for found in NAMES.findall(tag[4]) for x in found)))
-                if name in DROPPED and not (name == "header" and verdict) or HINTS.search(named) and name != "body" or CONCEALED.search(tag[4]):
+                named = name != "body" and tag.start() not in holders and boilerplate_name(tag[4])
+                if name in DROPPED and not (name == "header" and verdict) or named or CONCEALED.search(tag[4]):
                     verdict = False
                 elif name in ARTICLE:
                     verdict = True

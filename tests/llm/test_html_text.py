@@ -16,6 +16,15 @@ def test_article_is_kept_whole():
     assert main_text(page) == "Fish & chips\nShort.\nBold text goes on\n1 < 2"
 
 
+def test_names_of_layout_do_not_discard_the_article():
+    article = f"<article><p>{LONG}</p></article>"
+    for name in ("layout has-sidebar", "no-sidebar", "sidebar", "with-menu"):
+        assert main_text(f'<body><div class="{name}">{article}</div></body>') == LONG
+    assert main_text(f'<article class="post comments-open"><p>{LONG}</p></article>') == LONG
+    assert main_text(f'<main class="widget"><p>{LONG}</p><div class="comments"><article>Nice!</article></div></main>') == LONG
+    assert main_text(f'{article}<div class="related"><article>Another story</article></div>') == LONG
+
+
 def test_open_blocks_take_the_nearest_verdict():
     links = "<div>" + "<a href='/a'>One link after another</a> " * 5 + "</div>"
     assert main_text(f"<body><h1>Head</h1><p>{LONG}</p><p>Short.</p>{links}<p>Imprint</p></body>") == f"Head\n{LONG}\nShort."
