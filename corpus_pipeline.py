@@ -42,12 +42,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) ->
 def mix_domains(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents as often as their rate says: whole times, and once more by chance.
 
-    The chance depends on the document's id alone, so a rerun takes the same documents.
+    Documents that are most likely good all stay, at least once. The chance depends on the document's id alone, so a rerun takes the same documents.
     """
     labelled = labelled_domains(docs, spark.read.parquet(f"{tables}/labels.parquet"))
     chance = F.pmod(F.xxhash64(F.lit("mix"), "doc_id"), F.lit(1_000_000)) / 1_000_000
     times = F.floor(F.col("rate") + chance).cast("int")
-    return mix_to_targets(docs, labelled, TARGETS).withColumn("rate", F.explode(F.array_repeat(F.lit(1), times))).select(docs.columns)
+    return mix_to_targets(docs, labelled, TARGETS, keep="good").withColumn("rate", F.explode(F.array_repeat(F.lit(1), times))).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -146,11 +146,12 @@ def fit_rates(posteriors: DataFrame, targets: list[float], keep: int | None = No
     return F.greatest(F.when(likeliest, 1.0).otherwise(0.0), rate)
 
 
-def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> DataFrame:
+def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], keep: str | None = None) -> DataFrame:
     """Add to every document the rate at which a mix with the target weights takes it.
 
     ``docs`` has text; ``labelled`` has text and domain; ``targets`` gives each domain's
-    share of the words (normalised to sum 1). The column rate replaces one of that name.
+    share of the words (normalised to sum 1). Documents whose likeliest domain is ``keep``
+    get a rate of 1 or more, for which the mix may outgrow the input. The column rate replaces one of that name.
     Every input row gets a rate, repeated rows too; a row without words has the rate of its
     (even) probabilities and no weight in the fit. If no row is labelled, all
     probabilities are even. Targets that the documents cannot reach are met as closely as
@@ -164,7 +165,7 @@ def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, floa
     model = stored(learn_domains(labelled, domains), "domain-tokens")
     texts = docs.select(F.xxhash64("text").alias(key), "text")
     posteriors = stored(domain_posteriors(texts, model, domains, key), "domain-posteriors")
-    rate = fit_rates(posteriors, [targets[d] / math.fsum(targets.values()) for d in domains])
+    rate = fit_rates(posteriors, [targets[d] / math.fsum(targets.values()) for d in domains], None if keep is None else domains.index(keep))
     rates = stored(posteriors.select(key, rate.alias("rate")), "document-rates")
     return docs.withColumn(key, F.xxhash64("text")).join(rates, key).drop(key)
 

@@ -34,6 +34,13 @@ def test_uncertain_texts_meet_targets(spark):
     assert shares(rows) == pytest.approx([0.95, 0.03, 0.02], abs=0.0051)
 
 
+def test_likely_good_texts_are_all_kept(spark):
+    cells = spark.createDataFrame(UNCERTAIN, "p0 double, p1 double, p2 double, words double")
+    rows = cells.withColumn("rate", fit_rates(cells, [0.95, 0.03, 0.02], keep=0)).collect()
+    assert all(r.rate >= 1 for r in rows if r.p0 > 0.5)
+    assert shares(rows) == pytest.approx([0.95, 0.03, 0.02], abs=0.0051)
+
+
 def test_unreachable_targets_are_reported(spark, caplog):
     cells = spark.createDataFrame([(0.5, 0.5, 10.0), (0.6, 0.4, 10.0)], "p0 double, p1 double, words double")
     rate = fit_rates(cells, [0.9, 0.1])
