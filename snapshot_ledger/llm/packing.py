@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapshot_ledger.llm.jaccard_join import near_duplicates
 from snapshot_ledger.llm.text_arrays import stored
 
 SEQUENCE_WORDS = 2048
@@ -67,6 +68,12 @@ def pack(sizes: list[int], clusters: list, sources: list, capacity: int) -> list
     return places
 
 
+def counted(docs: DataFrame) -> DataFrame:
+    """Documents with their number of words in place of their text."""
+    words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long")
+    return docs.withColumn("words", words).drop("text")
+
+
 def pack_documents(docs: DataFrame, capacity: int = SEQUENCE_WORDS) -> DataFrame:
     """Place of every document's words in sequences of ``capacity`` words.
 
@@ -76,8 +83,12 @@ def pack_documents(docs: DataFrame, capacity: int = SEQUENCE_WORDS) -> DataFrame
     pieces. Repeated rows are packed one by one; a document without words (null, empty or
     blank text) takes no room and has no row.
     """
-    words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long")
-    sized = stored(docs.select("doc_id", F.col("source").cast("string"), F.col("cluster").cast("string"), words.alias("words")).filter("words > 0"), "counted-documents")
+    return pack_counted(counted(docs.select("doc_id", "text", "source", "cluster")), capacity)
+
+
+def pack_counted(docs: DataFrame, capacity: int = SEQUENCE_WORDS) -> DataFrame:
+    """Like pack_documents, for documents with a number of words in place of the text."""
+    sized = stored(docs.select("doc_id", F.col("source").cast("string"), F.col("cluster").cast("string"), "words").filter("words > 0"), "counted-documents")
     pieces = sized.withColumn("first_word", F.explode(F.sequence(F.lit(0).cast("long"), F.col("words") - 1, F.lit(capacity).cast("long"))))
     pieces = pieces.withColumn("n_words", F.least(F.col("words") - F.col("first_word"), F.lit(capacity))).drop("words")
     total = sized.agg(F.sum(F.ceil(F.col("words") / capacity))).first()[0] or 0
@@ -106,6 +117,8 @@ def pack_documents(docs: DataFrame, capacity: int = SEQUENCE_WORDS) -> DataFrame
 
 
 def packing_plan(spark: SparkSession, tables: str) -> DataFrame:
-    """All documents packed into sequences; equal texts, but for case, stay apart."""
-    docs = spark.read.parquet(f"{tables}/documents.parquet")
-    return pack_documents(docs.select("doc_id", "text", "source", F.xxhash64(F.lower("text")).alias("cluster")))
+    """All documents packed into sequences; near copies stay apart."""
+    docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text", "source")
+    clusters = near_duplicates(docs).groupBy("doc_id").agg(F.min("component_id").alias("cluster"))
+    # Texts are counted before the join, so that it shuffles none.
+    return pack_counted(counted(docs).join(clusters, "doc_id", "left"))

@@ -35,6 +35,14 @@ def test_whole_table(spark, tables):
     assert words > 0.9 * 2048 * len(sequences)
 
 
+def test_near_copies_stay_apart(spark, workdir):
+    text = " ".join(f"word{i}" for i in range(100))
+    rows = [(1, text, "a"), (2, text.replace("word99", "other"), "b"), (3, text.replace(" ", "  "), "c"), (4, "something else", "d")]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{workdir}/documents.parquet")
+    placed = {r.doc_id: r.sequence for r in packing_plan(spark, workdir).collect()}
+    assert len({placed[i] for i in (1, 2, 3)}) == 3 and len(placed) == 4
+
+
 def test_odd_rows(spark):
     rows = [(1, None, "a", None), (2, " ", None, None), (None, "x y", None, None), (4, "x y", None, None), (4, "x y", None, None), (5, "w " * 5000, "a", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, cluster string")
