@@ -119,7 +119,7 @@ def frequent_shingles(docs: DataFrame, length: int, most: int) -> np.ndarray:
 def sketch(docs: DataFrame, length: int, percent: int, frequent: np.ndarray) -> DataFrame:
     """Size, content hash, group and prefix of every document's shingle set.
 
-    A task gives the prefix of each group once, at the group's first document.
+    A task gives the prefix of each group once, at the group's first document with an id.
     """
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
@@ -134,7 +134,8 @@ def sketch(docs: DataFrame, length: int, percent: int, frequent: np.ndarray) ->
             keep = np.where(size > 0, size - -(-size * percent // 100) + 1, 0)
             family = mix(sums[sets.offsets[:-1] + keep] - sums[sets.offsets[:-1]] + size.astype(np.uint64))
             new = np.zeros(len(size), bool)
-            for i in np.flatnonzero(size).tolist():
+            named = batch["doc_id"].is_valid().to_numpy(zero_copy_only=False)
+            for i in np.flatnonzero((size > 0) & named).tolist():
                 if (group := int(family[i])) not in given:
                     given.add(group)
                     new[i] = True

@@ -88,3 +88,9 @@ def test_components_of_random_links(spark):
 def test_whole_table(spark, tables):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{tables}/documents.parquet").collect()}
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicate_plan(spark, tables).collect()} == brute_force(texts)
+
+
+def test_row_without_id_first(spark):
+    text = " ".join(f"word{i}" for i in range(100))
+    docs = spark.createDataFrame([(None, text), (1, text), (2, text.replace("word99", "other"))], "doc_id long, text string").coalesce(1)
+    assert {r.doc_id: r.component_id for r in near_duplicates(docs).collect()} == {None: None, 1: 1, 2: 1}
