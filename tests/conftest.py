@@ -1,8 +1,7 @@
-"""Shared fixtures: one local Spark session and the table folders named by TEST_DATA_DIR."""
+"""Shared fixtures: one local Spark session and scratch folders."""
 
 from __future__ import annotations
 
-import os
 import sys
 import tempfile
 from pathlib import Path
@@ -14,12 +13,6 @@ sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 from snapshot_ledger.session import build_session
 
 
-def data_dir(scale: str) -> str:
-    """Folder of one scale's tables under TEST_DATA_DIR (which must be set)."""
-    root = os.environ["TEST_DATA_DIR"]
-    return str(Path(root) / scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(

@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same, duck
-from conftest import data_dir
 from snapshot_ledger.plans import audits
+from table_folders import data_dir
 
 CASES = [
     ("quota_window", audits.quota_window_plan, audits.QUOTA_WINDOW_SQL),

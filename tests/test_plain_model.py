@@ -7,8 +7,8 @@ from collections import Counter
 import pytest
 
 import plain_model as model
-from conftest import data_dir
 from snapshot_ledger.plans import history, loads, search
+from table_folders import data_dir
 
 SCALES = ["sf0.01", "odd"]
 

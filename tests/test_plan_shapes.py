@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import data_dir
 from snapshot_ledger.plans import audits, history, loads, ownership, search
+from table_folders import data_dir
 
 PLANS = [
     loads.ingest_outcomes_plan,

@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same, duck
-from conftest import data_dir
 from snapshot_ledger.plans import history, ownership, search
+from table_folders import data_dir
 
 CASES = [
     ("snapshot_count", history.snapshot_count_plan, history.SNAPSHOT_COUNT_SQL),

@@ -7,9 +7,9 @@ from collections import Counter, defaultdict
 import pytest
 
 import plain_model as model
-from conftest import data_dir
 from snapshot_ledger.plans import audits, history
 from snapshot_ledger.sources.key_files import key_list_scan, read_key_files
+from table_folders import data_dir
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
