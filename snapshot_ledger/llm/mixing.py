@@ -1,11 +1,14 @@
 """Mixing documents to target weights of domains that are only known for some of them.
 
-A naive Bayes classifier, fitted on labelled documents, gives every document a probability
-for each domain. The operator then finds nonnegative rates, one per document, at which the
-expected share of words from each domain meets its target, and which differ least from even
-rates. Such rates follow from one price per domain, found by Newton steps until the targets
-are met or the error stops falling. The steps need only the words of each distinct
-combination of rounded probabilities; documents and their rates are never gathered.
+A naive Bayes classifier, fitted on one half of the labelled documents and calibrated on the
+other, gives every document a probability for each domain. Accelerated projected gradient
+steps then find nonnegative rates, one per document, at which the expected words of each
+domain have the wanted shares. The steps start from a rate of 1 for all, so they change no more than the
+targets ask for, and the rates stay within bounds, so no document is repeated without end.
+
+Every step is an aggregation over the documents' probabilities. What a step leaves behind is
+one number per domain, and a document's rate follows from these numbers and its own
+probabilities, so rates are neither stored between steps nor gathered.
 """
 
 from __future__ import annotations
@@ -21,153 +24,154 @@ from snapshot_ledger.llm.text_arrays import free_name, stored, without
 
 log = logging.getLogger(__name__)
 
-# The classifier reads about this many labelled documents and keeps this many tokens.
+# The classifier reads about this many labelled documents and keeps this many marks.
 TRAINING_DOCUMENTS = 10_000
-TOKENS = 200
-# A text's evidence counts as that of this many tokens at most, since tokens of one text
-# aren't independent.
-EVIDENCE = 40.0
-# Largest error of a domain's share of the words.
-TOLERANCE = 0.005
-# The fit may miss a target by this much for each unit of its price, which keeps rates
-# moderate; the smaller ones are for targets that are hard to reach.
-SLACKS = [1e-5, 1e-7, 1e-9]
-# Below this expected gain of a step the error has stopped falling.
-LEAST_GAIN = 1e-10
-# Sizes of a mix that must keep documents, as multiples of the input's words.
-SIZES = [1.5**i for i in range(6)]
+MARKS = 200
+# Words longer than this also count by their beginning, which inflected words share.
+STEM = 5
+# Calibration trusts the classifier as much as this many labelled documents.
+TRUST = 2.0
+# Largest error of a domain's share of the words, and most steps towards it.
+TOLERANCE = 0.002
+STEPS = 60
+# No document is taken more often than this.
+MOST_COPIES = 2.0
 TARGETS = {"good": 0.95, "poor": 0.03, "toxic": 0.02}
 
 
-def tokens(text: str) -> Column:
-    """Lower-case words and runs of other marks."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"(\p{L}+|[^\p{L}\s]+)"), F.lit(1))
-
-
-def learn_domains(labelled: DataFrame, domains: list[str]) -> DataFrame:
-    """Log-likelihood of the most telling tokens in each domain: token, d0, d1, ...
-
-    ``labelled`` has text and domain; rows with null or another domain are left out.
-    """
-    labelled = stored(labelled.filter(F.col("domain").isin(domains) & F.col("text").isNotNull()).select("text", "domain"), "labelled-texts")
-    share = TRAINING_DOCUMENTS / max(labelled.count(), 1)
-    if share < 1:
-        labelled = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
-    sizes = {r.domain: r.n for r in labelled.groupBy("domain").agg(F.count(F.lit(1)).alias("n")).collect()}
-    counts = labelled.select("domain", F.explode(F.array_distinct(tokens("text"))).alias("token")).groupBy("token").agg(*[F.count_if(F.col("domain") == d).alias(f"n{i}") for i, d in enumerate(domains)])
-    rates = counts.select("token", *[F.log((F.col(f"n{i}") + 0.5) / (sizes.get(d, 0) + 1.0)).alias(f"d{i}") for i, d in enumerate(domains)], sum(F.col(f"n{i}") for i in range(len(domains))).alias("n"))
-    columns = [f"d{i}" for i in range(len(domains))]
-    spread = F.greatest(*columns) - F.least(*columns) if len(columns) > 1 else F.lit(0.0)
-    telling = rates.orderBy(F.desc(spread * F.sqrt("n")), "token").limit(TOKENS).select("token", *columns)
-    prior = domain_shares(labelled.sparkSession, [sizes.get(d, 0) for d in domains])
-    return telling.unionByName(prior)
-
-
-def domain_shares(spark: SparkSession, sizes: list[int]) -> DataFrame:
-    """Log share of each domain as the row of the empty token, which every text holds."""
-    shares = [math.log((n + 0.5) / (sum(sizes) + 0.5 * len(sizes))) for n in sizes]
-    return spark.range(1).select(F.lit("").alias("token"), *[F.lit(x).alias(f"d{i}") for i, x in enumerate(shares)])
-
-
-def domain_posteriors(docs: DataFrame, model: DataFrame, domains: list[str], key: str) -> DataFrame:
-    """Words and domain probabilities (p0, p1, ...) of every distinct text, by its key.
-
-    The words count once for each copy of the text.
+def marks(text: str) -> Column:
+    """What the classifier sees of a text: distinct words, beginnings of words, other signs."""
+    found = F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"(\p{L}+|[^\p{L}\s]+)"), F.lit(1)))
+    stems = F.transform(F.filter(found, lambda w: F.length(w) > STEM), lambda w: F.concat(F.substring(w, 1, STEM), F.lit("~")))
+    return F.array_union(found, stems)
+
+
+def chances(logs: list[Column]) -> Column:
+    """Probabilities, to one decimal, from the domains' log-likelihoods."""
+    best = F.greatest(*logs, F.lit(-1e300))
+    odds = [F.exp(x - best) for x in logs]
+    return F.array(*[F.round(o / sum(odds), 1) for o in odds])
+
+
+class DomainModel:
+    """Naive Bayes over the most telling marks, calibrated on labelled documents it hasn't seen."""
+
+    def __init__(self, labelled: DataFrame, domains: list[str]):
+        """``labelled`` has text and domain; rows with null or another domain are left out."""
+        self.domains = domains
+        rows = labelled.filter(F.col("domain").isin(domains) & F.col("text").isNotNull())
+        seen = stored(rows.select("domain", (F.pmod(F.xxhash64("text"), F.lit(2)) == 0).alias("held_out"), marks("text").alias("marks")), "labelled-marks")
+        self._learn(seen.filter("NOT held_out"))
+        tested = seen.filter("held_out").groupBy(self._guess(F.col("marks")).alias("guess"))
+        counts = tested.agg(*[F.count_if(F.col("domain") == d).alias(f"n{i}") for i, d in enumerate(domains)]).collect()
+        # One entry per combination of rounded probabilities, of which the sample bounds the number.
+        self.calibrated = {tuple(r[0]): [(n + TRUST * p) / (sum(r[1:]) + TRUST) for n, p in zip(r[1:], r[0])] for r in counts}
+
+    def _learn(self, rows: DataFrame) -> None:
+        sizes = {r.domain: r["count"] for r in rows.groupBy("domain").count().collect()}
+        sizes = [sizes.get(d, 0) for d in self.domains]
+        counts = rows.select("domain", F.explode("marks").alias("mark")).groupBy("mark").agg(
+            *[F.count_if(F.col("domain") == d).alias(f"n{i}") for i, d in enumerate(self.domains)], F.count(F.lit(1)).alias("n")
+        )
+        rates = [F.log((F.col(f"n{i}") + 0.5) / (n + 1.0)) for i, n in enumerate(sizes)]
+        spread = F.greatest(*rates, F.lit(-1e300)) - F.least(*rates, F.lit(1e300))
+        top = counts.select("mark", F.array(*rates).alias("logs"), (spread * F.sqrt("n")).alias("weight")).orderBy(F.desc("weight"), "mark").limit(MARKS).collect()
+        self.known = {r.mark: list(r.logs) for r in top}
+        self.prior = [math.log((n + 0.5) / (sum(sizes) + 0.5 * len(sizes))) for n in sizes]
+
+    def _guess(self, found: Column) -> Column:
+        if not self.known:
+            return chances([F.lit(x) for x in self.prior])
+        table = F.map_from_arrays(F.lit(list(self.known)), F.array(*[F.lit(x) for x in self.known.values()]))
+        telling = F.transform(F.filter(found, lambda m: m.isin(list(self.known))), lambda m: F.element_at(table, m))
+        start = F.array(*[F.lit(x) for x in self.prior])
+        total = F.aggregate(telling, start, lambda a, b: F.zip_with(a, b, lambda x, y: x + y))
+        return F.aggregate(F.array(total), F.array().cast("array<double>"), lambda _, t: chances([t[i] for i in range(len(self.domains))]))
+
+    def probabilities(self, text: str) -> Column:
+        """Calibrated probability of each domain, in the order of ``domains``.
+
+        A null text has the probabilities of a text without telling marks.
+        """
+        guess = self._guess(F.coalesce(marks(text), F.array().cast("array<string>")))
+        if not self.calibrated:
+            return guess
+        table = F.map_from_arrays(F.array(*[F.lit(list(k)) for k in self.calibrated]), F.array(*[F.lit(v) for v in self.calibrated.values()]))
+        return F.aggregate(F.array(guess), F.array().cast("array<double>"), lambda _, g: F.coalesce(F.try_element_at(table, g), g))
+
+
+def scored(docs: DataFrame, model: DomainModel, out: str) -> DataFrame:
+    """Add to every document the struct ``out``: its number of words and domain probabilities."""
+    words = F.coalesce(F.regexp_count("text", F.lit(r"[^ \t\n\x0B\f\r]+")), F.lit(0)).cast("double")
+    return docs.withColumn(out, F.struct(words.alias("words"), model.probabilities("text").alias("chances")))
+
+
+def fit_rates(docs: DataFrame, score: str, targets: list[float], keep: int | None = None, most: float = MOST_COPIES) -> tuple[Column, list[float]]:
+    """Rate of every document, as an expression over its probabilities, and the shares reached.
+
+    ``score`` names the struct that :func:`scored` adds. Documents whose likeliest domain has
+    the number ``keep`` get a rate of 1 or more. Targets that no rates within the bounds can
+    meet are met as closely as possible, and a warning tells the shares reached.
     """
-    columns = [f"d{i}" for i in range(len(domains))]
-    words = F.regexp_count("text", F.lit(r"[^ \t\n\x0B\f\r]+")).cast("double")
-    # The model holds at most TOKENS tokens and the empty one; a text's others tell nothing.
-    known = F.lit([r.token for r in model.select("token").collect()])
-    telling = F.coalesce(F.array_intersect(tokens("text"), known), F.array().cast("array<string>"))
-    found = (
-        docs.select(key, words.alias("words"), F.array_append(telling, F.lit("")).alias("tokens"))
-        .select(key, "words", F.posexplode("tokens").alias("place", "token"))
-        .join(F.broadcast(model), "token", "left")
-        .groupBy(key)
-        .agg(F.max("words").alias("words"), F.count_if(F.col("place") == 0).alias("copies"), F.count("d0").alias("n"), *[F.sum(c).alias(c) for c in columns])
-    )
-    weight = F.least(F.lit(EVIDENCE) / F.greatest("n", F.lit(1)), 1 / F.col("copies"))
-    best = F.greatest(*columns, F.lit(-1e300))
-    odds = [F.coalesce(F.exp((F.col(c) - best) * weight), F.lit(1.0)) for c in columns]
-    rounded = [F.round(o / sum(odds), 2).alias(f"p{i}") for i, o in enumerate(odds)]
-    return found.select(key, (F.coalesce("words", F.lit(0.0)) * F.col("copies")).alias("words"), *rounded)
-
-
-def fit_rates(posteriors: DataFrame, targets: list[float], keep: int | None = None) -> Column:
-    """Rate of every row, as an expression over its domain probabilities.
-
-    Rows with the same probabilities have the same rate, so the steps run in the driver over
-    the words of each distinct combination. Rounding bounds their number, whatever the
-    number of rows (5,151 for three domains). With ``keep``,
-    rows whose likeliest domain has that number get a rate of 1 or more, and the mix grows
-    until the targets can be met.
-    """
-    names = [f"p{i}" for i in range(len(targets))]
-    cells = np.array(posteriors.groupBy(*names).agg(F.sum("words")).collect(), float).reshape(-1, len(names) + 1)
-    chances, words = cells[:, :-1], cells[:, -1]
-    total = (words @ chances).sum()
+    size = range(len(targets))
+    cells = stored(docs.groupBy(F.col(f"{score}.chances").alias("chances")).agg(F.sum(f"{score}.words").alias("words")).coalesce(1), "domain-words")
+    total = cells.agg(F.sum("words")).first()[0]
     if not total:
-        return F.lit(1.0)
-    words, wanted = words / total, np.array(targets)
-    least = np.zeros(len(words)) if keep is None else (chances[:, keep] >= chances.max(axis=1)).astype(float)
-
-    def measured(prices: np.ndarray, size: float, slack: float) -> tuple[float, np.ndarray, np.ndarray, np.ndarray]:
-        """Value to minimise, its downward slope and curvature, and each domain's share."""
-        rate = size * (1 - chances @ prices)
-        free = rate > least
-        value = words @ np.where(free, rate**2 / 2, least * rate - least**2 / 2) / size**2
-        shares = (words * np.maximum(least, rate)) @ chances / size
-        curve = (chances * (words * free)[:, None]).T @ chances + slack * np.eye(len(names))
-        return value + wanted @ prices + slack * prices @ prices / 2, shares - wanted - slack * prices, curve, shares
-
-    sizes = [1.0] if keep is None else SIZES
-    for size, slack in [*[(size, SLACKS[0]) for size in sizes], *[(sizes[-1], slack) for slack in SLACKS[1:]]]:
-        prices = np.zeros(len(names))
-        value, slope, curve, shares = measured(prices, size, slack)
-        while np.abs(shares - wanted).max() > TOLERANCE:
-            step = np.linalg.solve(curve, slope)
-            gain, part = slope @ step, 1.0
-            if gain <= LEAST_GAIN:
-                break
-            while (found := measured(prices + part * step, size, slack))[0] > value - 1e-4 * part * gain and part > 1e-6:
-                part /= 2
-            if found[0] >= value:
-                break
-            prices = prices + part * step
-            value, slope, curve, shares = found
-        if np.abs(shares - wanted).max() <= TOLERANCE:
-            break
-    else:
-        log.warning("targets %s cannot be reached; the closest mix has %s", wanted.round(4).tolist(), (shares / shares.sum()).round(4).tolist())
-    rate = size * (1 - sum(F.col(p) * float(price) for p, price in zip(names, prices)))
-    if keep is None:
-        return F.greatest(F.lit(0.0), rate)
-    likeliest = F.col(names[keep]) >= F.greatest(*names, F.lit(0.0))
-    return F.greatest(F.when(likeliest, 1.0).otherwise(0.0), rate)
-
-
-def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], keep: str | None = None) -> DataFrame:
+        return F.lit(1.0), list(targets)
+
+    def walked(chance: Column, steps: list[list[float]]) -> Column:
+        """Rate after the steps (now), and where the next step's gradient is taken (ahead)."""
+        likeliest = F.lit(False) if keep is None else chance[keep] >= F.array_max(chance)
+        floor = F.when(likeliest, 1.0).otherwise(0.0)
+
+        def move(at: Column, step: Column) -> Column:
+            rate = F.least(F.lit(most), F.greatest(floor, at["ahead"] - sum(step[i] * (chance[i] - targets[i]) for i in size)))
+            return F.struct(rate.alias("now"), (rate + step[len(targets)] * (rate - at["now"])).alias("ahead"))
+
+        start = F.struct(F.lit(1.0).alias("now"), F.lit(1.0).alias("ahead"))
+        return F.aggregate(F.array(*[F.lit(s) for s in steps]), start, move) if steps else start
+
+    def measure(steps: list[list[float]]) -> tuple[np.ndarray, np.ndarray]:
+        """How far each domain's words are from those wanted, ahead, and the shares now."""
+        at = cells.select("chances", (F.col("words") / total).alias("part"), walked(F.col("chances"), steps).alias("at"))
+        sums = at.agg(*[F.sum(F.col("part") * F.col(f"at.{x}") * F.col("chances")[i]) for x in ("ahead", "now") for i in size]).first()
+        ahead, now = np.array(sums, float).reshape(2, -1)
+        return ahead - np.array(targets) * ahead.sum(), now / max(now.sum(), 1e-300)
+
+    off = [F.col("chances")[i] - targets[i] for i in size]
+    curve = np.array(cells.agg(*[F.sum(F.col("words") / total * a * b) for a in off for b in off]).first(), float).reshape(len(targets), -1)
+    pace = 1 / max(np.linalg.eigvalsh(curve).max(), 1e-12)
+    steps: list[list[float]] = []
+    slope, shares = measure(steps)
+    while np.abs(shares - targets).max() > TOLERANCE and len(steps) < STEPS:
+        steps.append([*(pace * slope).tolist(), len(steps) / (len(steps) + 3)])
+        slope, shares = measure(steps)
+    if np.abs(shares - targets).max() > TOLERANCE:
+        log.warning("targets %s are not reached; the closest mix has %s", np.round(targets, 4).tolist(), shares.round(4).tolist())
+    return walked(F.col(f"{score}.chances"), steps)["now"], shares.tolist()
+
+
+def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], keep: str | None = None, most: float = MOST_COPIES, chances: str | None = None) -> DataFrame:
     """Add to every document the rate at which a mix with the target weights takes it.
 
     ``docs`` has text; ``labelled`` has text and domain; ``targets`` gives each domain's
-    share of the words (normalised to sum 1). Documents whose likeliest domain is ``keep``
-    get a rate of 1 or more, for which the mix may outgrow the input. The column rate replaces one of that name.
-    Every input row gets a rate, repeated rows too; a row without words has the rate of its
-    (even) probabilities and no weight in the fit. If no row is labelled, all
-    probabilities are even. Targets that the documents cannot reach are met as closely as
-    possible, and a warning tells the shares reached.
+    share of the words (normalised to sum 1). Rates lie between 0 and ``most``; documents
+    whose likeliest domain is ``keep`` get a rate of 1 or more. The column rate replaces one
+    of that name; so does ``chances``, if named, which holds the number of words and the
+    probabilities of the domains in alphabetical order. Equal texts have equal rates. A row
+    without words (null, empty or blank text) has the rate of its probabilities and no weight
+    in the fit. Without labelled rows, all probabilities are even and all rates 1 or as
+    close to the targets as they can be.
     """
     if not targets or min(targets.values()) < 0 or not math.fsum(targets.values()):
         raise ValueError("targets must be nonnegative weights of at least one domain")
-    docs = without(docs, ["rate"])
-    key = free_name(docs, "content")
+    docs = without(docs, ["rate", *([chances] if chances else [])])
+    score = chances or free_name(docs, "score")
     domains = sorted(targets)
-    model = stored(learn_domains(labelled, domains), "domain-tokens")
-    texts = docs.select(F.xxhash64("text").alias(key), "text")
-    posteriors = stored(domain_posteriors(texts, model, domains, key), "domain-posteriors")
-    rate = fit_rates(posteriors, [targets[d] / math.fsum(targets.values()) for d in domains], None if keep is None else domains.index(keep))
-    rates = stored(posteriors.select(key, rate.alias("rate")), "document-rates")
-    return docs.withColumn(key, F.xxhash64("text")).join(rates, key).drop(key)
+    known = stored(scored(docs, DomainModel(labelled, domains), score), "scored-documents")
+    rate, _ = fit_rates(known, score, [targets[d] / math.fsum(targets.values()) for d in domains], None if keep is None else domains.index(keep), most)
+    mixed = known.withColumn("rate", rate)
+    return mixed if chances else mixed.drop(score)
 
 
 def labelled_domains(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -184,7 +188,11 @@ def labelled_domains(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def mixing_plan(spark: SparkSession, tables: str) -> DataFrame:
-    """Rate of every document in a mix of mostly good, clean words."""
-    docs = spark.read.parquet(f"{tables}/documents.parquet")
+    """Rate of every document in a mix of mostly good, clean words.
+
+    Documents that are most likely good are never thinned out. Words and probabilities (good,
+    poor, toxic) stay in the result, so that the shares of the mix can be added up.
+    """
+    docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
     labelled = labelled_domains(docs, spark.read.parquet(f"{tables}/labels.parquet"))
-    return mix_to_targets(docs.select("doc_id", "text"), labelled, TARGETS).select("doc_id", "rate")
+    return mix_to_targets(docs, labelled, TARGETS, keep="good", chances="score").select("doc_id", "rate", "score.words", "score.chances")

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from snapshot_ledger.llm import mixing
 from snapshot_ledger.llm.mixing import fit_rates, mix_to_targets, mixing_plan
 
 
@@ -23,29 +25,40 @@ def test_rates_meet_targets(spark):
 UNCERTAIN = [(0.98, 0.01, 0.01, 3000.0), (0.93, 0.01, 0.06, 2000.0), (0.89, 0.01, 0.1, 3000.0), (0.55, 0.05, 0.4, 600.0), (0.1, 0.8, 0.1, 300.0), (0.05, 0.01, 0.94, 1100.0)]
 
 
+def scores(spark, cells):
+    return spark.createDataFrame([((float(w), [float(x) for x in p]),) for *p, w in cells], "s struct<words: double, chances: array<double>>")
+
+
 def shares(rows) -> list[float]:
-    words = [sum(r.words * r.rate * r[p] for r in rows) for p in ("p0", "p1", "p2")]
+    words = [sum(r.s.words * r.rate * r.s.chances[i] for r in rows) for i in range(len(rows[0].s.chances))]
     return [w / sum(words) for w in words]
 
 
-def test_uncertain_texts_meet_targets(spark):
-    cells = spark.createDataFrame(UNCERTAIN, "p0 double, p1 double, p2 double, words double")
-    rows = cells.withColumn("rate", fit_rates(cells, [0.95, 0.03, 0.02])).collect()
-    assert shares(rows) == pytest.approx([0.95, 0.03, 0.02], abs=0.0051)
+@pytest.mark.parametrize("keep", [None, 0])
+def test_uncertain_texts_meet_targets(spark, keep):
+    cells, targets = scores(spark, UNCERTAIN), [0.92, 0.03, 0.05]
+    rate, reached = fit_rates(cells, "s", targets, keep, most=4.0)
+    rows = cells.withColumn("rate", rate).collect()
+    assert shares(rows) == pytest.approx(reached) and reached == pytest.approx(targets, abs=0.0021)
+    assert all(0 <= r.rate <= 4 for r in rows)
+    assert keep is None or all(r.rate >= 1 for r in rows if r.s.chances[0] > 0.5)
 
 
-def test_likely_good_texts_are_all_kept(spark):
-    cells = spark.createDataFrame(UNCERTAIN, "p0 double, p1 double, p2 double, words double")
-    rows = cells.withColumn("rate", fit_rates(cells, [0.95, 0.03, 0.02], keep=0)).collect()
-    assert all(r.rate >= 1 for r in rows if r.p0 > 0.5)
-    assert shares(rows) == pytest.approx([0.95, 0.03, 0.02], abs=0.0051)
+def test_unreachable_targets_are_reported(spark, caplog):
+    rate, reached = fit_rates(scores(spark, [(0.5, 0.5, 10), (0.6, 0.4, 10)]), "s", [0.9, 0.1])
+    assert "are not reached" in caplog.text and 0.5 <= reached[0] <= 0.6
 
 
-def test_unreachable_targets_are_reported(spark, caplog):
-    cells = spark.createDataFrame([(0.5, 0.5, 10.0), (0.6, 0.4, 10.0)], "p0 double, p1 double, words double")
-    rate = fit_rates(cells, [0.9, 0.1])
-    assert "cannot be reached" in caplog.text
-    assert all(r.rate >= 0 for r in cells.select(rate.alias("rate")).collect())
+def test_fit_is_the_nearest_mix(spark, monkeypatch):
+    """With free rates the steps end where a direct least-squares projection does."""
+    monkeypatch.setattr(mixing, "TOLERANCE", 1e-5)
+    p = np.array([c[:3] for c in UNCERTAIN])
+    w = np.array([c[3] for c in UNCERTAIN])
+    targets = np.array([0.86, 0.04, 0.10])
+    off = p - targets
+    expected = 1 - off @ np.linalg.pinv((off * w[:, None]).T @ off) @ (w @ off)
+    rows = (cells := scores(spark, UNCERTAIN)).withColumn("rate", fit_rates(cells, "s", targets.tolist())[0]).collect()
+    assert [r.rate for r in rows] == pytest.approx(expected.tolist(), abs=0.01)
 
 
 def test_odd_rows(spark):
@@ -58,5 +71,6 @@ def test_odd_rows(spark):
 def test_whole_table(spark, tables):
     rates = mixing_plan(spark, tables)
     assert rates.count() == spark.read.parquet(f"{tables}/documents.parquet").count()
-    mean = {(r.quality, r.toxic): r.rate for r in rates.join(spark.read.parquet(f"{tables}/labels.parquet"), "doc_id").groupBy("quality", "toxic").agg(F.avg("rate").alias("rate")).collect()}
-    assert mean[1, 0] > 1 > max(mean[0, 0], mean[1, 1])
+    labels = spark.read.parquet(f"{tables}/labels.parquet")
+    mean = {(r.quality, r.toxic): r.rate for r in rates.join(labels, "doc_id").groupBy("quality", "toxic").agg(F.avg("rate").alias("rate")).collect()}
+    assert mean[1, 0] > 0.9 and max(mean[0, 0], mean[1, 1]) < 0.6
