@@ -40,18 +40,19 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) ->
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents as often as their rate says: whole times, and once more by chance.
+    """Documents chosen so that good, poor and toxic words have their target shares.
 
-    Documents that are most likely good all stay, at least once. The chance depends on the document's id alone, so a rerun takes the same documents.
+    Documents that are most likely good all stay, and none is repeated; of the others, each
+    stays with its rate as probability. The choice depends on the document's id alone, so a
+    rerun takes the same documents; a null id counts as one more id.
     """
     labelled = labelled_domains(docs, spark.read.parquet(f"{tables}/labels.parquet"))
     chance = F.pmod(F.xxhash64(F.lit("mix"), "doc_id"), F.lit(1_000_000)) / 1_000_000
-    times = F.floor(F.col("rate") + chance).cast("int")
-    return mix_to_targets(docs, labelled, TARGETS, keep="good").withColumn("rate", F.explode(F.array_repeat(F.lit(1), times))).select(docs.columns)
+    return mix_to_targets(docs, labelled, TARGETS, keep="good", most=1.0).filter(chance < F.col("rate")).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Place of every document in the training sequences; a document's repeats stay apart."""
+    """Place of every document's words in the training sequences; equal texts stay apart."""
     return pack_documents(docs.withColumn("cluster", F.xxhash64("text")))
 
 
