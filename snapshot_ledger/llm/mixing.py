@@ -2,7 +2,7 @@
 
 A naive Bayes classifier, fitted on one half of the labelled documents and calibrated on the
 other, gives every document a probability for each domain. Accelerated projected gradient
-steps then find nonnegative rates, one per document, at which the expected words of each
+steps then find nonnegative rates, one per document, at which the expected tokens of each
 domain have the wanted shares. The steps start from a rate of 1 for all, so they change no more than the
 targets ask for, and the rates stay within bounds, so no document is repeated without end.
 
@@ -27,11 +27,11 @@ log = logging.getLogger(__name__)
 # The classifier reads about this many labelled documents and keeps this many marks.
 TRAINING_DOCUMENTS = 10_000
 MARKS = 200
-# Words longer than this also count by their beginning, which inflected words share.
-STEM = 5
+# Words count by this many letters at their beginning, which inflected words share.
+STEM = 6
 # Calibration trusts the classifier as much as this many labelled documents.
 TRUST = 2.0
-# Largest error of a domain's share of the words, and most steps towards it.
+# Largest error of a domain's share of the tokens, and most steps towards it.
 TOLERANCE = 0.002
 STEPS = 60
 # No document is taken more often than this.
@@ -39,11 +39,10 @@ MOST_COPIES = 2.0
 TARGETS = {"good": 0.95, "poor": 0.03, "toxic": 0.02}
 
 
-def marks(text: str) -> Column:
-    """What the classifier sees of a text: distinct words, beginnings of words, other signs."""
-    found = F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"(\p{L}+|[^\p{L}\s]+)"), F.lit(1)))
-    stems = F.transform(F.filter(found, lambda w: F.length(w) > STEM), lambda w: F.concat(F.substring(w, 1, STEM), F.lit("~")))
-    return F.array_union(found, stems)
+def tokens(text: str) -> Column:
+    """Runs of letters, cut to their beginning, and runs of other signs; a null text has none."""
+    pattern = rf"(?<!\p{{L}})\p{{L}}{{1,{STEM}}}|[^\p{{L}}\s]+"
+    return F.coalesce(F.regexp_extract_all(F.lower(text), F.lit(pattern), F.lit(0)), F.array().cast("array<string>"))
 
 
 def chances(logs: list[Column]) -> Column:
@@ -60,7 +59,7 @@ class DomainModel:
         """``labelled`` has text and domain; rows with null or another domain are left out."""
         self.domains = domains
         rows = labelled.filter(F.col("domain").isin(domains) & F.col("text").isNotNull())
-        seen = stored(rows.select("domain", (F.pmod(F.xxhash64("text"), F.lit(2)) == 0).alias("held_out"), marks("text").alias("marks")), "labelled-marks")
+        seen = stored(rows.select("domain", (F.pmod(F.xxhash64("text"), F.lit(2)) == 0).alias("held_out"), F.array_distinct(tokens("text")).alias("marks")), "labelled-marks")
         self._learn(seen.filter("NOT held_out"))
         tested = seen.filter("held_out").groupBy(self._guess(F.col("marks")).alias("guess"))
         counts = tested.agg(*[F.count_if(F.col("domain") == d).alias(f"n{i}") for i, d in enumerate(domains)]).collect()
@@ -83,17 +82,14 @@ class DomainModel:
         if not self.known:
             return chances([F.lit(x) for x in self.prior])
         table = F.map_from_arrays(F.lit(list(self.known)), F.array(*[F.lit(x) for x in self.known.values()]))
-        telling = F.transform(F.filter(found, lambda m: m.isin(list(self.known))), lambda m: F.element_at(table, m))
+        telling = F.transform(F.array_intersect(found, F.lit(list(self.known))), lambda m: F.element_at(table, m))
         start = F.array(*[F.lit(x) for x in self.prior])
         total = F.aggregate(telling, start, lambda a, b: F.zip_with(a, b, lambda x, y: x + y))
         return F.aggregate(F.array(total), F.array().cast("array<double>"), lambda _, t: chances([t[i] for i in range(len(self.domains))]))
 
-    def probabilities(self, text: str) -> Column:
-        """Calibrated probability of each domain, in the order of ``domains``.
-
-        A null text has the probabilities of a text without telling marks.
-        """
-        guess = self._guess(F.coalesce(marks(text), F.array().cast("array<string>")))
+    def probabilities(self, found: Column) -> Column:
+        """Calibrated probability of each domain, in the order of ``domains``, from a text's tokens."""
+        guess = self._guess(found)
         if not self.calibrated:
             return guess
         table = F.map_from_arrays(F.array(*[F.lit(list(k)) for k in self.calibrated]), F.array(*[F.lit(v) for v in self.calibrated.values()]))
@@ -101,9 +97,9 @@ class DomainModel:
 
 
 def scored(docs: DataFrame, model: DomainModel, out: str) -> DataFrame:
-    """Add to every document the struct ``out``: its number of words and domain probabilities."""
-    words = F.coalesce(F.regexp_count("text", F.lit(r"[^ \t\n\x0B\f\r]+")), F.lit(0)).cast("double")
-    return docs.withColumn(out, F.struct(words.alias("words"), model.probabilities("text").alias("chances")))
+    """Add to every document the struct ``out``: its number of tokens and domain probabilities."""
+    found = F.col(out)
+    return docs.withColumn(out, tokens("text")).withColumn(out, F.struct(F.size(found).cast("double").alias("tokens"), model.probabilities(found).alias("chances")))
 
 
 def fit_rates(docs: DataFrame, score: str, targets: list[float], keep: int | None = None, most: float = MOST_COPIES) -> tuple[Column, list[float]]:
@@ -114,8 +110,8 @@ def fit_rates(docs: DataFrame, score: str, targets: list[float], keep: int | Non
     meet are met as closely as possible, and a warning tells the shares reached.
     """
     size = range(len(targets))
-    cells = stored(docs.groupBy(F.col(f"{score}.chances").alias("chances")).agg(F.sum(f"{score}.words").alias("words")).coalesce(1), "domain-words")
-    total = cells.agg(F.sum("words")).first()[0]
+    cells = stored(docs.groupBy(F.col(f"{score}.chances").alias("chances")).agg(F.sum(f"{score}.tokens").alias("tokens")).coalesce(1), "domain-tokens")
+    total = cells.agg(F.sum("tokens")).first()[0]
     if not total:
         return F.lit(1.0), list(targets)
 
@@ -133,13 +129,13 @@ def fit_rates(docs: DataFrame, score: str, targets: list[float], keep: int | Non
 
     def measure(steps: list[list[float]]) -> tuple[np.ndarray, np.ndarray]:
         """How far each domain's words are from those wanted, ahead, and the shares now."""
-        at = cells.select("chances", (F.col("words") / total).alias("part"), walked(F.col("chances"), steps).alias("at"))
+        at = cells.select("chances", (F.col("tokens") / total).alias("part"), walked(F.col("chances"), steps).alias("at"))
         sums = at.agg(*[F.sum(F.col("part") * F.col(f"at.{x}") * F.col("chances")[i]) for x in ("ahead", "now") for i in size]).first()
         ahead, now = np.array(sums, float).reshape(2, -1)
         return ahead - np.array(targets) * ahead.sum(), now / max(now.sum(), 1e-300)
 
     off = [F.col("chances")[i] - targets[i] for i in size]
-    curve = np.array(cells.agg(*[F.sum(F.col("words") / total * a * b) for a in off for b in off]).first(), float).reshape(len(targets), -1)
+    curve = np.array(cells.agg(*[F.sum(F.col("tokens") / total * a * b) for a in off for b in off]).first(), float).reshape(len(targets), -1)
     pace = 1 / max(np.linalg.eigvalsh(curve).max(), 1e-12)
     steps: list[list[float]] = []
     slope, shares = measure(steps)
@@ -155,11 +151,11 @@ def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, floa
     """Add to every document the rate at which a mix with the target weights takes it.
 
     ``docs`` has text; ``labelled`` has text and domain; ``targets`` gives each domain's
-    share of the words (normalised to sum 1). Rates lie between 0 and ``most``; documents
+    share of the tokens (normalised to sum 1). Rates lie between 0 and ``most``; documents
     whose likeliest domain is ``keep`` get a rate of 1 or more. The column rate replaces one
-    of that name; so does ``chances``, if named, which holds the number of words and the
+    of that name; so does ``chances``, if named, which holds the number of tokens and the
     probabilities of the domains in alphabetical order. Equal texts have equal rates. A row
-    without words (null, empty or blank text) has the rate of its probabilities and no weight
+    without tokens (null, empty or blank text) has the rate of its probabilities and no weight
     in the fit. Without labelled rows, all probabilities are even and all rates 1 or as
     close to the targets as they can be.
     """
@@ -190,9 +186,9 @@ def labelled_domains(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def mixing_plan(spark: SparkSession, tables: str) -> DataFrame:
     """Rate of every document in a mix of mostly good, clean words.
 
-    Documents that are most likely good are never thinned out. Words and probabilities (good,
+    Documents that are most likely good are never thinned out. Tokens and probabilities (good,
     poor, toxic) stay in the result, so that the shares of the mix can be added up.
     """
     docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
     labelled = labelled_domains(docs, spark.read.parquet(f"{tables}/labels.parquet"))
-    return mix_to_targets(docs, labelled, TARGETS, keep="good", chances="score").select("doc_id", "rate", "score.words", "score.chances")
+    return mix_to_targets(docs, labelled, TARGETS, keep="good", chances="score").select("doc_id", "rate", "score.tokens", "score.chances")

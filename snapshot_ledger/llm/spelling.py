@@ -29,19 +29,19 @@ LEAST_LENGTH = 6
 LEAST_COUNT = 5
 # A word is a variant of a near word that is this many times as frequent.
 RATIO = 5
-LETTERS = r"[A-Za-zÀ-ÿ]+"
+LETTERS = "[A-Za-zÀ-ÿ]"
 _ASCII = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
-def letter_runs(text: Column) -> Column:
-    """Maximal runs of letters, of which only A to Z are lower-cased."""
-    return F.regexp_extract_all(F.translate(text, _ASCII, _ASCII.lower()), F.lit(LETTERS), F.lit(0))
+def letter_runs(text: Column, least_length: int = LEAST_LENGTH) -> Column:
+    """Maximal runs of so many letters or more, of which only A to Z are lower-cased."""
+    return F.regexp_extract_all(F.translate(text, _ASCII, _ASCII.lower()), F.lit(f"{LETTERS}{{{least_length},}}"), F.lit(0))
 
 
-def frequent_words(docs: DataFrame, least_length: int = LEAST_LENGTH, least_count: int = LEAST_COUNT) -> DataFrame:
-    """Words of the column text with their number of occurrences: word, n."""
-    runs = docs.select(F.explode(letter_runs(F.col("text"))).alias("word")).filter(F.length("word") >= least_length)
-    return runs.groupBy("word").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= least_count)
+def frequent_words(runs: DataFrame, least_length: int = LEAST_LENGTH, least_count: int = LEAST_COUNT) -> DataFrame:
+    """Words with their number of occurrences: word, n. ``runs`` has an array of words per row."""
+    words = runs.select(F.explode("runs").alias("word")).filter(F.length("word") >= least_length)
+    return words.groupBy("word").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= least_count)
 
 
 @lru_cache(maxsize=1 << 16)
@@ -129,4 +129,4 @@ def document_variants(docs: DataFrame) -> DataFrame:
     Null and empty texts hold no words; repeated rows count again; other columns don't
     matter. An empty table gives no rows.
     """
-    return spelling_variants(frequent_words(docs))
+    return spelling_variants(frequent_words(docs.select(letter_runs(F.col("text")).alias("runs"))))

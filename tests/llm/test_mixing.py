@@ -26,11 +26,11 @@ UNCERTAIN = [(0.98, 0.01, 0.01, 3000.0), (0.93, 0.01, 0.06, 2000.0), (0.89, 0.01
 
 
 def scores(spark, cells):
-    return spark.createDataFrame([((float(w), [float(x) for x in p]),) for *p, w in cells], "s struct<words: double, chances: array<double>>")
+    return spark.createDataFrame([((float(w), [float(x) for x in p]),) for *p, w in cells], "s struct<tokens: double, chances: array<double>>")
 
 
 def shares(rows) -> list[float]:
-    words = [sum(r.s.words * r.rate * r.s.chances[i] for r in rows) for i in range(len(rows[0].s.chances))]
+    words = [sum(r.s.tokens * r.rate * r.s.chances[i] for r in rows) for i in range(len(rows[0].s.chances))]
     return [w / sum(words) for w in words]
 
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
-from snapshot_ledger.llm.spelling import document_variants, frequent_words, near_words, spelling_variants
+from pyspark.sql import functions as F
+
+from snapshot_ledger.llm.spelling import document_variants, frequent_words, letter_runs, near_words, spelling_variants
 
 
 def one_edit(a: str, b: str) -> bool:
@@ -61,7 +63,7 @@ def test_shorter_words(spark):
 def test_words_of_texts(spark):
     rows = [("Letters letterS, LETTERS-letters", 1), ("letters×lettErs élan Éléphant", 1), (None, 1), ("", 1), ("lettersß", 2)]
     docs = spark.createDataFrame(rows, "text string, N int")
-    assert {tuple(r) for r in frequent_words(docs, 6, 1).collect()} == {("letters", 4), ("letters×letters", 1), ("Éléphant", 1), ("lettersß", 1)}
+    assert {tuple(r) for r in frequent_words(docs.select(letter_runs(F.col("text")).alias("runs")), 6, 1).collect()} == {("letters", 4), ("letters×letters", 1), ("Éléphant", 1), ("lettersß", 1)}
     assert document_variants(docs.limit(0)).collect() == []
 
 
