@@ -1,17 +1,21 @@
 """Main text of web pages by block rules in two passes.
 
 A page is cut into blocks at its block-level tags. The first pass decides each block it can:
-text inside menus, headers, footers, forms, adverts and the like goes, text inside the
-page's article stays, and elsewhere link density, length and the density of stop words
-decide. Short blocks without a clear sign stay open; in the second pass each takes the
-verdict of its nearest decided neighbour.
+text inside menus, headers, footers, forms, adverts and the like goes, and text inside the
+page's article stays. If there is an article, all other text goes. If not, link density,
+length and the density of stop words decide. Short blocks without a clear sign stay open; in
+the second pass each takes the verdict of its nearest decided neighbour.
+
+Reading a page takes time in proportion to its length, however broken its tags are.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -24,17 +28,18 @@ DROPPED = set("head title nav header footer aside form button select textarea no
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr b bdi bdo big br cite code del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 ARTICLE = {"article", "main"}
-# Words in class, id and role attributes that mark boilerplate.
-HINTS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|contentinfo|cookies?|disqus|footer|hidden|masthead|menu|nav\w*|newsletter"
-    r"|notices?|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])",
-    re.I,
-)
-# Names that tell of a page's layout or state, not of what the element holds.
-STATES = re.compile(r"(?<!\S)(?:(?:has|with|no)[_-]\S*|\S*[_-](?:open|closed))(?!\S)", re.I)
-TAG = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*>|\Z)|<(/?)([a-z][\w:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*+)>|<[!?/][^>]*>", re.I | re.S
-)
+# Names in class, id and role attributes that mark boilerplate: a word, alone or with one of
+# the usual additions. Other compounds (share-price, has-sidebar, comments-open) don't count.
+ASIDE = r"ads?|advert\w*|breadcrumbs?|comments?|cookies?|disqus|footer|menu|nav\w*|newsletter|notices?|promos?|promotion|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe"
+# These mark boilerplate outside an article only.
+LAYOUT = r"banner|contentinfo|hidden|masthead|popup|widget"
+BEFORE = r"(?:(?:bottom|cookie|footer|global|left|main|page|post|primary|reader|right|secondary|site|social|top|user)[_-])?"
+AFTER = r"(?:[_-](?:area|articles|banner|bar|block|box|buttons?|container|content|form|icons|inner|links?|list|menu|notice|posts|section|signup|slot|stories|thread|unit|widget|wrap|wrapper|\d+))?"
+ASIDES = re.compile(rf"(?<!\S){BEFORE}(?:{ASIDE}){AFTER}(?!\S)", re.I)
+ASIDES_OR_LAYOUT = re.compile(rf"(?<!\S){BEFORE}(?:{ASIDE}|{LAYOUT}){AFTER}(?!\S)", re.I)
+TAG_NAME = re.compile(r"<(/?)([a-z][\w:-]*)", re.I)
+TAG_REST = re.compile(r"(?:\"[^\"]*\"|'[^']*'|[^'\">])*+>")
+CODE_END = {name: re.compile(rf"</{name}\b", re.I) for name in ("script", "style")}
 NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 CONCEALED = re.compile(r"(?:^|\s)hidden(?:[\s=]|$)|display\s*:\s*none", re.I)
 # Frequent function words of English, German, French and Spanish.
@@ -49,6 +54,66 @@ SHORT = 60
 STOP_SHARE = 0.15
 
 
+class Tag(NamedTuple):
+    """A tag and its place; the name is empty for comments and declarations."""
+
+    start: int
+    end: int
+    closing: bool
+    name: str
+    attributes: str
+
+
+def tags(page: str) -> Iterator[Tag]:
+    """The page's tags in order; scripts and styles count as part of their tag.
+
+    Quoted attributes may hold a ``>``. From a quote on that never ends, they may not, and a
+    tag without any ``>`` behind it is text.
+    """
+    at, quotes = 0, True
+    while (start := page.find("<", at)) >= 0:
+        opened = TAG_NAME.match(page, start)
+        if page.startswith("<!--", start):
+            end = page.find("-->", start + 4) + 3
+            at = end if end > 2 else len(page)
+        elif not opened and page[start + 1 : start + 2] not in ("!", "?", "/"):
+            at = start + 1
+            continue
+        else:
+            begin = opened.end() if opened else start + 1
+            rest = TAG_REST.match(page, begin) if opened and quotes else None
+            quotes = quotes and (rest is not None or not opened)
+            at = rest.end() if rest else page.find(">", begin) + 1
+            if not at:
+                return
+        name = opened[2].lower() if opened else ""
+        attributes = page[opened.end() : at - 1] if opened else ""
+        if name in CODE_END and not opened[1]:
+            end = CODE_END[name].search(page, at)
+            at, name = (page.find(">", end.start()) + 1 if end else 0) or len(page), ""
+        yield Tag(start, at, bool(opened and opened[1]), name, attributes)
+
+
+class Elements:
+    """The elements open at some place, each with what is known of it."""
+
+    def __init__(self) -> None:
+        self.stack: list[tuple] = []
+        self.names: Counter[str] = Counter()
+
+    def open(self, name: str, *known) -> None:
+        self.stack.append((name, *known))
+        self.names[name] += 1
+
+    def close(self, name: str) -> None:
+        """End the innermost element of the name and all within; a stray end tag does nothing."""
+        while self.names[name]:
+            ended = self.stack.pop()[0]
+            self.names[ended] -= 1
+            if ended == name:
+                return
+
+
 class Block:
     """Text between two block-level tags: its parts, link characters and known verdict."""
 
@@ -58,45 +123,46 @@ class Block:
         self.verdict = verdict
 
 
-def boilerplate_name(attributes: str) -> bool:
-    """Whether a class, id or role marks the element as boilerplate."""
+def boilerplate_name(attributes: str, within: bool) -> bool:
+    """Whether a class, id or role marks the element as boilerplate (``within`` an article)."""
     named = " ".join(filter(None, (x for found in NAMES.findall(attributes) for x in found)))
-    return bool(HINTS.search(named) and HINTS.search(STATES.sub(" ", named)))
+    return bool((ASIDES if within else ASIDES_OR_LAYOUT).search(named))
 
 
-def excused(page: str) -> set[int]:
+def excused(found: list[Tag]) -> set[int]:
     """Where elements start whose boilerplate names don't count, as they hold the article.
 
     If an article stands outside all elements with such names, they do count: those that
     hold an article then are comments or teasers.
     """
-    stack: list[tuple[str, int | None, bool]] = []
-    found: set[int] = set()
-    for tag in TAG.finditer(page):
-        name = (tag[3] or "").lower()
-        if tag[2]:
-            if any(name == opened for opened, _, _ in stack):
-                while stack.pop()[0] != name:
-                    pass
-        elif name and name not in VOID and name != "p":
+    holders: set[int] = set()
+    elements = Elements()
+    for tag in found:
+        if tag.closing:
+            elements.close(tag.name)
+        elif tag.name and tag.name not in VOID and tag.name != "p":
             # Nothing counts within an article or an element that is dropped anyway.
-            over = bool(stack) and stack[-1][2]
-            named = tag.start() if not over and name != "body" and boilerplate_name(tag[4]) else None
-            over_here = over or name in ARTICLE or name in DROPPED or bool(CONCEALED.search(tag[4]))
-            stack.append((name, named, over_here))
-            if name in ARTICLE and not over and not CONCEALED.search(tag[4]):
-                holders = {start for _, start, _ in stack if start is not None}
-                if not holders:
+            _, inner, over = elements.stack[-1] if elements.stack else ("", None, False)
+            hidden = bool(CONCEALED.search(tag.attributes))
+            if tag.name in ARTICLE and not over and not hidden:
+                if inner is None and not boilerplate_name(tag.attributes, False):
                     return set()
-                found |= holders
-    return found
+                while inner and inner[0] not in holders:
+                    holders.add(inner[0])
+                    inner = inner[1]
+                holders.add(tag.start)
+            if not over and tag.name != "body" and boilerplate_name(tag.attributes, False):
+                inner = (tag.start, inner)
+            elements.open(tag.name, inner, over or hidden or tag.name in ARTICLE or tag.name in DROPPED)
+    return holders
 
 
 def blocks_of(page: str) -> Iterator[tuple[str, int, bool | None]]:
     """Text, characters within links and structural verdict of each block with text."""
-    stack: list[tuple[str, bool | None]] = []
+    found = list(tags(page))
+    holders = excused(found) if any(tag.name in ARTICLE for tag in found) else set()
+    elements = Elements()
     block, at = Block(None), 0
-    holders = excused(page) if re.search(r"<(?:article|main)\b", page, re.I) else set()
 
     def closed(done: Block) -> Iterator[tuple[str, int, bool | None]]:
         if text := " ".join(html.unescape("".join(done.parts)).split()):
@@ -104,36 +170,34 @@ def blocks_of(page: str) -> Iterator[tuple[str, int, bool | None]]:
 
     def add(text: str) -> None:
         block.parts.append(text)
-        if any(name == "a" for name, _ in stack[-3:]):
+        if any(entry[0] == "a" for entry in elements.stack[-3:]):
             block.linked += len(text)
 
-    for tag in TAG.finditer(page):
-        add(page[at : tag.start()])
-        at = tag.end()
-        name = (tag[3] or "").lower()
+    for tag in found:
+        add(page[at : tag.start])
+        at, name = tag.end, tag.name
         if not name:
             continue
-        verdict = stack[-1][1] if stack else None
-        if tag[2]:
-            if any(name == opened for opened, _ in stack):
-                while stack.pop()[0] != name:
-                    pass
+        verdict = elements.stack[-1][1] if elements.stack else None
+        if tag.closing:
+            elements.close(name)
         elif name not in VOID:
             if verdict is not False:
-                named = name != "body" and tag.start() not in holders and boilerplate_name(tag[4])
-                if name in DROPPED and not (name == "header" and verdict) or named or CONCEALED.search(tag[4]):
+                named = name != "body" and tag.start not in holders and boilerplate_name(tag.attributes, bool(verdict))
+                if name in DROPPED and not (name == "header" and verdict) or named or CONCEALED.search(tag.attributes):
                     verdict = False
                 elif name in ARTICLE:
                     verdict = True
             # A paragraph may lack its end tag, so its verdict holds for one block only.
             if name != "p":
-                stack.append((name, verdict))
-        if name in INLINE and (not stack or stack[-1][1] in (None, block.verdict) or block.verdict is False):
+                elements.open(name, verdict)
+        now = elements.stack[-1][1] if elements.stack else None
+        if name in INLINE and (now in (None, block.verdict) or block.verdict is False):
             if name == "br":
                 block.parts.append(" ")
             continue
         yield from closed(block)
-        block = Block(verdict if name == "p" and not tag[2] else stack[-1][1] if stack else None)
+        block = Block(verdict if name == "p" and not tag.closing else now)
     add(page[at:])
     yield from closed(block)
 
@@ -150,7 +214,10 @@ def judged(text: str, linked: int) -> bool | None:
 
 def main_text(page: str | None) -> str:
     """The page's article: one line per block, in page order (empty if there is none)."""
-    blocks = [(text, verdict if verdict is not None else judged(text, linked)) for text, linked, verdict in blocks_of(page or "") if verdict is not False]
+    found = [block for block in blocks_of(page or "") if block[2] is not False]
+    if article := [text for text, _, verdict in found if verdict]:
+        return "\n".join(article)
+    blocks = [(text, judged(text, linked)) for text, linked, _ in found]
     decided = [i for i, (_, verdict) in enumerate(blocks) if verdict is not None]
     kept, near = [], 0
     for i, (text, verdict) in enumerate(blocks):

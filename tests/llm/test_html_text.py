@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import html
+import time
 
 from snapshot_ledger.llm.html_text import extract_text, html_text_plan, main_text
 
@@ -30,6 +31,30 @@ def test_open_blocks_take_the_nearest_verdict():
     assert main_text(f"<body><h1>Head</h1><p>{LONG}</p><p>Short.</p>{links}<p>Imprint</p></body>") == f"Head\n{LONG}\nShort."
 
 
+def test_text_beside_an_article_goes():
+    """Copyright lines, notices and menus in plain elements are no part of the article."""
+    for beside in ("(c) 2024 The Paper", "We use cookies.", "Home | News | Sport", LONG):
+        assert main_text(f"<div>{beside}</div><article><p>{LONG}</p></article><div>{beside}</div>") == LONG
+
+
+def test_names_count_as_a_whole():
+    for name in ('class="share-price"', 'id="related-work"', 'class="menuetto notice-period"', 'class="banner"'):
+        assert main_text(f"<article><p>{LONG}</p><div {name}><p>Kept.</p></div></article>") == f"{LONG}\nKept."
+    for name in ('class="x ad"', 'id="comments"', 'class="comment-list"', 'class="social-share"', 'class="site-footer"', 'role=navigation', 'class="ad-slot"'):
+        assert main_text(f"<article><p>{LONG}</p><div {name}><p>Gone.</p></div></article>") == LONG
+
+
+def test_broken_pages_take_linear_time():
+    """Doubling a page of broken tags about doubles the time it takes."""
+    for part in ("<a ", "</i>", "<div><i>", "<a b='", '<a b="c>', "<!--", "<! ", "<script>", "<article>", '<div class="ad"><article>', "</", "<div class='ad'>x</b>"):
+        times = []
+        for n in (20_000, 40_000):
+            start = time.process_time()
+            main_text("<p>text</p>" + part * n)
+            times.append(time.process_time() - start)
+        assert times[1] < 3 * times[0] + 0.1, part
+
+
 def test_odd_pages(spark):
     pages = ["", None, "plain", "<p>a<p", "<nav>x", "<a title=\"q>z</a>", "<" * 5000, "<p hidden>x</p><p>y</p>", "<p>" + "w " * 400000]
     rows = extract_text(spark.createDataFrame([(i, "u", p, 1) for i, p in enumerate(pages)], "page_id long, url string, html string, Text int")).collect()
