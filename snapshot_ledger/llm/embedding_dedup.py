@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from snapshot_ledger.llm.components import components
 from snapshot_ledger.llm.text_arrays import stored
@@ -100,7 +101,9 @@ def near_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     copies = stored(
         usable.withColumns({"h1": content[0], "h2": content[1]})
         .groupBy("label", "h1", "h2", F.size("embedding").alias("length"))
-        .agg(F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies")),
+        .agg(F.min("vec_id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
+        # Every distinct vector has a key of its own, as ids may repeat.
+        .withColumn("node", F.monotonically_increasing_id()),
         "vector-copies",
     )
     largest = copies.groupBy("label", "length").count().agg(F.max("count")).first()[0] or 1
@@ -108,7 +111,8 @@ def near_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     meet = (1 - math.acos(cosine) / math.pi) ** bits
     tables = math.ceil(math.log(MISSED) / math.log(1 - meet)) if bits else 1
 
-    chosen = usable.join(copies.select("label", "length", "node", "copies").withColumnRenamed("node", "vec_id"), ["vec_id", "label"]).dropDuplicates(["vec_id"])
+    hashed = usable.withColumns({"h1": content[0], "h2": content[1], "length": F.size("embedding")})
+    chosen = hashed.join(copies.withColumnRenamed("first_id", "vec_id"), ["vec_id", "label", "h1", "h2", "length"]).dropDuplicates(["node"])
 
     def encode(batches):
         for batch in batches:
@@ -119,9 +123,10 @@ def near_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
                 lists = pa.ListArray.from_arrays(pa.array(np.arange(0, codes.size + 1, tables, dtype=np.int32)), pa.array(codes.ravel()))
                 yield pa.RecordBatch.from_arrays([*part.columns, lists], [*part.schema.names, "codes"])
 
-    columns = "node long, label string, embedding array<float>, length int, copies long"
+    kind = "array<float>" if vectors.schema["embedding"].dataType == T.ArrayType(T.FloatType()) else "array<double>"
+    columns = f"node long, label string, embedding {kind}, length int, copies long"
     coded = stored(
-        chosen.select(F.col("vec_id").alias("node"), F.col("label").cast("string"), F.col("embedding").cast("array<float>"), "length", "copies")
+        chosen.select("node", F.col("label").cast("string"), F.col("embedding").cast(kind), "length", "copies")
         .mapInArrow(encode, columns + ", codes array<long>"),
         "vector-codes",
     )
@@ -159,14 +164,16 @@ def near_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
 
     found = stored(cells.groupBy(*bucket, "low", "high").applyInArrow(compare, "a long, b long, links long"), "vector-links")
     joined = components(found).withColumnRenamed("component", "group")
-    classes = (
+    classes = stored(
         copies.join(found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links")), "node", "left")
         .join(joined, "node", "left")
-        .select("label", "h1", "h2", "length", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("group", "node").alias("component"))
+        .select("label", "h1", "h2", "length", "first_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("group", "node").alias("group")),
+        "vector-classes",
     )
+    named = classes.join(classes.groupBy("group").agg(F.min("first_id").alias("component")), "group").drop("group", "first_id")
     keyed = vectors.select("vec_id", F.when(sound & F.col("vec_id").isNotNull(), F.col("label")).alias("label"), content[0].alias("h1"), content[1].alias("h2"), F.size("embedding").alias("length"))
     component = F.coalesce("component", "vec_id")
-    return keyed.join(stored(classes, "vector-classes"), ["label", "h1", "h2", "length"], "left").select(
+    return keyed.join(stored(named, "vector-components"), ["label", "h1", "h2", "length"], "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"), F.coalesce(F.col("vec_id") == component, F.lit(True)).alias("kept")
     )
 

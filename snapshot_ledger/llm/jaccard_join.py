@@ -112,8 +112,19 @@ def frequent_shingles(docs: DataFrame, length: int, most: int) -> np.ndarray:
             yield counted()
 
     counts = docs.select("text").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "token").limit(most).collect()
-    return np.array([r.token for r in reversed(top)], np.uint64)
+    # The driver gets no more than ``most`` shingles: a histogram over steps of the count tells
+    # from which step on there are so few.
+    counts = stored(counts.withColumn("step", F.floor(16 * F.log2("n")).cast("int")), "shingle-counts")
+    least, above = None, 0
+    for step, n in sorted(counts.groupBy("step").count().collect(), reverse=True):
+        above += n
+        if above > most:
+            break
+        least = step
+    if least is None:
+        return np.zeros(0, np.uint64)
+    top = sorted((r.n, -r.token) for r in counts.filter(F.col("step") >= least).select("token", "n").collect())
+    return np.array([-token for _, token in top], np.int64).view(np.uint64)
 
 
 def sketch(docs: DataFrame, length: int, percent: int, frequent: np.ndarray) -> DataFrame:

@@ -12,6 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,6 +28,8 @@ SLICE_ROWS = 1 << 14
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 
+# Stretches of this many codes or more aren't hashed by sums.
+LONG_STRETCH = 512
 BASE = 0x9E3779B97F4A7C15
 _rng = np.random.default_rng(20)
 BYTE_CODES = _rng.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -57,19 +60,27 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 class Stretches:
-    """Hashes of any stretch of a sequence of 64-bit codes, from prefix sums."""
+    """Hashes of any stretch of a sequence of 64-bit codes, from prefix sums.
+
+    Such sums have collisions that can be constructed for stretches of about a thousand
+    codes and more, so long stretches are hashed one by one.
+    """
 
     def __init__(self, codes: np.ndarray):
+        self.codes = codes
         base, self.inverse = powers(len(codes) + 1)
         self.sums = np.zeros(len(codes) + 1, np.uint64)
         np.cumsum(codes * base[: len(codes)], out=self.sums[1:])
 
     def hash(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Hash of the codes in [start, end), the same wherever they lie."""
-        return mix((self.sums[end] - self.sums[start]) * self.inverse[start])
+        found = mix((self.sums[end] - self.sums[start]) * self.inverse[start])
+        for i in np.flatnonzero(end - start >= LONG_STRETCH).tolist():
+            found[i] = xxhash.xxh3_64_intdigest(self.codes[start[i] : end[i]])
+        return found
 
     def hash_all(self, length: int) -> np.ndarray:
-        """Hash of every stretch of the given length, by start."""
+        """Hash of every stretch of the given length (less than LONG_STRETCH), by start."""
         n = max(0, len(self.sums) - length)
         return mix((self.sums[length:] - self.sums[:n]) * self.inverse[:n])
 

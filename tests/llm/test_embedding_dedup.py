@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pytest
 
@@ -43,6 +45,21 @@ def test_equals_brute_force(spark, monkeypatch, bucket_rows, block_rows):
     assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in found.collect()} == brute_force(rows)
 
 
+def test_repeated_ids_are_further_vectors(spark):
+    """An id under two labels, or with two vectors, loses no link."""
+    rows = [(1, [1.0, 0.0], 0), (1, [1.0, 0.0], 1), (2, [1.0, 0.01], 1), (3, [1.0, 0.02], 0), (4, [0.0, 1.0], 0), (4, [0.7, 0.0], 0), (5, [0.01, 1.0], 0)]
+    found = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in found) == [(1, 1, 1), (1, 2, 1), (2, 1, 1), (3, 2, 1), (4, 1, 4), (4, 2, 1), (5, 1, 4)]
+
+
+def test_doubles_stay_doubles(spark):
+    """A pair whose cosine falls below the threshold only beyond single precision."""
+    angle = math.acos(0.98)
+    rows = [(1, [1.0, 0.0], 0), (2, [math.cos(angle + 1e-9), math.sin(angle + 1e-9)], 0), (3, [math.cos(angle - 1e-9), -math.sin(angle - 1e-9)], 0)]
+    found = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert {r.vec_id: r.n_links for r in found} == {1: 1, 2: 0, 3: 1}
+
+
 def test_empty_table(spark):
     assert near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).collect() == []
 

@@ -8,7 +8,7 @@ from collections import defaultdict
 from itertools import combinations
 
 from snapshot_ledger.llm.components import components
-from snapshot_ledger.llm.jaccard_join import near_duplicate_plan, near_duplicates
+from snapshot_ledger.llm.jaccard_join import frequent_shingles, near_duplicate_plan, near_duplicates
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -71,6 +71,15 @@ def test_equals_brute_force(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(docs).collect()} == brute_force(texts)
 
 
+def test_frequent_shingles_are_the_most_frequent(spark):
+    """No more than asked for, rarest first, and all above some count."""
+    texts = [" ".join(f"w{j}" for j in range(i, 60)) for i in range(50)] * 2
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1)
+    every, some = frequent_shingles(docs, 5, 1000), frequent_shingles(docs, 5, 20)
+    assert len(every) == 56 and 0 < len(some) <= 20 and every[-len(some) :].tolist() == some.tolist()
+    assert not len(frequent_shingles(docs, 5, 3))
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(None, "a b"), (3, "a b"), (3, "a b"), (2, "A B")], "doc_id long, text string")
     assert sorted((str(r.doc_id), r.component_id) for r in near_duplicates(docs).collect()) == [("2", 2), ("3", 2), ("3", 2), ("None", None)]
