@@ -166,7 +166,11 @@ def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, floa
     domains = sorted(targets)
     known = stored(scored(docs, DomainModel(labelled, domains), score), "scored-documents")
     rate, _ = fit_rates(known, score, [targets[d] / math.fsum(targets.values()) for d in domains], None if keep is None else domains.index(keep), most)
-    mixed = known.withColumn("rate", rate)
+    # Rounding and the labelled sample bound the number of distinct probabilities.
+    found = F.col(f"{score}.chances")
+    key = free_name(known, "found")
+    rates = stored(known.select(found.alias(score)).distinct().select(F.struct(F.col(score).alias("chances")).alias(score), F.col(score).alias(key)).select(key, rate.alias("rate")), "domain-rates")
+    mixed = known.join(F.broadcast(rates), found == F.col(key)).drop(key)
     return mixed if chances else mixed.drop(score)
 
 
