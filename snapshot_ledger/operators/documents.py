@@ -135,3 +135,19 @@ def search_item_violations(item: Column) -> Column:
     checks = [(name, ~F.coalesce(json_kind(item, f"$.{name}") == "STRING", F.lit(False))) for name in SEARCH_REQUIRED]
     checks += [(name, ~string_or_null(json_kind(item, f"$.{name}"))) for name in SEARCH_OPTIONAL]
     return _violations(checks, is_json_object(item))
+
+
+def list_item_violations(item: Column, required: list[str], dates: list[str], lists: list[str]) -> Column:
+    """Ordered contract violations of an item of a company's list (VARIANT element).
+
+    ``required`` fields are strings; ``dates`` and ``lists`` may be absent or null.
+    """
+    checks = [(name, ~F.coalesce(json_kind(item, f"$.{name}") == "STRING", F.lit(False))) for name in required]
+    for name in dates:
+        kind = json_kind(item, f"$.{name}")
+        dated = (kind == "STRING") & strict_iso_date(json_string(item, f"$.{name}")).isNotNull()
+        checks.append((name, ~(kind.isNull() | (kind == "VOID") | dated)))
+    for name in lists:
+        kind = json_kind(item, f"$.{name}")
+        checks.append((name, ~(kind.isNull() | (kind == "VOID") | kind.startswith("ARRAY"))))
+    return F.array_distinct(_violations(checks, is_json_object(item)))

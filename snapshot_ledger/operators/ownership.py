@@ -352,3 +352,43 @@ def identity_compliance_mart(
         F.coalesce("ultimate_owners", F.lit(0)).cast("bigint").alias("ultimate_owners"),
         label.alias("compliance"),
     )
+
+
+def unverified_control_reach(edges: DataFrame, direct: DataFrame) -> DataFrame:
+    """For every company with an unverified PSC, the companies beneath it in ownership chains:
+    ``company_number, unverified, companies_below, max_depth``.
+
+    Each company holds the set of companies within a number of steps below it, itself
+    included, as bitmaps over numbered companies. A round merges the sets of the companies
+    directly below, so the sets after round ``d`` reach ``d`` steps down, and the last round
+    in which a set grew is the greatest distance. Only sets that grew are passed on. Pairs
+    of companies are never written out, and loops need no special care.
+    """
+    checkpoint_root(edges.sparkSession)
+    sources = direct.filter(F.col("unverified") > 0).select("company_number", "unverified").checkpoint(eager=True)
+    links = edges.select(F.col("company_number").alias("below"), F.col("owner_key").alias("company_number")).filter("below <> company_number").distinct().checkpoint(eager=True)
+    nodes = links.select("company_number").union(links.select("below")).distinct().withColumn("n", F.monotonically_increasing_id()).checkpoint(eager=True)
+    itself = F.bitmap_construct_agg(F.bitmap_bit_position("n")).alias("bits")
+    sets = nodes.groupBy("company_number", F.bitmap_bucket_number("n").alias("bucket")).agg(itself).checkpoint(eager=True)
+    sizes = nodes.select("company_number", F.lit(1).cast("long").alias("size"), F.lit(0).alias("depth"))
+    grown, depth = sets, 0
+    while True:
+        depth += 1
+        offered = links.join(grown.withColumnRenamed("company_number", "below"), "below").select("company_number", "bucket", "bits")
+        owners = offered.select("company_number").distinct()
+        merged = (
+            sets.join(owners, "company_number", "left_semi").unionByName(offered)
+            .groupBy("company_number", "bucket").agg(F.bitmap_or_agg("bits").alias("bits"))
+            .checkpoint(eager=True)
+        )
+        counted = merged.groupBy("company_number").agg(F.sum(F.bitmap_count("bits")).alias("now"))
+        compared = sizes.join(counted, "company_number", "left").withColumn("more", F.coalesce(F.col("now") > F.col("size"), F.lit(False))).checkpoint(eager=True)
+        larger = compared.filter("more").select("company_number")
+        if larger.isEmpty():
+            break
+        sizes = compared.select("company_number", F.greatest("size", "now").alias("size"), F.when(F.col("more"), depth).otherwise(F.col("depth")).alias("depth"))
+        grown = merged.join(larger, "company_number", "left_semi")
+        sets = sets.join(larger, "company_number", "left_anti").unionByName(grown).checkpoint(eager=True)
+    return sources.join(sizes, "company_number", "left").select(
+        "company_number", "unverified", (F.coalesce("size", F.lit(1)) - 1).alias("companies_below"), F.coalesce("depth", F.lit(0)).cast("int").alias("max_depth")
+    )

@@ -52,7 +52,8 @@ def counted_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def _is_last(pages: DataFrame) -> DataFrame:
+def mark_last(pages: DataFrame) -> DataFrame:
+    """Add ``is_last``: the page is empty, short or reaches the reported total."""
     last = (
         (F.col("item_count") == 0)
         | (F.col("item_count") < F.col("page_size"))
@@ -103,7 +104,7 @@ def follow_chain(pages: DataFrame) -> DataFrame:
 
 def page_cutoff_pages(pages: DataFrame) -> DataFrame:
     """Kept pages with every counted-copy column (``items`` as VARIANT array)."""
-    counted = _is_last(counted_pages(pages)).checkpoint(eager=True)
+    counted = mark_last(counted_pages(pages)).checkpoint(eager=True)
     kept = follow_chain(counted)
     return counted.join(kept, PAGE)
 

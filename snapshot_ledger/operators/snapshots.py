@@ -35,6 +35,13 @@ LOG_COLUMNS = [f.name for f in LOG_SCHEMA.fields]
 _READ_SCHEMA = T.StructType([T.StructField(f.name, f.dataType, True) for f in LOG_SCHEMA.fields])
 
 
+def first_versions(candidates: DataFrame) -> DataFrame:
+    """First candidate per ``(company_number, payload_hash)`` by ``(fetched_at, attempt_id)``."""
+    row = F.struct(*[F.col(c) for c in candidates.columns])
+    first = F.min_by(row, F.struct("fetched_at", "attempt_id"))
+    return candidates.groupBy("company_number", "payload_hash").agg(first.alias("_r")).select("_r.*")
+
+
 def snapshot_dedup(candidates: DataFrame, existing: DataFrame, scope: DataFrame | None = None) -> DataFrame:
     """New distinct versions: the first candidate per ``(company_number, payload_hash)`` by
     ``(fetched_at, attempt_id)``, minus pairs the log already holds with a non-null hash.
@@ -44,12 +51,7 @@ def snapshot_dedup(candidates: DataFrame, existing: DataFrame, scope: DataFrame
     log. A NULL stored digest never matches (plain equality, not null-safe).
     ``scope``, when given, limits the stored side to those companies before the join.
     """
-    cols = candidates.columns
-    first = (
-        candidates.groupBy("company_number", "payload_hash")
-        .agg(F.min_by(F.struct(*[F.col(c) for c in cols]), F.struct("fetched_at", "attempt_id")).alias("_r"))
-        .select("_r.*")
-    )
+    first = first_versions(candidates)
     stored = existing.select("company_number", "payload_hash").filter(F.col("payload_hash").isNotNull())
     if scope is not None:
         # Only stored rows of companies in this load can match. ``scope`` (any superset of
@@ -57,14 +59,14 @@ def snapshot_dedup(candidates: DataFrame, existing: DataFrame, scope: DataFrame
         # broadcast by the planner when small, so the rest of the log is dropped before any
         # shuffle.
         stored = stored.join(scope.select("company_number").distinct(), "company_number", "left_semi")
-    return first.join(stored, ["company_number", "payload_hash"], "left_anti").select(*cols)
+    return first.join(stored, ["company_number", "payload_hash"], "left_anti").select(*candidates.columns)
 
 
-def read_log(spark: SparkSession, path: str) -> DataFrame:
-    """All rows of the snapshot log with the declared columns (older files lacking the
-    digest read it as NULL), whether they lie in load folders or, as in older logs, plainly
-    under ``path``."""
-    return _log_files(spark).schema(_READ_SCHEMA).parquet(path).select(*LOG_COLUMNS)
+def read_log(spark: SparkSession, *path: str) -> DataFrame:
+    """All rows of the snapshot log, or of some of its files and folders, with the declared
+    columns (older files lacking the digest read it as NULL), whether they lie in load
+    folders or, as in older logs, plainly under ``path``."""
+    return _log_files(spark).schema(_READ_SCHEMA).parquet(*path).select(*LOG_COLUMNS)
 
 
 def _log_files(spark: SparkSession) -> DataFrameReader:
@@ -107,7 +109,8 @@ def snapshot_schema_ensure(spark: SparkSession, path: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-def _require_not_null(df: DataFrame) -> DataFrame:
+def require_not_null(df: DataFrame) -> DataFrame:
+    """The log's columns with their declared types; a NULL in a required one fails the job."""
     checked = []
     for field in LOG_SCHEMA.fields:
         col = F.col(field.name)
@@ -141,14 +144,14 @@ def snapshot_append(
     extras = [c for c in with_ids.columns if c not in LOG_COLUMNS]
     staged = with_ids.checkpoint(eager=True)
     load = load_id or uuid.uuid4().hex
-    _require_not_null(staged).write.mode("errorifexists").parquet(f"{path.rstrip('/')}/load_id={load}")
+    require_not_null(staged).write.mode("errorifexists").parquet(f"{path.rstrip('/')}/load_id={load}")
     return staged.select(*LOG_COLUMNS, *extras)
 
 
 def seed_log(spark: SparkSession, snapshots: DataFrame, path: str) -> None:
     """Start a log at ``path`` from existing snapshot rows (for example a log exported from
     another store), keeping their ids and digests as they are."""
-    _require_not_null(snapshots.select(*LOG_COLUMNS)).write.mode("errorifexists").parquet(
+    require_not_null(snapshots.select(*LOG_COLUMNS)).write.mode("errorifexists").parquet(
         f"{path.rstrip('/')}/load_id=seed"
     )
 

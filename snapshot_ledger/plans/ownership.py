@@ -51,6 +51,12 @@ def ownership_cycles_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ownership.ownership_cycles(_graph(spark, tables_dir)[2])
 
 
+def unverified_control_reach_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many companies lie beneath each company with an unverified PSC."""
+    _, current, edges = _graph(spark, tables_dir)
+    return ownership.unverified_control_reach(edges, ownership.psc_unverified_direct(current))
+
+
 def psc_verification_monthly_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Month-end verification progress."""
     recs = records(spark, tables_dir)

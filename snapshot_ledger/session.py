@@ -76,6 +76,13 @@ def fresh_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{root}/{purpose}-{uuid.uuid4().hex}"
 
 
+def children(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders directly within ``path``; none if it doesn't exist."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(entry.getPath().getName() for entry in fs.listStatus(folder)) if fs.exists(folder) else []
+
+
 def committed(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` has committed (its ``_SUCCESS`` marker exists)."""
     jvm = spark.sparkContext._jvm

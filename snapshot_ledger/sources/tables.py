@@ -74,6 +74,32 @@ PSC_RECORDS = T.StructType(
     ]
 )
 
+OFFICER_RECORDS = T.StructType(
+    [
+        T.StructField("appointment_id", T.LongType()),
+        T.StructField("officer_id", T.LongType()),
+        T.StructField("company_number", T.StringType()),
+        T.StructField("name", T.StringType()),
+        T.StructField("officer_role", T.StringType()),
+        T.StructField("appointed_on", T.DateType()),
+        T.StructField("resigned_on", T.DateType()),
+        T.StructField("verification_status", T.StringType()),
+        T.StructField("fetched_at", T.TimestampType()),
+    ]
+)
+
+ENDPOINT_PAGES = T.StructType(
+    [
+        T.StructField("list_id", T.LongType()),
+        T.StructField("company_number", T.StringType()),
+        T.StructField("endpoint", T.StringType()),
+        T.StructField("start_index", T.LongType()),
+        T.StructField("page_size", T.IntegerType()),
+        T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("body", T.StringType()),
+    ]
+)
+
 API_KEYS = T.StructType(
     [
         T.StructField("api_key_id", T.StringType()),
@@ -91,6 +117,8 @@ SCHEMAS = {
     "profile_snapshots": PROFILE_SNAPSHOTS,
     "search_pages": SEARCH_PAGES,
     "psc_records": PSC_RECORDS,
+    "officer_records": OFFICER_RECORDS,
+    "endpoint_pages": ENDPOINT_PAGES,
     "api_keys": API_KEYS,
 }
 

@@ -9,7 +9,7 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ["fetch_attempts", "key_lines", "profile_snapshots", "search_pages", "psc_records", "api_keys"]
+TABLES = ["fetch_attempts", "key_lines", "profile_snapshots", "search_pages", "psc_records", "officer_records", "api_keys"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
