@@ -1,10 +1,10 @@
-"""Named plans over officers and the landed company lists."""
+"""Named plans over officers, the landed company lists and the tests of all tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snapshot_ledger.operators import feeds, officers
+from snapshot_ledger.operators import data_tests, feeds, officers
 from snapshot_ledger.sources.tables import read_table
 
 
@@ -23,6 +23,12 @@ def director_unverified_direct_plan(spark: SparkSession, tables_dir: str) -> Dat
     return officers.director_unverified_direct(officer_current_plan(spark, tables_dir))
 
 
+def data_test_report_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One result per test of the landed and stored tables."""
+    names = ["profile_snapshots", "fetch_attempts", "key_lines", "api_keys", "psc_records", "officer_records"]
+    return data_tests.data_test_report(*[read_table(spark, tables_dir, name) for name in names])
+
+
 OFFICER_CURRENT_SQL = """
 WITH cleaned AS (
   SELECT DISTINCT appointment_id, officer_id, company_number, name, officer_role,

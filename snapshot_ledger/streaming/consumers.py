@@ -94,12 +94,15 @@ class BatchProgress:
 
 @dataclass
 class ProfileVersions:
-    """New distinct company versions as requests are decided.
-
-    Runs on the decision stream. Decided versions not yet in the snapshot log are
-    appended with their bodies, read from the clean table's partitions of the days they
-    were requested; a version whose body has not reached the clean table yet stays owed
-    and is appended by a later micro-batch.
+    """New distinct company versions as requests are settled.
+
+    Runs on the decision stream. A version belongs to the first ok request to arrive with
+    it, by ``(landed_at, attempt_id)`` of its deciding attempt. It is appended to the
+    snapshot log once that request is settled, with the body from the clean table's
+    partition of its request day; a version whose body has not reached the clean table yet
+    is appended by a later micro-batch. So late lines never leave a row in the log that the
+    final decisions don't support. ``finish`` appends what is still waiting for lines that
+    never came.
     """
 
     decisions_dir: str
@@ -108,13 +111,15 @@ class ProfileVersions:
     log_path: str | None = None
 
     def __call__(self, spark: SparkSession, changed: DataFrame, epoch: int) -> None:
-        if not (self.log_path and self.clean_dir):
-            return
-        listed = key_list_scan(self.key_lines).select(*REQUEST).distinct()
-        ok = current_decisions(spark, self.decisions_dir).filter(F.col("ok")).join(listed, REQUEST, "left_semi")
-        stored = read_log(spark, self.log_path).select("company_number", "payload_hash")
-        owed = ok.join(stored.filter(F.col("payload_hash").isNotNull()), ["company_number", "payload_hash"], "left_anti")
-        owed = owed.checkpoint(eager=True)
+        if self.log_path and self.clean_dir:
+            self._append(spark, self._first(spark, read_log(spark, self.log_path)).filter("settled"))
+
+    def finish(self, spark: SparkSession) -> None:
+        """Append the versions of unsettled requests too, once no further lines will come."""
+        self._append(spark, self._first(spark, read_log(spark, self.log_path)))
+
+    def _append(self, spark: SparkSession, versions: DataFrame) -> None:
+        owed = versions.checkpoint(eager=True)
         days = owed.select(F.to_date("requested_at").alias("day"))
         bodies = read_clean(spark, self.clean_dir, days).select("attempt_id", F.col("body").alias("payload"))
         projected = owed.join(bodies, "attempt_id").select(
@@ -122,16 +127,19 @@ class ProfileVersions:
         )
         snapshot_append(spark, projected, self.log_path)
 
-    def result(self, spark: SparkSession, stored: DataFrame) -> DataFrame:
-        """One row per new ``(company_number, payload_hash)``: the first ok request to
-        arrive, by ``(landed_at, attempt_id)`` of its deciding attempt."""
+    def _first(self, spark: SparkSession, stored: DataFrame) -> DataFrame:
+        """The request that each version not in ``stored`` belongs to, as decided so far."""
         listed = key_list_scan(self.key_lines).select(*REQUEST).distinct()
         ok = current_decisions(spark, self.decisions_dir).filter(F.col("ok")).join(listed, REQUEST, "left_semi")
         known = stored.select("company_number", "payload_hash").filter(F.col("payload_hash").isNotNull())
         fresh = ok.join(known, ["company_number", "payload_hash"], "left_anti")
-        pick = F.min_by(F.struct("fetched_at", "attempt_id", "batch_id"), F.struct("landed_at", "attempt_id"))
-        first = fresh.groupBy("company_number", "payload_hash").agg(pick.alias("_r"))
-        return first.select("company_number", "payload_hash", "_r.fetched_at", "_r.attempt_id", "_r.batch_id")
+        row = F.struct("fetched_at", "attempt_id", "batch_id", "requested_at", "settled")
+        first = fresh.groupBy("company_number", "payload_hash").agg(F.min_by(row, F.struct("landed_at", "attempt_id")).alias("_r"))
+        return first.select("company_number", "payload_hash", "_r.*")
+
+    def result(self, spark: SparkSession, stored: DataFrame) -> DataFrame:
+        """One row per version that ``stored``, the log before the stream, doesn't hold."""
+        return self._first(spark, stored).select("company_number", "payload_hash", "fetched_at", "attempt_id", "batch_id")
 
 
 @dataclass

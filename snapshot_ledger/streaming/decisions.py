@@ -79,14 +79,22 @@ def decision_aggregate(stream: DataFrame, max_attempts: int = DEFAULT_MAX_ATTEMP
     return cand.groupBy(*REQUEST).agg(
         F.min(F.when(~F.col("retriable"), packed)).alias("first_final"),
         F.max(last_key).alias("last_any"),
+        # One bit per attempt number seen.
+        F.expr("bit_or(shiftleft(1, attempt_no))").alias("seen"),
     )
 
 
 def decisions(aggregated: DataFrame, max_attempts: int = DEFAULT_MAX_ATTEMPTS) -> DataFrame:
     """Decision rows from aggregated candidates: the deciding attempt, its outcome, and
-    for ok requests the digest, status, fetch time and arrival of that attempt."""
+    for ok requests the digest, status, fetch time and arrival of that attempt.
+
+    A request is ``settled`` once a final attempt and all before it have landed: no later
+    line can then change its decision.
+    """
     pick = F.coalesce(F.col("first_final"), F.col("last_any.c"))
-    rows = aggregated.select(*REQUEST, pick.alias("d")).select(*REQUEST, "d.*")
+    before = F.expr("shiftleft(2, first_final.attempt_no) - 2")
+    settled = F.coalesce(F.col("seen").bitwiseAND(before) == before, F.lit(False))
+    rows = aggregated.select(*REQUEST, pick.alias("d"), settled.alias("settled")).select(*REQUEST, "d.*", "settled")
     retriable = F.col("status_class").isin("transport", "retriable")
     final = ~(retriable & (F.col("attempt_no") < max_attempts))
     outcome = _outcome(F.col("status_class"), final, F.col("parsed"), F.col("valid"))
@@ -102,6 +110,7 @@ def decisions(aggregated: DataFrame, max_attempts: int = DEFAULT_MAX_ATTEMPTS) -
         "fetched_at",
         "requested_at",
         "landed_at",
+        "settled",
     )
 
 

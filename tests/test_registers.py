@@ -12,6 +12,7 @@ import pytest
 
 import plain_model as model
 from compare import assert_same, duck
+from snapshot_ledger.operators.data_tests import data_test_report
 from snapshot_ledger.operators.feeds import company_list_items
 from snapshot_ledger.operators.ownership import unverified_control_reach
 from snapshot_ledger.plans import ownership, registers
@@ -152,3 +153,36 @@ def test_reach_of_the_register(spark, scale):
     rows = {tuple(r) for r in ownership.unverified_control_reach_plan(spark, folder).collect()}
     pairs = {(company, owner) for company, owners in edges.items() for owner in owners}
     assert {(r[0], *r[2:]) for r in rows} == {(r[0], *r[2:]) for r in reach(pairs, dict.fromkeys(unverified, 1))}
+
+
+# --- data tests ------------------------------------------------------------------------
+
+
+def test_data_tests_agree_with_the_audits(spark):
+    for scale in SCALES:
+        folder = data_dir(scale)
+        found = {r.test: (r.checked, r.failures) for r in registers.data_test_report_plan(spark, folder).collect()}
+        snapshots = model.table(folder, "profile_snapshots")
+        hashed = [(r["company_number"], r["payload_hash"], model.loads(r["payload"])) for r in snapshots if r["payload_hash"] is not None]
+        docs = [model.loads(r["payload"]) for r in snapshots]
+        attempts = {r["attempt_id"]: r for r in model.table(folder, "fetch_attempts")}.values()
+        requests = {(r["batch_id"], r["company_number"]) for r in attempts}
+        listed = {(r["batch_id"], r["company_number"]) for r in model.key_lines(folder)}
+        keys = {r["api_key_id"] for r in model.table(folder, "api_keys")}
+        late = lambda rows, start, end: (len(rows), sum(r[start] is not None and r[end] is not None and r[end] < r[start] for r in rows))
+        assert found == {
+            "snapshot_version_unique": (len(hashed), len(hashed) - len({h[:2] for h in hashed})),
+            "snapshot_digest": (len(hashed), sum(not (parsed and isinstance(doc, dict)) or model.digest(doc) != digest for _, digest, (parsed, doc) in hashed)),
+            "snapshot_contract": (len(docs), sum(not parsed or bool(model.violations(doc)) for parsed, doc in docs)),
+            "request_listed": (len(requests), len(requests - listed)),
+            "attempt_api_key": (len(attempts), sum(r["api_key_id"] not in keys for r in attempts)),
+            "psc_dates": late(model.table(folder, "psc_records"), "notified_on", "ceased_on"),
+            "officer_dates": late(model.table(folder, "officer_records"), "appointed_on", "resigned_on"),
+        }
+
+
+def test_empty_tables_pass(spark):
+    folder = data_dir("sf0.001")
+    names = ["profile_snapshots", "fetch_attempts", "key_lines", "api_keys", "psc_records", "officer_records"]
+    rows = data_test_report(*[read_table(spark, folder, name).limit(0) for name in names]).collect()
+    assert len(rows) == 7 and all((r.checked, r.failures, r.passed) == (0, 0, True) for r in rows)

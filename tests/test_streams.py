@@ -9,11 +9,14 @@ import datetime as dt
 import json
 
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
-from snapshot_ledger.sources.tables import FETCH_ATTEMPTS, KEY_LINES, PROFILE_SNAPSHOTS
+from snapshot_ledger.operators.snapshots import read_log, seed_log
+from snapshot_ledger.sources.tables import FETCH_ATTEMPTS, KEY_LINES, PROFILE_SNAPSHOTS, read_table
 from snapshot_ledger.streaming.attempts import attempt_log_dedup, run_attempt_stream
-from snapshot_ledger.streaming.consumers import BatchProgress, StatusChanges
+from snapshot_ledger.streaming.consumers import BatchProgress, ProfileVersions, StatusChanges
 from snapshot_ledger.streaming.decisions import current_decisions, run_decision_stream
+from table_folders import data_dir
 
 T0 = dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)
 
@@ -68,3 +71,46 @@ def test_late_line_corrects_decision_and_retracts_change(spark, workdir):
     assert {r.company_number: r.status for r in changes.result(spark).collect()} == {"00000002": "active"}
     assert [(r.total, r.succeeded, r.failed) for r in progress.result(spark).collect()] == [(2, 1, False)]
     assert attempt_log_dedup(spark, clean).count() == 3
+
+
+def test_versions_are_stored_once_settled(spark, workdir):
+    """A request that a late line overturns leaves no row; one that misses a line waits."""
+    landing, decided, clean, log = (f"{workdir}/{x}" for x in ("landing", "decisions", "clean", "log"))
+    companies = ["00000001", "00000002", "00000003"]
+    keys = spark.createDataFrame([("run-1", "k.txt", i + 1, c) for i, c in enumerate(companies)], KEY_LINES)
+    seed_log(spark, spark.createDataFrame([], PROFILE_SNAPSHOTS), log)
+    versions = ProfileVersions(decided, keys, clean, log)
+    files = [
+        [attempt(11, companies[0], 2, 200, profile(companies[0], "active"), 10, 11), attempt(21, companies[1], 1, 200, profile(companies[1], "active"), 12, 13)],
+        # The first attempt of company 1 was a 404. Company 3 never shows its first attempt.
+        [attempt(10, companies[0], 1, 404, None, 5, 100), attempt(31, companies[2], 2, 200, profile(companies[2], "active"), 90, 101)],
+    ]
+    for lines in files:
+        spark.createDataFrame(lines, FETCH_ATTEMPTS).coalesce(1).write.mode("append").parquet(landing)
+        run_attempt_stream(spark, landing, clean, f"{workdir}/c1", files_per_trigger=1)
+        run_decision_stream(spark, landing, decided, f"{workdir}/c2", [versions], files_per_trigger=1)
+        assert [r.company_number for r in read_log(spark, log).collect()] == [companies[1]]
+    versions.finish(spark)
+    stored = {(r.company_number, r.payload_hash, r.fetched_at) for r in read_log(spark, log).collect()}
+    returned = versions.result(spark, spark.createDataFrame([], PROFILE_SNAPSHOTS)).collect()
+    assert stored == {(r.company_number, r.payload_hash, r.fetched_at) for r in returned} and len(returned) == 2
+
+
+def test_log_holds_what_the_stream_returns(spark, workdir):
+    """Over a whole landed table, read in several batches."""
+    folder = data_dir("sf0.001")
+    landing, decided, clean, log = (f"{workdir}/{x}" for x in ("landing", "decisions", "clean", "log"))
+    before = read_table(spark, folder, "profile_snapshots")
+    seed_log(spark, before, log)
+    attempts = read_table(spark, folder, "fetch_attempts")
+    days = [r[0] for r in attempts.select(F.to_date("landed_at")).distinct().sort("to_date(landed_at)").collect()]
+    for first, after in ((0, 40), (40, 80), (80, len(days))):
+        part = attempts.filter(F.to_date("landed_at").isin(days[first:after]))
+        part.coalesce(1).write.mode("append").parquet(landing)
+    versions = ProfileVersions(decided, read_table(spark, folder, "key_lines"), clean, log)
+    run_attempt_stream(spark, landing, clean, f"{workdir}/c1", files_per_trigger=1)
+    run_decision_stream(spark, landing, decided, f"{workdir}/c2", [versions], files_per_trigger=1)
+    versions.finish(spark)
+    new = read_log(spark, log).join(before.select("id"), "id", "left_anti").collect()
+    returned = {(r.company_number, r.payload_hash, r.fetched_at) for r in versions.result(spark, before).collect()}
+    assert {(r.company_number, r.payload_hash, r.fetched_at) for r in new} == returned and len(new) == len(returned) > 0
