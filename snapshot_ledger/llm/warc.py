@@ -30,6 +30,8 @@ ARCHIVE_BYTES = 32 << 20
 # Ranges this close are fetched together, up to about this many bytes at once.
 GAP_BYTES = 64 << 10
 FETCH_BYTES = 8 << 20
+# A task reads about this much.
+TASK_BYTES = 32 << 20
 # Pages that share a payload are spread over this many tasks to find their response.
 SPREAD = 16
 BREAK = "\r\n"
@@ -68,13 +70,13 @@ def shared_payloads(pages: DataFrame, least_bytes: int) -> DataFrame:
 
 
 def with_places(pages: DataFrame, shared: DataFrame, archives: int) -> DataFrame:
-    """Add each page's archive, record_type, refers_to and the head of its record."""
+    """Add each page's archive, record_type and refers_to."""
     part = F.pmod(F.hash("page_id"), F.lit(SPREAD))
     refers = F.when(F.col("page_id") < F.col("holder"), F.col("holder"))
     joined = pages.withColumn("part", part).join(shared, ["payload_digest", "part"], "left").withColumn("refers_to", refers)
     archive = F.pmod(F.xxhash64("page_id", "payload_digest"), F.lit(archives)).cast("int")
-    placed = joined.withColumns({"record_type": F.when(refers.isNotNull(), "revisit").otherwise("response"), "archive": archive})
-    return placed.withColumn("head", record_head()).drop("part", "holder")
+    kind = F.when(refers.isNotNull(), "revisit").otherwise("response")
+    return joined.withColumns({"record_type": kind, "archive": archive}).drop("part", "holder")
 
 
 def stored_bytes() -> Column:
@@ -119,15 +121,16 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, archive_by
     archives = max(1, -(-(sizes.agg(F.sum("payload_bytes")).first()[0] or 0) // archive_bytes))
     order = ["archive", "page_id", "payload_digest", "url"]
 
-    length = F.octet_length("head") + stored_bytes() + len(END)
+    length = F.octet_length(record_head()) + stored_bytes() + len(END)
     before = Window.partitionBy("archive").orderBy(*order[1:]).rowsBetween(Window.unboundedPreceding, -1)
     index = with_places(sizes, shared, archives).withColumn("length", length).withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0)))
     index.select(INDEX).write.parquet(f"{path}/index")
 
-    records = with_places(measured(pages), shared, archives)
-    text = F.concat("head", F.when(F.col("record_type") == "revisit", "").otherwise(F.col("html"))).alias("record")
-    # One task holds all of an archive, in the order of the index.
-    sorted_records = records.repartition(archives, "archive").sortWithinPartitions(*order).select("archive", text)
+    # A revisit's payload isn't moved, as its record doesn't hold it.
+    payload = F.when(F.col("record_type") == "revisit", "").otherwise(F.col("html"))
+    records = with_places(measured(pages), shared, archives).withColumn("html", payload)
+    # Every archive is written by a task of its own, in the order of the index.
+    sorted_records = records.repartitionById(archives, F.col("archive")).sortWithinPartitions(*order).select("archive", F.concat(record_head(), "html").alias("record"))
     sorted_records.write.partitionBy("archive").option("lineSep", END).text(f"{path}/archives")
     return spark.read.schema(index.select(INDEX).schema).parquet(f"{path}/index")
 
@@ -187,7 +190,9 @@ def read_records(index: DataFrame, path: str, payloads: bool = True) -> DataFram
                             rows, held = [], 0
                 yield batch_of(rows)
 
-    return chosen.repartitionByRange("archive", "offset").sortWithinPartitions("archive", "offset").mapInArrow(read, RECORD)
+    # The index is small beside what it points to, so the bytes to read set the number of tasks.
+    tasks = max(1, -(-(chosen.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES))
+    return chosen.repartitionByRange(tasks, "archive", "offset").sortWithinPartitions("archive", "offset").mapInArrow(read, RECORD)
 
 
 def batch_of(rows: list[tuple]) -> pa.RecordBatch:
