@@ -12,14 +12,15 @@ OFFICER_COLUMNS = ["appointment_id", "officer_id", "company_number", "name", "of
 TIES = ["fetched_at", "resigned_on", "verified", "officer_id", "company_number", "name", "officer_role", "appointed_on", "verification"]
 
 
-def officer_current(records: DataFrame) -> DataFrame:
+def officer_current(records: DataFrame, per_fetch: bool = False) -> DataFrame:
     """Newest record of every appointment, with its verification status normalised.
 
     Picking the record is an aggregation, so repeated fetches are dropped before the shuffle.
+    With ``per_fetch``, the record that counted after each fetch of the appointment.
     """
     status = F.lower(strip_unicode(F.col("verification_status")))
     cleaned = records.withColumn("verification", status).withColumn("verified", F.coalesce(status == "verified", F.lit(False)))
-    newest = cleaned.groupBy("appointment_id").agg(F.max_by(F.struct(*OFFICER_COLUMNS), F.struct(*TIES)).alias("newest"))
+    newest = cleaned.groupBy("appointment_id", *(["fetched_at"] if per_fetch else [])).agg(F.max_by(F.struct(*OFFICER_COLUMNS), F.struct(*TIES)).alias("newest"))
     return newest.select("newest.*").withColumn("active", F.col("resigned_on").isNull())
 
 

@@ -48,10 +48,13 @@ PSC_COLUMNS = [
 ]
 
 
-def psc_current(records: DataFrame) -> DataFrame:
-    """Newest record per statement with the verification status normalised."""
+def psc_current(records: DataFrame, per_fetch: bool = False) -> DataFrame:
+    """Newest record per statement with the verification status normalised.
+
+    With ``per_fetch``, the record that counted after each fetch of the statement.
+    """
     pick = F.max_by(F.struct(*[F.col(c) for c in PSC_COLUMNS]), F.struct(*_rank_order()))
-    latest = records.groupBy("psc_id").agg(pick.alias("_r")).select("_r.*")
+    latest = records.groupBy("psc_id", *(["fetched_at"] if per_fetch else [])).agg(pick.alias("_r")).select("_r.*")
     return latest.select(
         "psc_id",
         "company_number",
