@@ -185,6 +185,26 @@ def comparable_fields(payload: Column) -> Column:
     return _FIELD_VALUES(payload)
 
 
+# Follows a text when Spark parses it, to tell that nothing but the text came before.
+_END = "end of text"
+# Half a surrogate pair may be escaped in a text, and Spark can't hold it.
+_SURROGATE = r"\\u[dD][89a-fA-F]"
+
+
+def spark_value(text: Column) -> Column:
+    """VARIANT array of the text's value and an end mark, parsed by Spark alone.
+
+    Spark's parser is the stricter one, but for text after the value, which it ignores.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+
+
+def parsers_agree(text: Column, parsed: Column) -> Column:
+    """Whether ``parsed`` (see :func:`spark_value`) is what the loader reads in the text."""
+    whole = F.try_variant_get(parsed, "$[1]", "string") == _END
+    return F.coalesce(whole & ~text.contains(_END) & ~text.rlike(_SURROGATE), F.lit(False))
+
+
 def variant_of(doc: Column) -> Column:
     """VARIANT of an ``inspect_json`` document (NULL when the body did not parse)."""
     return F.try_parse_json(doc)

@@ -1,7 +1,9 @@
 """Response bodies: decoding, the profile and search-item contracts, and content digests.
 
-A body is read once per plan by ``inspect_json`` (the loader's JSON rules, Arrow-batched);
-the contract checks then run as built-in VARIANT expressions on the emitted document.
+Where digests are needed, a body is read once per plan by ``inspect_json`` (the loader's
+JSON rules, Arrow-batched). Where only its fields are, Spark parses it, and ``inspect_json``
+reads just the bodies on which the two parsers may differ. The contract checks then run as
+built-in VARIANT expressions.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from snapshot_ledger.functions.columns import (
     strict_iso_date,
     string_or_null,
 )
-from snapshot_ledger.functions.json_text import inspect_json, variant_of
+from snapshot_ledger.functions.json_text import inspect_json, parsers_agree, spark_value, variant_of
 
 # Profile contract: required string fields, then optional string fields, in check order.
 PROFILE_REQUIRED = ["company_number", "company_name"]
@@ -35,13 +37,36 @@ def with_decoded(df: DataFrame, body: str = "body", out: str = "json") -> DataFr
     return df.withColumn(out, inspect_json(F.col(body)))
 
 
+def with_value(df: DataFrame, body: str = "body", out: str = "json") -> DataFrame:
+    """Add the struct ``out`` = (parsed, value) for ``body``: whether the loader accepts it,
+    and the VARIANT it reads there.
+
+    Only bodies on which Spark's parser may differ are sent to Python.
+    """
+    text = F.col(body)
+    read = df.withColumn("_spark", spark_value(text)).withColumn("_agree", parsers_agree(text, F.col("_spark")))
+    read = read.withColumn("_loader", inspect_json(F.when(~F.col("_agree"), text)))
+    value = F.when(F.col("_agree"), F.try_variant_get("_spark", "$[0]", "variant")).otherwise(variant_of(F.col("_loader.doc")))
+    parsed = F.col("_agree") | F.col("_loader.parsed")
+    return read.withColumn(out, F.struct(parsed.alias("parsed"), value.alias("value"))).drop("_spark", "_agree", "_loader")
+
+
+def json_type(value: Column) -> Column:
+    """JSON type name of a VARIANT: object, array, string, boolean, null or number."""
+    # One lookup, so that the schema is derived once.
+    names = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
+    kind = F.substring_index(F.schema_of_variant(value), "<", 1)
+    named = F.try_element_at(F.create_map(*[F.lit(text) for pair in names.items() for text in pair]), kind)
+    return F.when(value.isNotNull(), F.coalesce(named, F.lit("number")))
+
+
 def payload_decode(attempts: DataFrame) -> DataFrame:
     """Parse each non-null body as the loader does: ``attempt_id, http_status, parsed,
-    json_type, top_keys``."""
-    decoded = with_decoded(attempts.filter(F.col("body").isNotNull()).select("attempt_id", "http_status", "body"))
-    return decoded.select(
-        "attempt_id", "http_status", "json.parsed", "json.json_type", "json.top_keys"
-    )
+    json_type, top_keys``. Log lines that landed twice count once."""
+    read = with_value(attempts.filter(F.col("body").isNotNull()).select("attempt_id", "http_status", "body"))
+    keys = F.size(F.try_variant_get("json.value", "$", "map<string,variant>"))
+    described = read.select("attempt_id", "http_status", "json.parsed", json_type(F.col("json.value")).alias("json_type"), keys.alias("top_keys"))
+    return described.dropDuplicates(["attempt_id"])
 
 
 def _violations(checks: list[tuple[str, Column]], is_object: Column) -> Column:
@@ -76,10 +101,11 @@ def profile_fields(doc: Column, valid: Column, prefix: str = "") -> list[Column]
 
 def with_profile_contract(decoded: DataFrame, json_col: str = "json", prefix: str = "") -> DataFrame:
     """Add ``valid``, ``violations`` and the typed fields (named with ``prefix``) to rows
-    already decoded. Rows whose body did not parse get ``valid`` NULL: the contract does
-    not apply to them.
+    already read by :func:`with_decoded` or :func:`with_value`. Rows whose body did not
+    parse get ``valid`` NULL: the contract does not apply to them.
     """
-    doc = variant_of(F.col(f"{json_col}.doc"))
+    has_value = "value" in decoded.schema[json_col].dataType.names
+    doc = F.col(f"{json_col}.value") if has_value else variant_of(F.col(f"{json_col}.doc"))
     staged = decoded.withColumn("_doc", doc).withColumn(
         "violations", F.when(F.col(f"{json_col}.parsed"), profile_violations(F.col("_doc")))
     )
@@ -89,10 +115,11 @@ def with_profile_contract(decoded: DataFrame, json_col: str = "json", prefix: st
 
 def profile_contract(attempts: DataFrame) -> DataFrame:
     """Contract check of every parsed body: ``attempt_id, valid, violations`` and the typed
-    ``company_number, company_name, company_status, company_type, date_of_creation``."""
-    decoded = with_decoded(attempts.filter(F.col("body").isNotNull()).select("attempt_id", "body"))
-    checked = with_profile_contract(decoded.filter(F.col("json.parsed")))
-    return checked.select(
+    ``company_number, company_name, company_status, company_type, date_of_creation``.
+    Log lines that landed twice count once."""
+    read = with_value(attempts.filter(F.col("body").isNotNull()).select("attempt_id", "body"))
+    checked = with_profile_contract(read.filter(F.col("json.parsed")))
+    fields = checked.select(
         "attempt_id",
         "valid",
         "violations",
@@ -102,6 +129,7 @@ def profile_contract(attempts: DataFrame) -> DataFrame:
         "company_type",
         "date_of_creation",
     )
+    return fields.dropDuplicates(["attempt_id"])
 
 
 def native_digest(body: Column) -> Column:
@@ -118,16 +146,17 @@ def native_digest(body: Column) -> Column:
 def payload_hash(attempts: DataFrame, mode: str = "compat") -> DataFrame:
     """Key-order and white-space independent digest of each object body: ``attempt_id,
     payload_hash``. ``compat`` (the default) is the digest the snapshot log stores;
-    ``native`` is :func:`native_digest`, computed without Python."""
+    ``native`` is :func:`native_digest`, computed without Python. Log lines that landed twice
+    count once."""
     bodies = attempts.filter(F.col("body").isNotNull()).select("attempt_id", "body")
     if mode == "native":
         return bodies.select("attempt_id", native_digest(F.col("body")).alias("payload_hash")).filter(
             F.col("payload_hash").isNotNull()
-        )
+        ).dropDuplicates(["attempt_id"])
     decoded = with_decoded(bodies)
     return decoded.filter(F.col("json.parsed") & (F.col("json.json_type") == "object")).select(
         "attempt_id", F.col("json.digest").alias("payload_hash")
-    )
+    ).dropDuplicates(["attempt_id"])
 
 
 def search_item_violations(item: Column) -> Column:

@@ -13,9 +13,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapshot_ledger.functions.columns import json_kind, json_string, strict_iso_date
-from snapshot_ledger.functions.json_text import inspect_json, variant_of
-from snapshot_ledger.operators.documents import list_item_violations
+from snapshot_ledger.functions.columns import is_json_object, json_kind, json_string, strict_iso_date
+from snapshot_ledger.operators.documents import list_item_violations, with_value
 from snapshot_ledger.operators.search import PAGE, follow_chain, mark_last
 from snapshot_ledger.session import checkpoint_root
 
@@ -64,13 +63,13 @@ def decoded_pages(pages: DataFrame) -> DataFrame:
         .agg(F.min_by(F.struct("page_size", "fetched_at", "body"), F.struct("fetched_at", "body")).alias("page"))
         .select(*READING, "start_index", "page.*")
     )
-    read = first.withColumn("json", inspect_json(F.col("body"))).withColumn("doc", variant_of(F.col("json.doc")))
+    read = with_value(first).withColumn("doc", F.col("json.value"))
     items = F.try_variant_get("doc", "$.items", "array<variant>")
     kind = json_kind(F.col("doc"), "$.items")
     broken = (
         F.when(~F.col("endpoint").isin(list(ENDPOINTS)), "unknown_endpoint")
         .when(~F.coalesce(F.col("json.parsed"), F.lit(False)), "malformed_json")
-        .when(F.col("json.json_type") != "object", "not_object")
+        .when(~is_json_object(F.col("doc")), "not_object")
         .when(kind.isNotNull() & ~kind.startswith("ARRAY"), "items_not_array")
     )
     whole = lambda c: F.when(json_kind(F.col("doc"), f"$.{c.total}").isin("TINYINT", "SMALLINT", "INT", "BIGINT"), F.try_variant_get("doc", f"$.{c.total}", "bigint"))

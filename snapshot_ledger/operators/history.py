@@ -10,25 +10,25 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapshot_ledger.functions.columns import json_kind, json_string, strict_iso_date
-from snapshot_ledger.functions.json_text import comparable_fields, inspect_json, variant_of
-from snapshot_ledger.operators.documents import profile_violations
+from snapshot_ledger.functions.json_text import comparable_fields
+from snapshot_ledger.operators.documents import profile_violations, with_value
 from snapshot_ledger.operators.ordered import DAY_SECONDS, next_row, previous_row, running_count, time_bucket
 
 COMPANY = ["company_number"]
 
 
-def payload_doc(payload: Column) -> Column:
-    """VARIANT of a stored payload read with the loader's JSON rules (NULL if unreadable)."""
-    return variant_of(inspect_json(payload)["doc"])
+def with_doc(snapshots: DataFrame, payload: str = "payload") -> DataFrame:
+    """Add ``_doc``: the payload as a VARIANT, read with the loader's JSON rules (NULL if unreadable)."""
+    return with_value(snapshots, payload, "_json").withColumn("_doc", F.col("_json.value")).drop("_json")
 
 
 def with_status(snapshots: DataFrame, payload: str = "payload") -> DataFrame:
     """Add ``status``: the payload's top-level ``company_status`` when a JSON string."""
-    return snapshots.withColumn("_doc", payload_doc(F.col(payload))).withColumn(
+    return with_doc(snapshots, payload).withColumn(
         "status", json_string(F.col("_doc"), "$.company_status")
     ).drop("_doc")
 
@@ -211,8 +211,8 @@ def latest_sic_codes(snapshots: DataFrame) -> DataFrame:
     """Industry codes of each company's newest profile, one row per array element:
     ``company_number, position, sic_code`` (non-string elements give NULL codes)."""
     latest = latest_rows(snapshots, ["id", "fetched_at", "payload"])
-    codes = F.try_variant_get(payload_doc(F.col("payload")), "$.sic_codes", "array<variant>")
-    exploded = latest.select("company_number", F.posexplode(codes).alias("position", "code"))
+    codes = F.try_variant_get("_doc", "$.sic_codes", "array<variant>")
+    exploded = with_doc(latest).select("company_number", F.posexplode(codes).alias("position", "code"))
     return exploded.select(
         "company_number",
         F.col("position").cast("int"),
@@ -224,7 +224,7 @@ def profile_staging(snapshots: DataFrame) -> DataFrame:
     """Typed view of each company's newest stored profile."""
     latest = latest_rows(snapshots, ["id", "fetched_at", "payload"])
     doc = F.col("_doc")
-    staged = latest.withColumn("_doc", payload_doc(F.col("payload")))
+    staged = with_doc(latest)
     sic = F.try_variant_get(doc, "$.sic_codes", "array<variant>")
     return staged.select(
         "company_number",
@@ -315,7 +315,7 @@ def current_rows(rows: DataFrame, source: str, tie: str) -> DataFrame:
         order=("fetched_at", "_src", "_tie"),
     )
     doc = F.col("_doc")
-    return latest.withColumn("_doc", payload_doc(F.col("payload"))).select(
+    return with_doc(latest).select(
         "company_number",
         "fetched_at",
         json_string(doc, "$.company_name").alias("company_name"),

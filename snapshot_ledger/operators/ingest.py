@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapshot_ledger.operators.documents import with_decoded, with_profile_contract
+from snapshot_ledger.operators.documents import with_decoded, with_profile_contract, with_value
 from snapshot_ledger.sources.tables import distinct_attempts
 from snapshot_ledger.operators.responses import (
     DEFAULT_MAX_ATTEMPTS,
@@ -221,15 +221,19 @@ def key_file_hygiene(key_lines: DataFrame, attempts: DataFrame) -> DataFrame:
 
 
 def contract_violation_report(attempts: DataFrame) -> DataFrame:
-    """Monthly malformed and contract-breaking bodies among attempts that passed status checks."""
+    """Monthly malformed and contract-breaking bodies among attempts that passed status checks.
+
+    Log lines that landed twice count once.
+    """
     from snapshot_ledger.operators.responses import with_status_class
 
     passed = with_status_class(attempts.select("attempt_id", "company_number", "requested_at", "http_status", "body"))
     passed = passed.filter(F.col("status_class") == "pass")
-    checked = with_profile_contract(with_decoded(passed), prefix="payload_")
+    checked = with_profile_contract(with_value(passed), prefix="payload_")
     kinds = F.when(~F.col("json.parsed"), F.array(F.lit("malformed_json"))).otherwise(F.col("violations"))
-    exploded = checked.select(
-        F.trunc("requested_at", "month").alias("month"), "company_number", F.explode(kinds).alias("violation")
+    broken = checked.select("attempt_id", "requested_at", "company_number", kinds.alias("kinds")).filter(F.size("kinds") > 0)
+    exploded = broken.dropDuplicates(["attempt_id"]).select(
+        F.trunc("requested_at", "month").alias("month"), "company_number", F.explode("kinds").alias("violation")
     )
     return exploded.groupBy("month", "violation").agg(
         F.count(F.lit(1)).alias("attempts"), F.count_distinct("company_number").alias("companies")

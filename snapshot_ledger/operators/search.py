@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapshot_ledger.functions.columns import collapse_spaces, json_string
-from snapshot_ledger.functions.json_text import inspect_json, variant_of
-from snapshot_ledger.operators.documents import search_item_violations
+from snapshot_ledger.operators.documents import search_item_violations, with_value
 from snapshot_ledger.session import checkpoint_root
 
 PAGE = ["search_id", "start_index"]
@@ -34,8 +33,7 @@ def counted_pages(pages: DataFrame) -> DataFrame:
         .agg(F.min_by(F.struct(*[F.col(c) for c in cols]), F.struct("fetched_at", "body")).alias("_p"))
         .select(*PAGE, "_p.*")
     )
-    doc = variant_of(inspect_json(F.col("body"))["doc"])
-    staged = first.withColumn("_doc", doc)
+    staged = with_value(first).withColumn("_doc", F.col("json.value"))
     items = F.try_variant_get(F.col("_doc"), "$.items", "array<variant>")
     total_kind = F.schema_of_variant(F.try_variant_get(F.col("_doc"), "$.total_results", "variant"))
     # Integer literals parse to the integer kinds; any literal with a fraction or an

@@ -44,17 +44,17 @@ def retry_delay_plan(spark: SparkSession, tables_dir: str, max_attempts: int = 5
 
 def payload_decode_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loader-compatible JSON parse of every non-null body."""
-    return documents.payload_decode(load_attempts(spark, tables_dir, "http_status", "body"))
+    return documents.payload_decode(read_table(spark, tables_dir, "fetch_attempts"))
 
 
 def profile_contract_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profile contract of every parsed body."""
-    return documents.profile_contract(load_attempts(spark, tables_dir, "body"))
+    return documents.profile_contract(read_table(spark, tables_dir, "fetch_attempts"))
 
 
 def payload_hash_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Canonical digest of every object body."""
-    return documents.payload_hash(load_attempts(spark, tables_dir, "body"))
+    return documents.payload_hash(read_table(spark, tables_dir, "fetch_attempts"))
 
 
 def profile_lookup_plan(spark: SparkSession, tables_dir: str, max_attempts: int = 5) -> DataFrame:
@@ -109,8 +109,7 @@ def key_file_hygiene_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def contract_violation_report_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly counts of malformed and contract-breaking bodies."""
-    attempts = load_attempts(spark, tables_dir, "company_number", "requested_at", "http_status", "body")
-    return ingest.contract_violation_report(attempts)
+    return ingest.contract_violation_report(read_table(spark, tables_dir, "fetch_attempts"))
 
 
 def top_fetched_companies_plan(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
