@@ -72,7 +72,8 @@ def request_outcomes(
     listed = keys.select(*REQUEST).distinct()
     decided = decided.join(listed, REQUEST, "left_semi")
     decoded = decoded_bodies(attempts, keep_body)
-    checked = decided.join(decoded, "attempt_id", "left")
+    # Compressed bodies look small enough to broadcast, and are many times larger in memory.
+    checked = decided.join(decoded.hint("merge"), "attempt_id", "left")
     outcome = _outcome(F.col("status_class"), F.col("final"), F.col("parsed"), F.col("valid"))
     result = checked.withColumn("outcome", outcome).select(
         *REQUEST,

@@ -120,7 +120,7 @@ def profile_lookup(keys: DataFrame, attempts: DataFrame, max_attempts: int = DEF
     listings of one key in a batch share one response. The deciding attempts are unique
     per request, so the left join never multiplies key lines.
     """
-    return keys.join(decided_responses(attempts, max_attempts), REQUEST, "left")
+    return keys.join(decided_responses(attempts, max_attempts).hint("merge"), REQUEST, "left")
 
 
 def decided_responses(attempts: DataFrame, max_attempts: int = DEFAULT_MAX_ATTEMPTS) -> DataFrame:
@@ -128,11 +128,12 @@ def decided_responses(attempts: DataFrame, max_attempts: int = DEFAULT_MAX_ATTEM
 
     The retry rule runs on narrow columns only; bodies are joined back by ``attempt_id``
     afterwards, so the heavy column crosses the network once (in the copy removal that
-    already partitions it by ``attempt_id``) and never through the request window.
+    already partitions it by ``attempt_id``) and never through the request window. They are
+    never broadcast: compressed bodies look small, and are many times larger in memory.
     """
     narrow = attempts.select(*REQUEST, "attempt_id", "attempt_no", "http_status", "url")
     decided = resolve_requests(narrow, max_attempts).select(
         *REQUEST, "attempt_id", "attempt_no", "http_status", "url", "status_class", "final"
     )
     bodies = attempts.select("attempt_id", "body")
-    return decided.join(bodies, "attempt_id", "left")
+    return decided.join(bodies.hint("merge"), "attempt_id", "left")

@@ -122,7 +122,7 @@ class ProfileVersions:
         owed = versions.checkpoint(eager=True)
         days = owed.select(F.to_date("requested_at").alias("day"))
         bodies = read_clean(spark, self.clean_dir, days).select("attempt_id", F.col("body").alias("payload"))
-        projected = owed.join(bodies, "attempt_id").select(
+        projected = owed.join(bodies.hint("merge"), "attempt_id").select(
             *REQUEST, "attempt_id", "fetched_at", F.lit(200).alias("http_status"), "payload", "payload_hash"
         )
         snapshot_append(spark, projected, self.log_path)

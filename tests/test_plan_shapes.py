@@ -42,6 +42,16 @@ def test_bodies_are_pruned_from_narrow_plans(spark):
     assert "body" not in text and "headers" not in text
 
 
+@pytest.mark.parametrize("plan", [loads.snapshot_project_plan, loads.profile_lookup_plan])
+def test_bodies_are_not_broadcast(spark, plan):
+    lines = physical(plan(spark, data_dir("sf0.01"))).splitlines()
+    depth = [len(line) - len(line.lstrip(" :+-")) for line in lines]
+    for i, line in enumerate(lines):
+        if "BroadcastExchange" in line:
+            below = next((j for j in range(i + 1, len(lines)) if depth[j] <= depth[i]), len(lines))
+            assert not any("body#" in x for x in lines[i:below])
+
+
 def test_quota_windows_are_bucketed(spark):
     text = physical(audits.quota_window_plan(spark, data_dir("sf0.01")))
     assert "hashpartitioning(api_key_id#" in text and "_q" in text
