@@ -1,29 +1,42 @@
 """Approximate monitoring aggregates with stated error bounds.
 
-All of these are single aggregations with mergeable partial states (HyperLogLog++
-registers, quantile summaries, counts), so they combine map-side and never gather a
-group's rows in one place.
+All of these are aggregations with mergeable partial states (HyperLogLog sketches,
+quantile summaries, counts), so they combine map-side and never gather a group's rows in
+one place.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketch; 1% keeps the estimate well
-# inside a 5% relative error band (and small groups are counted exactly by the sparse
-# representation).
-DISTINCT_RSD = 0.01
+# Binary logarithm of the distinct-count sketch's registers; 14 give a relative standard
+# deviation below 1%, which keeps the estimate well inside a 5% relative error band.
+DISTINCT_LOG_REGISTERS = 14
 # Quantile summary accuracy: rank error at most 1/ACCURACY of the group size.
 QUANTILE_ACCURACY = 10_000
 
 
+def estimated_distinct(text: Column) -> Column:
+    """Estimated number of distinct non-null texts of a group.
+
+    The sketch grows with what it has seen, so many small groups take little memory, and
+    small groups are counted almost exactly.
+    """
+    # The sketch ignores empty text.
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("."), text), DISTINCT_LOG_REGISTERS)).cast("double")
+
+
 def approx_distinct_companies_daily(raw_attempts: DataFrame) -> DataFrame:
-    """Estimated distinct companies per key and day, with the exact distinct attempts."""
-    return raw_attempts.groupBy("api_key_id", F.to_date("requested_at").alias("day")).agg(
-        F.approx_count_distinct("company_number", DISTINCT_RSD).cast("double").alias("companies_estimate"),
-        F.count_distinct("attempt_id").alias("attempts"),
-    )
+    """Estimated distinct companies per key and day, with the exact distinct attempts.
+
+    The two are aggregated apart: together, Spark would keep one sketch per attempt.
+    """
+    days = raw_attempts.withColumn("day", F.to_date("requested_at")).groupBy("api_key_id", "day")
+    companies = days.agg(estimated_distinct(F.col("company_number")).alias("companies_estimate"))
+    attempts = days.agg(F.count_distinct("attempt_id").alias("attempts"))
+    both = companies.unionByName(attempts, allowMissingColumns=True)
+    return both.groupBy("api_key_id", "day").agg(F.max("companies_estimate").alias("companies_estimate"), F.max("attempts").alias("attempts"))
 
 
 def approx_latency_quantiles(attempts: DataFrame) -> DataFrame:
@@ -60,6 +73,6 @@ def approx_versions_per_company(observations: DataFrame) -> DataFrame:
     """Estimated distinct content digests per company with the exact observation count.
     ``observations`` holds ``company_number, payload_hash`` rows."""
     return observations.groupBy("company_number").agg(
-        F.approx_count_distinct("payload_hash", DISTINCT_RSD).cast("double").alias("versions_estimate"),
+        estimated_distinct(F.col("payload_hash")).alias("versions_estimate"),
         F.count(F.lit(1)).alias("observations"),
     )

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 import plain_model as model
+from snapshot_ledger.operators.sketches import approx_distinct_companies_daily
 from snapshot_ledger.plans import audits, history
 from snapshot_ledger.sources.key_files import key_list_scan, read_key_files
 from table_folders import data_dir
@@ -66,6 +67,20 @@ def test_approximate_queries_meet_their_bounds(spark, scale):
         assert abs(r.versions_estimate - truth) <= (1 if truth < 20 else 0.05 * truth)
 
 
+def test_distinct_companies_keep_no_sketch_per_attempt(spark):
+    """One busy day and one of two companies, one of them without a number."""
+    rows = spark.range(100_000).selectExpr(
+        "id div 2 attempt_id", "if(id < 4, null, 'k') api_key_id", "timestamp '2024-05-01 12:00:00' requested_at",
+        "if(id < 4, if(id % 2 = 0, '', 'A'), string(id)) company_number",
+    )
+    found = approx_distinct_companies_daily(rows)
+    counts = {r.api_key_id: (r.companies_estimate, r.attempts) for r in found.collect()}
+    assert counts[None] == (2, 2) and counts["k"] == (pytest.approx(99_996, rel=0.05), 49_998)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    per_attempt = [line.split("functions=")[1] for line in plan.splitlines() if "attempt_id" in line.split("functions=")[0] and "functions=" in line]
+    assert per_attempt and not any("hll" in x or "approx" in x for x in per_attempt)
+
+
 def test_snapshot_history_for_given_keys(spark):
     folder = data_dir("sf0.01")
     snapshots = spark.read.parquet(f"{folder}/profile_snapshots.parquet")
