@@ -26,6 +26,9 @@ from snapshot_ledger.sources.tables import FETCH_ATTEMPTS
 
 BatchCallback = Callable[[SparkSession, DataFrame, int], None]
 
+# Files that a micro-batch writes to each request day of the clean table, at most.
+FILES_PER_DAY = 4
+
 # Marker column of changelog rows that only retract a key's earlier rows.
 TOMBSTONE = "_retracted"
 
@@ -83,7 +86,9 @@ def run_attempt_stream(
     stream = read_attempt_stream(spark, source_dir, files_per_trigger).dropDuplicates(["attempt_id"])
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        target = write_epoch(batch.withColumn("day", F.to_date("requested_at")), clean_dir, epoch, ["day"])
+        # A few files per day, not one from each of the stream's tasks.
+        by_day = batch.withColumn("day", F.to_date("requested_at")).repartition("day", F.pmod("attempt_id", F.lit(FILES_PER_DAY)))
+        target = write_epoch(by_day, clean_dir, epoch, ["day"])
         new = spark.read.schema(FETCH_ATTEMPTS).parquet(target).select(*FETCH_ATTEMPTS.fieldNames())
         for callback in callbacks:
             callback(spark, new, epoch)

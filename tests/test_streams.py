@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from snapshot_ledger.operators.snapshots import read_log, seed_log
 from snapshot_ledger.sources.tables import FETCH_ATTEMPTS, KEY_LINES, PROFILE_SNAPSHOTS, read_table
-from snapshot_ledger.streaming.attempts import attempt_log_dedup, run_attempt_stream
+from snapshot_ledger.streaming.attempts import FILES_PER_DAY, attempt_log_dedup, run_attempt_stream
 from snapshot_ledger.streaming.consumers import BatchProgress, ProfileVersions, StatusChanges
 from snapshot_ledger.streaming.decisions import current_decisions, run_decision_stream
 from table_folders import data_dir
@@ -73,6 +73,14 @@ def test_late_line_corrects_decision_and_retracts_change(spark, workdir):
     assert attempt_log_dedup(spark, clean).count() == 3
 
 
+def test_clean_table_has_few_files_a_day(spark, workdir):
+    lines = [attempt(i, "00000001", 1, 200, None, i, i) for i in range(200)]
+    spark.createDataFrame(lines, FETCH_ATTEMPTS).write.parquet(f"{workdir}/landing")
+    run_attempt_stream(spark, f"{workdir}/landing", f"{workdir}/clean", f"{workdir}/c")
+    clean = spark.read.parquet(f"{workdir}/clean")
+    assert clean.count() == 200 and len(clean.inputFiles()) <= FILES_PER_DAY
+
+
 def test_versions_are_stored_once_settled(spark, workdir):
     """A request that a late line overturns leaves no row; one that misses a line waits."""
     landing, decided, clean, log = (f"{workdir}/{x}" for x in ("landing", "decisions", "clean", "log"))
