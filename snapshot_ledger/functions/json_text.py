@@ -42,7 +42,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _LARGEST = 1.7976931348623157e308
 _INT_LIMIT = 10**38
-_LONG_NUMBER = re.compile(r"\d{39}")
+# Found in a text whose digits are all turned into zeros; several times faster than a pattern.
+_LONG_NUMBER = b"0" * 39
+_DIGITS_AS_ZERO = bytes.maketrans(b"123456789", b"0" * 9)
 # Containers nested deeper than this are emptied in ``doc``: no field is read there, and
 # Spark's parser refuses a document of over 1,000 levels.
 _DEEPEST = 200
@@ -109,13 +111,10 @@ def inspect_text(text: str | None) -> tuple:
     except (ValueError, RecursionError):
         return (False, None, None, None, None)
     digest = hashlib.sha256(canonical.encode("utf-8")).hexdigest()
-    try:
-        doc = json.dumps(value, separators=(",", ":"), allow_nan=False)
-        readable = doc.count("[") + doc.count("{") <= _DEEPEST and not _LONG_NUMBER.search(doc)
-    except ValueError:
-        # NaN or Infinity somewhere in the document.
-        readable = False
-    if not readable:
+    # Spark reads the canonical text too, unless it may hold a number or a depth that Spark refuses.
+    doc = canonical
+    long_number = _LONG_NUMBER in doc.encode("ascii").translate(_DIGITS_AS_ZERO)
+    if long_number or "NaN" in doc or "Infinity" in doc or doc.count("[") + doc.count("{") > _DEEPEST:
         doc = json.dumps(_navigable(value), separators=(",", ":"), allow_nan=False)
     top_keys = len(value) if isinstance(value, dict) else None
     return (True, _json_type(value), top_keys, digest, doc)

@@ -10,6 +10,7 @@ the lines were, and no micro-batch rescans the whole log.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,13 +18,17 @@ from pyspark.sql import functions as F
 from snapshot_ledger.operators import history
 from snapshot_ledger.operators.responses import REQUEST
 from snapshot_ledger.operators.snapshots import read_log, snapshot_append
+from snapshot_ledger.session import children, committed
 from snapshot_ledger.sources.key_files import key_list_scan
-from snapshot_ledger.streaming.attempts import latest_per_key, read_clean, write_changes
+from snapshot_ledger.streaming.attempts import latest_per_key, read_clean, write_changes, write_epoch
 from snapshot_ledger.streaming.decisions import current_decisions
 
 QUOTA_LIMIT = 600
 WINDOW = "300 seconds"
 
+# What storing a version needs to know of an ok request's decision.
+VERSION = [*REQUEST, "payload_hash", "attempt_id", "fetched_at", "requested_at", "landed_at", "settled"]
+
 
 @dataclass
 class QuotaMonitor:
@@ -92,6 +97,11 @@ class BatchProgress:
         return streamed.select(*never_fetched.columns).unionByName(never_fetched)
 
 
+def _listed(key_lines: DataFrame) -> DataFrame:
+    """The requests that the key lines ask for, stored so that micro-batches don't scan the lines again."""
+    return history.decoded_once(key_list_scan(key_lines).select(*REQUEST).distinct())
+
+
 @dataclass
 class ProfileVersions:
     """New distinct company versions as requests are settled.
@@ -103,20 +113,49 @@ class ProfileVersions:
     is appended by a later micro-batch. So late lines never leave a row in the log that the
     final decisions don't support. ``finish`` appends what is still waiting for lines that
     never came.
+
+    The ok requests whose version is not stored yet are kept in ``waiting_dir``, one folder
+    per micro-batch, so that the next one looks at those and at the changed decisions only.
+    Without that folder, or after micro-batches that this consumer did not see, it looks at
+    all decisions. Each snapshot log needs its own folder.
     """
 
     decisions_dir: str
     key_lines: DataFrame
     clean_dir: str | None = None
     log_path: str | None = None
+    waiting_dir: str | None = None
+
+    @cached_property
+    def listed(self) -> DataFrame:
+        return _listed(self.key_lines)
 
     def __call__(self, spark: SparkSession, changed: DataFrame, epoch: int) -> None:
-        if self.log_path and self.clean_dir:
-            self._append(spark, self._first(spark, read_log(spark, self.log_path)).filter("settled"))
+        if not (self.log_path and self.clean_dir):
+            return
+        unchanged = self._waiting(spark, epoch - 1).join(changed, REQUEST, "left_anti")
+        decided = unchanged.unionByName(changed.filter("ok").select(*VERSION))
+        fresh = self._fresh(decided, read_log(spark, self.log_path)).checkpoint(eager=True)
+        self._append(spark, self._first(fresh).filter("settled"))
+        if self.waiting_dir:
+            write_epoch(self._fresh(fresh, read_log(spark, self.log_path)), self.waiting_dir, epoch)
 
     def finish(self, spark: SparkSession) -> None:
         """Append the versions of unsettled requests too, once no further lines will come."""
-        self._append(spark, self._first(spark, read_log(spark, self.log_path)))
+        epochs = [int(name.removeprefix("epoch=")) for name in children(spark, self.decisions_dir) if name.startswith("epoch=")]
+        waiting = self._waiting(spark, max(epochs, default=-1))
+        self._append(spark, self._first(self._fresh(waiting, read_log(spark, self.log_path))))
+
+    def _waiting(self, spark: SparkSession, epoch: int) -> DataFrame:
+        """The ok requests whose version was not stored after a micro-batch; all ok requests
+        if that is not known."""
+        folder = f"{self.waiting_dir}/epoch={epoch}"
+        if self.waiting_dir and committed(spark, folder):
+            return spark.read.parquet(folder).select(*VERSION)
+        return self._ok(spark)
+
+    def _ok(self, spark: SparkSession) -> DataFrame:
+        return current_decisions(spark, self.decisions_dir).filter("ok").select(*VERSION)
 
     def _append(self, spark: SparkSession, versions: DataFrame) -> None:
         owed = versions.checkpoint(eager=True)
@@ -127,19 +166,20 @@ class ProfileVersions:
         )
         snapshot_append(spark, projected, self.log_path)
 
-    def _first(self, spark: SparkSession, stored: DataFrame) -> DataFrame:
-        """The request that each version not in ``stored`` belongs to, as decided so far."""
-        listed = key_list_scan(self.key_lines).select(*REQUEST).distinct()
-        ok = current_decisions(spark, self.decisions_dir).filter(F.col("ok")).join(listed, REQUEST, "left_semi")
+    def _fresh(self, decided: DataFrame, stored: DataFrame) -> DataFrame:
+        """The listed ones of some ok requests whose version is not in ``stored``."""
         known = stored.select("company_number", "payload_hash").filter(F.col("payload_hash").isNotNull())
-        fresh = ok.join(known, ["company_number", "payload_hash"], "left_anti")
+        return decided.join(self.listed, REQUEST, "left_semi").join(known, ["company_number", "payload_hash"], "left_anti").select(*VERSION)
+
+    def _first(self, fresh: DataFrame) -> DataFrame:
+        """The request that each version belongs to, as decided so far."""
         row = F.struct("fetched_at", "attempt_id", "batch_id", "requested_at", "settled")
         first = fresh.groupBy("company_number", "payload_hash").agg(F.min_by(row, F.struct("landed_at", "attempt_id")).alias("_r"))
         return first.select("company_number", "payload_hash", "_r.*")
 
     def result(self, spark: SparkSession, stored: DataFrame) -> DataFrame:
         """One row per version that ``stored``, the log before the stream, doesn't hold."""
-        return self._first(spark, stored).select("company_number", "payload_hash", "fetched_at", "attempt_id", "batch_id")
+        return self._first(self._fresh(self._ok(spark), stored)).select("company_number", "payload_hash", "fetched_at", "attempt_id", "batch_id")
 
 
 @dataclass
@@ -153,11 +193,14 @@ class StatusChanges:
     snapshots: DataFrame
     out_dir: str
 
+    @cached_property
+    def listed(self) -> DataFrame:
+        return _listed(self.key_lines)
+
     def __call__(self, spark: SparkSession, changed: DataFrame, epoch: int) -> None:
         touched = changed.select("company_number").distinct()
-        listed = key_list_scan(self.key_lines).select(*REQUEST).distinct()
         decided = current_decisions(spark, self.decisions_dir).join(touched, "company_number", "left_semi")
-        accepted = decided.filter(F.col("ok")).join(listed, REQUEST, "left_semi").select(
+        accepted = decided.filter(F.col("ok")).join(self.listed, REQUEST, "left_semi").select(
             "company_number", "attempt_id", "fetched_at", F.col("payload_status").alias("status")
         )
         stored = history.with_status(self.snapshots.join(touched, "company_number", "left_semi")).select(

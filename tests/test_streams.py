@@ -104,6 +104,26 @@ def test_versions_are_stored_once_settled(spark, workdir):
     assert stored == {(r.company_number, r.payload_hash, r.fetched_at) for r in returned} and len(returned) == 2
 
 
+def test_waiting_version_passes_to_another_request(spark, workdir):
+    """Two runs fetch the same content. The first is overturned by a late line, so the version
+    belongs to the second, whose decision came in an earlier micro-batch."""
+    landing, decided, clean, log, waiting = (f"{workdir}/{x}" for x in ("landing", "decisions", "clean", "log", "waiting"))
+    company = "00000001"
+    keys = spark.createDataFrame([("run-1", "k.txt", 1, company), ("run-2", "k.txt", 1, company)], KEY_LINES)
+    seed_log(spark, spark.createDataFrame([], PROFILE_SNAPSHOTS), log)
+    versions = ProfileVersions(decided, keys, clean, log, waiting)
+    unsettled = attempt(11, company, 2, 200, profile(company, "active"), 10, 11)
+    settled = Row(**attempt(21, company, 1, 200, profile(company, "active"), 12, 13).asDict() | {"batch_id": "run-2"})
+    late = attempt(10, company, 1, 404, None, 5, 100)
+    for epoch, (lines, left, stored) in enumerate([([unsettled, settled], {11, 21}, []), ([late], set(), [at(12.1)])]):
+        spark.createDataFrame(lines, FETCH_ATTEMPTS).coalesce(1).write.mode("append").parquet(landing)
+        run_attempt_stream(spark, landing, clean, f"{workdir}/c1", files_per_trigger=1)
+        run_decision_stream(spark, landing, decided, f"{workdir}/c2", [versions], files_per_trigger=1)
+        assert {r.attempt_id for r in spark.read.parquet(f"{waiting}/epoch={epoch}").collect()} == left
+        times = [r[0] for r in read_log(spark, log).select(F.unix_micros("fetched_at")).collect()]
+        assert times == [round(t.timestamp() * 1e6) for t in stored]
+
+
 def test_log_holds_what_the_stream_returns(spark, workdir):
     """Over a whole landed table, read in several batches."""
     folder = data_dir("sf0.001")
