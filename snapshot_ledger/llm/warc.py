@@ -1,11 +1,11 @@
 """Web pages as WARC archives with an index, and reads of chosen records by byte range.
 
-Pages are dealt into archives of bounded size, where they lie in a fixed order. Every
-record's place follows from the lengths of those before it, so the index (archive, offset,
-length, URL, digest) is written first, without touching a payload. The archives come from
-Spark's text writer: a record ends with two line breaks, which are the writer's line
-separator. A payload that several pages share is stored once, in the response with the
-largest page_id; the others become revisits that refer to it.
+Pages are dealt into archives of bounded size, where they lie in a fixed order. Every record
+is a gzip member of its own, as usual in .warc.gz files, so it can be read without those
+before it. Records are compressed before they are dealt out; the task that writes an archive
+returns its part of the index (archive, offset, length, URL, digest). A payload that several
+pages share is stored once, in the response with the largest page_id; the others become
+revisits that refer to it.
 
 Records are read through the index. Chosen rows are sorted by archive and offset, and
 neighbouring byte ranges are fetched together.
@@ -14,9 +14,12 @@ neighbouring byte ranges are fetched together.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import re
+import uuid
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyarrow import fs
@@ -30,8 +33,8 @@ ARCHIVE_BYTES = 32 << 20
 # Ranges this close are fetched together, up to about this many bytes at once.
 GAP_BYTES = 64 << 10
 FETCH_BYTES = 8 << 20
-# A task reads about this much.
-TASK_BYTES = 32 << 20
+# A task reads about this much, compressed.
+TASK_BYTES = 16 << 20
 # Pages that share a payload are spread over this many tasks to find their response.
 SPREAD = 16
 BREAK = "\r\n"
@@ -39,7 +42,8 @@ END = BREAK * 2
 # Digits of Spark's base 32 numbers, and those of RFC 4648.
 COUNTING, LETTERED = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
-INDEX = ["page_id", "url", "record_type", "refers_to", "payload_bytes", "payload_digest", "archive", "offset", "length"]
+PAGE = ["page_id", "url", "record_type", "refers_to", "payload_bytes", "payload_digest"]
+INDEX = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, archive string, offset long, length long"
 RECORD = "page_id long, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
 FIELD = re.compile(rb"^([\w-]+): ?(.*?)\r?$", re.M)
 
@@ -119,20 +123,42 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, archive_by
     sizes = stored(measured(pages).drop("html"), "page-payloads")
     shared = stored(shared_payloads(sizes, least_bytes), "shared-payloads")
     archives = max(1, -(-(sizes.agg(F.sum("payload_bytes")).first()[0] or 0) // archive_bytes))
-    order = ["archive", "page_id", "payload_digest", "url"]
-
-    length = F.octet_length(record_head()) + stored_bytes() + len(END)
-    before = Window.partitionBy("archive").orderBy(*order[1:]).rowsBetween(Window.unboundedPreceding, -1)
-    index = with_places(sizes, shared, archives).withColumn("length", length).withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0)))
-    index.select(INDEX).write.parquet(f"{path}/index")
 
     # A revisit's payload isn't moved, as its record doesn't hold it.
     payload = F.when(F.col("record_type") == "revisit", "").otherwise(F.col("html"))
-    records = with_places(measured(pages), shared, archives).withColumn("html", payload)
-    # Every archive is written by a task of its own, in the order of the index.
-    sorted_records = records.repartitionById(archives, F.col("archive")).sortWithinPartitions(*order).select("archive", F.concat(record_head(), "html").alias("record"))
-    sorted_records.write.partitionBy("archive").option("lineSep", END).text(f"{path}/archives")
-    return spark.read.schema(index.select(INDEX).schema).parquet(f"{path}/index")
+    record = F.concat(record_head(), payload, F.lit(END)).cast("binary")
+    # Without Arrow, a worker gets few records at a time, however large they are.
+    member = F.udf(lambda data: gzip.compress(data, 6, mtime=0), "binary", useArrow=False)
+    records = with_places(measured(pages), shared, archives).select(*PAGE, "archive", member(record).alias("member"))
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = next(batches, None)
+        if first is None:
+            return
+        system, folder = located(f"{path}/archives")
+        system.create_dir(folder)
+        # A task that runs again writes another file; the index names only the one that counts.
+        name, end = f"{uuid.uuid4().hex}.warc.gz", 0
+        with system.open_output_stream(f"{folder}/{name}", compression=None) as file:
+            for batch in chain([first], batches):
+                places = []
+                for data in batch["member"]:
+                    file.write(data.as_buffer())
+                    places.append((name, end, len(data.as_buffer())))
+                    end += places[-1][2]
+                columns = [pa.array(c, k) for c, k in zip(zip(*places), (pa.string(), pa.int64(), pa.int64()))]
+                if places:
+                    yield pa.RecordBatch.from_arrays([*[batch[c] for c in PAGE], *columns], [*PAGE, "archive", "offset", "length"])
+
+    # Every archive is written by a task of its own.
+    dealt = records.repartitionById(archives, F.col("archive")).sortWithinPartitions("page_id", "payload_digest", "url")
+    dealt.select(*PAGE, "member").mapInArrow(write, INDEX).write.parquet(f"{path}/index")
+    return spark.read.schema(INDEX).parquet(f"{path}/index")
+
+
+def located(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path, and the path within it."""
+    return fs.FileSystem.from_uri(re.sub("^file:/+", "file:///", uri))
 
 
 def fetched(file: pa.NativeFile, ranges: list[tuple[int, int]]) -> Iterator[bytes]:
@@ -170,19 +196,17 @@ def read_records(index: DataFrame, path: str, payloads: bool = True) -> DataFram
     Columns: page_id, record_type, refers_to, payload_bytes and payload_digest of the full
     payload, and the payload (null in revisits, or if ``payloads`` is false).
     """
-    files = index.sparkSession.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{path}/archives").select("path")
-    named = files.select("path", F.regexp_extract("path", r"archive=(\d+)/", 1).cast("int").alias("archive"))
-    chosen = index.select("archive", "offset", "length").join(named, "archive")
+    chosen = index.select("archive", "offset", "length")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names = batch["path"].to_pylist()
+            names = batch["archive"].to_pylist()
             ranges = list(zip(batch["offset"].to_pylist(), batch["length"].to_pylist()))
             for name in dict.fromkeys(names):
-                system, place = fs.FileSystem.from_uri(re.sub("^file:/+", "file:///", name))
+                system, place = located(f"{path}/archives/{name}")
                 rows, held = [], 0
                 with system.open_input_file(place) as file:
-                    for data in fetched(file, [r for r, n in zip(ranges, names) if n == name]):
+                    for data in map(gzip.decompress, fetched(file, [r for r, n in zip(ranges, names) if n == name])):
                         rows.append(parsed(data) if payloads else (*parsed(data)[:-1], None))
                         held += len(data) if payloads else 0
                         if held > FETCH_BYTES:

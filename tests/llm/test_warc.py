@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
+from pathlib import Path
 
 from snapshot_ledger.llm import warc
 
@@ -80,3 +82,15 @@ def test_odd_tables(spark, workdir):
 def test_whole_table(spark, tables):
     pages = [(r.page_id, r.html) for r in spark.read.parquet(f"{tables}/pages.parquet").collect()]
     assert {tuple(r) for r in warc.archive_plan(spark, tables).collect()} == expected(pages)
+
+
+def test_archives_are_compressed_record_by_record(spark, workdir):
+    html = [f"<p>{i}</p>" + "<div class='row'></div>" * 200 for i in range(50)]
+    pages = spark.createDataFrame([(i, f"http://e/{i}", h) for i, h in enumerate(html)], "page_id long, url string, html string")
+    index = warc.write_archives(pages, workdir + "/w", archive_bytes=100_000).collect()
+    archives = {p.name: p.read_bytes() for p in Path(workdir, "w/archives").glob("*.warc.gz")}
+    assert len(archives) > 1 and sum(map(len, archives.values())) == sum(r.length for r in index) < sum(map(len, html)) / 4
+    for r in index:
+        record = gzip.decompress(archives[r.archive][r.offset : r.offset + r.length]).decode()
+        assert record.startswith("WARC/1.1\r\n") and record.endswith(f"\r\n\r\n{html[r.page_id]}\r\n\r\n")
+    assert sum(gzip.decompress(data).count(b"WARC/1.1\r\n") for data in archives.values()) == len(html)
