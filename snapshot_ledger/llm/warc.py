@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapshot_ledger.llm.text_arrays import stored
-from snapshot_ledger.session import fresh_work_dir
+from snapshot_ledger.session import fresh_work_dir, full_uri
 
 ARCHIVE_BYTES = 32 << 20
 # Ranges this close are fetched together, up to about this many bytes at once.
@@ -116,14 +116,16 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, archive_by
     empty). Of pages with equal payloads of ``least_bytes`` or more, the largest page_id is
     the response and the others revisit it. Rows that repeat that page_id are responses too,
     and so are pages with a null page_id. A null url has no field in the record. Extra
-    columns are left out. ``path`` must be a new folder on storage that all executors reach;
-    it gets the folders index and archives. An empty table gives an empty index.
+    columns are left out. ``path`` must be a new folder on storage that all executors reach,
+    with Spark and with pyarrow; it gets the folders index and archives. An empty table
+    gives an empty index.
     """
     spark = pages.sparkSession
     sizes = stored(measured(pages).drop("html"), "page-payloads")
     shared = stored(shared_payloads(sizes, least_bytes), "shared-payloads")
     archives = max(1, -(-(sizes.agg(F.sum("payload_bytes")).first()[0] or 0) // archive_bytes))
 
+    folder_uri = full_uri(spark, f"{path}/archives")
     # A revisit's payload isn't moved, as its record doesn't hold it.
     payload = F.when(F.col("record_type") == "revisit", "").otherwise(F.col("html"))
     record = F.concat(record_head(), payload, F.lit(END)).cast("binary")
@@ -135,7 +137,7 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, archive_by
         first = next(batches, None)
         if first is None:
             return
-        system, folder = located(f"{path}/archives")
+        system, folder = located(folder_uri)
         system.create_dir(folder)
         # A task that runs again writes another file; the index names only the one that counts.
         name, end = f"{uuid.uuid4().hex}.warc.gz", 0
@@ -197,13 +199,14 @@ def read_records(index: DataFrame, path: str, payloads: bool = True) -> DataFram
     payload, and the payload (null in revisits, or if ``payloads`` is false).
     """
     chosen = index.select("archive", "offset", "length")
+    folder_uri = full_uri(index.sparkSession, f"{path}/archives")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             names = batch["archive"].to_pylist()
             ranges = list(zip(batch["offset"].to_pylist(), batch["length"].to_pylist()))
             for name in dict.fromkeys(names):
-                system, place = located(f"{path}/archives/{name}")
+                system, place = located(f"{folder_uri}/{name}")
                 rows, held = [], 0
                 with system.open_input_file(place) as file:
                     for data in map(gzip.decompress, fetched(file, [r for r, n in zip(ranges, names) if n == name])):

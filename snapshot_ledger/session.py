@@ -83,6 +83,13 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in fs.listStatus(folder)) if fs.exists(folder) else []
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """Where Spark finds ``path``, as a URI with its file system."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.makeQualified(folder).toUri().toString()
+
+
 def committed(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` has committed (its ``_SUCCESS`` marker exists)."""
     jvm = spark.sparkContext._jvm

@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import os
 from pathlib import Path
 
 from snapshot_ledger.llm import warc
@@ -94,3 +95,10 @@ def test_archives_are_compressed_record_by_record(spark, workdir):
         record = gzip.decompress(archives[r.archive][r.offset : r.offset + r.length]).decode()
         assert record.startswith("WARC/1.1\r\n") and record.endswith(f"\r\n\r\n{html[r.page_id]}\r\n\r\n")
     assert sum(gzip.decompress(data).count(b"WARC/1.1\r\n") for data in archives.values()) == len(html)
+
+
+def test_relative_folder(spark, workdir):
+    folder = os.path.relpath(workdir) + "/a b%20c"
+    index = warc.write_archives(spark.createDataFrame([(1, "u", "<p>a")], "page_id long, url string, html string"), folder)
+    assert [r.payload for r in warc.read_records(index, folder).collect()] == [b"<p>a"]
+    assert len(list(Path(folder, "archives").iterdir())) == 1
